@@ -176,3 +176,214 @@ FROM sr
 
 STANDINGS_TABLE_SQL = _standings("Argentina")
 STANDINGS_ALL_COUNTRIES_SQL = _standings(None)
+
+
+def _usable_expr(table_alias: str = "") -> str:
+    p = table_alias
+    return f"""(CASE WHEN {p}status = 200 AND {p}body IS NOT NULL AND json_valid({p}body)
+      THEN json_type({p}body) = 'OBJECT' AND coalesce(json_type({p}body, '$.response') = 'ARRAY', false)
+       AND NOT coalesce((json_type({p}body, '$.errors') = 'ARRAY' AND json_array_length({p}body, '$.errors') > 0)
+                     OR (json_type({p}body, '$.errors') = 'OBJECT' AND len(json_keys({p}body, '$.errors')) > 0), false)
+      ELSE false END)"""
+
+
+def _all_calls(tables=("league_feed", "team_feed", "standing_feed")) -> str:
+    """Distinct calls of the named feeds with a usable flag, tagged with their table name."""
+    parts = [f"SELECT DISTINCT '{t}' AS source, *, {_usable_expr()} AS usable FROM {t}" for t in tables]
+    return "\nUNION ALL BY NAME\n".join(parts)
+
+
+REPLAYED_LANDING_ROWS_SQL = """
+SELECT source, fetch_id, count(*) AS copies FROM (
+  SELECT 'league_feed' AS source, fetch_id FROM league_feed
+  UNION ALL SELECT 'team_feed', fetch_id FROM team_feed
+  UNION ALL SELECT 'standing_feed', fetch_id FROM standing_feed)
+GROUP BY source, fetch_id HAVING count(*) > 1
+"""
+
+FETCH_STATUS_DAILY_SQL = f"""
+WITH calls AS ({_all_calls()})
+SELECT source, run_date, count(*) AS calls, count(*) FILTER (WHERE usable) AS ok,
+       count(*) FILTER (WHERE status = 429) AS rate_limited,
+       count(*) FILTER (WHERE status BETWEEN 500 AND 599) AS upstream_error,
+       count(*) FILTER (WHERE status = 200 AND NOT usable) AS unusable_200,
+       CAST(count(*) - count(*) FILTER (WHERE usable) AS DOUBLE) / count(*) AS error_rate
+FROM calls GROUP BY source, run_date
+"""
+
+LATE_LANDING_REPORT_SQL = f"""
+WITH calls AS ({_all_calls()}),
+d AS (SELECT source, run_date, (epoch_us(landed_at) - epoch_us(fetched_at)) / 3600000000.0 AS h FROM calls)
+SELECT source, run_date, count(*) AS late, CAST(max(h) AS DOUBLE) AS max_delay_hours
+FROM d WHERE h > 24 GROUP BY source, run_date
+"""
+
+RESULTS_COUNT_MISMATCH_SQL = f"""
+WITH calls AS ({_all_calls(("team_feed", "standing_feed"))}),
+u AS (SELECT source, fetch_id, league_id, {_int('body', '$.results')} AS declared,
+             CAST(json_array_length(body, '$.response') AS BIGINT) AS actual
+      FROM calls WHERE usable)
+SELECT * FROM u WHERE declared IS NULL OR declared <> actual
+"""
+
+LATEST_FETCH_PER_REQUEST_SQL = f"""
+WITH calls AS ({_all_calls(("team_feed", "standing_feed"))}),
+a AS (SELECT source, run_id, league_id, season, count(DISTINCT fetch_id) AS attempts
+      FROM calls GROUP BY ALL),
+p AS (SELECT * FROM (SELECT source, run_id, league_id, season, fetch_id, fetched_at,
+        row_number() OVER (PARTITION BY source, run_id, league_id, season ORDER BY fetched_at DESC, fetch_id DESC) AS rn
+      FROM calls WHERE usable) WHERE rn = 1)
+SELECT p.source, p.run_id, p.league_id, p.season, p.fetch_id, p.fetched_at, a.attempts
+FROM p JOIN a USING (source, run_id, league_id, season)
+"""
+
+UNFETCHED_REQUESTS_SQL = f"""
+WITH fan AS ({COVERED_LEAGUE_FANOUT_SQL})
+SELECT run_id, request_seq, league_id, season,
+       CASE WHEN team_fetch_id IS NULL AND standing_fetch_id IS NULL THEN 'both'
+            WHEN team_fetch_id IS NULL THEN 'teams' ELSE 'standings' END AS missing
+FROM fan WHERE team_fetch_id IS NULL OR standing_fetch_id IS NULL
+"""
+
+DECLARED_TEAM_COUNT_SQL = f"""
+WITH {_ENVELOPES},{_requests('Argentina')},{_chosen('team_feed', 'ct')},
+per AS (
+  SELECT r.run_id, coalesce({_int('ct.body', '$.results')}, 0) AS declared,
+         coalesce(json_array_length(ct.body, '$.response'), 0) AS n
+  FROM requests r JOIN ct ON ct.run_id = r.run_id AND ct.league_id = r.league_id AND ct.season = r.season
+)
+SELECT env.run_id, CAST(coalesce(sum(declared), 0) AS BIGINT) AS declared_teams,
+       CAST(coalesce(sum(n), 0) AS BIGINT) AS team_rows
+FROM env LEFT JOIN per USING (run_id) GROUP BY env.run_id
+"""
+
+REQUEST_QUOTA_PLAN_SQL = f"""
+WITH {_ENVELOPES},{_requests('Argentina')},
+per AS (SELECT env.run_id, env.run_date, CAST(count(r.run_id) AS BIGINT) AS requests
+        FROM env LEFT JOIN requests r USING (run_id) GROUP BY env.run_id, env.run_date)
+SELECT run_id, run_date, requests, 1 + 2 * requests AS calls,
+       sum(1 + 2 * requests) OVER (PARTITION BY run_date) <= 100 AS within_quota
+FROM per
+"""
+
+
+def _current_standings(as_of: str | None = None) -> str:
+    cond = "" if as_of is None else f"WHERE fetched_at <= TIMESTAMP '{as_of}'"
+    return f"""
+cur AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY league_id, season ORDER BY fetched_at DESC, fetch_id DESC) AS rn
+    FROM ({_usable('standing_feed')}) {cond})
+  WHERE rn = 1
+),
+g0 AS (
+  SELECT league_id, season, fetched_at, unnest(g) AS grp, generate_subscripts(g, 1) - 1 AS group_pos
+  FROM (SELECT *, CASE WHEN json_type(body, '$.response[0].league.standings') = 'ARRAY'
+                       THEN json_extract(body, '$.response[0].league.standings')::JSON[] END AS g FROM cur)
+),
+r0 AS (
+  SELECT league_id, season, fetched_at, CAST(group_pos AS INTEGER) AS group_pos, unnest(rs) AS r,
+         CAST(generate_subscripts(rs, 1) - 1 AS INTEGER) AS row_pos
+  FROM (SELECT *, CASE WHEN json_type(grp) = 'ARRAY' THEN grp::JSON[] END AS rs FROM g0)
+)"""
+
+
+def _current_all_rows() -> str:
+    return f"""{_current_standings()},
+ce AS (SELECT league_id, season, unnest(json_extract(body, '$.response')::JSON[]) AS e FROM cur),
+cg AS (SELECT league_id, season, unnest(g) AS grp
+       FROM (SELECT *, CASE WHEN json_type(e, '$.league.standings') = 'ARRAY'
+                            THEN json_extract(e, '$.league.standings')::JSON[] END AS g FROM ce)),
+cr AS (SELECT league_id, season, unnest(rs) AS r
+       FROM (SELECT *, CASE WHEN json_type(grp) = 'ARRAY' THEN grp::JSON[] END AS rs FROM cg))"""
+
+
+LATEST_STANDINGS_PER_LEAGUE_SQL = f"""
+WITH {_current_standings()}
+SELECT league_id, season, fetched_at, group_pos, row_pos, {_str('r', '$.group')} AS groupLeague,
+       CAST({_int('r', '$.rank')} AS INTEGER) AS rank, {_int('r', '$.team.id')} AS idTeam,
+       CAST({_int('r', '$.points')} AS INTEGER) AS points, CAST({_int('r', '$.goalsDiff')} AS INTEGER) AS goalsDiff,
+       CAST({_int('r', '$.all.played')} AS INTEGER) AS TotalPlayed,
+       CAST({_int('r', '$.all.goals.for')} AS INTEGER) AS TotalGoalsFor,
+       CAST({_int('r', '$.all.goals.against')} AS INTEGER) AS TotalGoalsAgainst
+FROM r0
+"""
+
+STANDINGS_AS_OF_SQL = f"""
+WITH {_current_standings('2024-04-15 00:00:00')}
+SELECT league_id, season, fetched_at, group_pos, row_pos, {_str('r', '$.group')} AS groupLeague,
+       CAST({_int('r', '$.rank')} AS INTEGER) AS rank, {_int('r', '$.team.id')} AS idTeam,
+       CAST({_int('r', '$.points')} AS INTEGER) AS points
+FROM r0
+"""
+
+TOP_SCORING_TEAMS_SQL = f"""
+WITH {_current_all_rows()},
+c AS (SELECT season, league_id AS idLeague, {_int('r', '$.team.id')} AS idTeam,
+             CAST({_int('r', '$.all.goals.for')} AS INTEGER) AS goals_for FROM cr),
+k AS (SELECT *, row_number() OVER (PARTITION BY season ORDER BY goals_for DESC, idTeam, idLeague) AS position
+      FROM c WHERE idTeam IS NOT NULL AND goals_for IS NOT NULL)
+SELECT season, CAST(position AS INTEGER) AS position, idLeague, idTeam, goals_for FROM k WHERE position <= 10
+"""
+
+HOME_AWAY_SPLIT_SQL = f"""
+WITH {_current_all_rows()},
+s AS (SELECT league_id, season, sum({_int('r', '$.home.played')}) AS hp, sum({_int('r', '$.home.win')}) AS hw,
+             sum({_int('r', '$.away.played')}) AS ap, sum({_int('r', '$.away.win')}) AS aw
+      FROM cr GROUP BY league_id, season)
+SELECT cur.league_id, cur.season, CAST(hp AS BIGINT) AS home_played, CAST(hw AS BIGINT) AS home_wins,
+       CAST(ap AS BIGINT) AS away_played, CAST(aw AS BIGINT) AS away_wins,
+       CASE WHEN hp <> 0 THEN CAST(hw AS DOUBLE) / hp END AS home_win_rate,
+       CASE WHEN ap <> 0 THEN CAST(aw AS DOUBLE) / ap END AS away_win_rate
+FROM cur LEFT JOIN s USING (league_id, season)
+"""
+
+_SNAPSHOTS = f"""
+st AS ({STANDINGS_TABLE_SQL}),
+e AS (WITH {_ENVELOPES} SELECT run_id, run_date, env_fetched_at FROM env),
+lr AS (SELECT run_id, run_date FROM (
+         SELECT *, row_number() OVER (PARTITION BY run_date ORDER BY env_fetched_at DESC, run_id DESC) AS rn FROM e)
+       WHERE rn = 1),
+snap AS (SELECT st.*, lr.run_date FROM st JOIN lr USING (run_id))"""
+
+STANDINGS_RANK_CHANGES_SQL = f"""
+WITH {_SNAPSHOTS},
+daily AS (SELECT run_date, idLeague, groupLeague, idTeam, min(rank) AS rank FROM snap
+          WHERE idTeam IS NOT NULL AND rank IS NOT NULL GROUP BY ALL),
+p AS (SELECT *, lag(run_date) OVER w AS prd, lag(rank) OVER w AS pr FROM daily
+      WINDOW w AS (PARTITION BY idLeague, groupLeague, idTeam ORDER BY run_date))
+SELECT idLeague, groupLeague, idTeam, run_date, prd AS prev_run_date, rank, pr AS prev_rank,
+       CAST(pr - rank AS INTEGER) AS change
+FROM p WHERE prd IS NOT NULL
+"""
+
+GROUP_LEADERS_DAILY_SQL = f"""
+WITH {_SNAPSHOTS}
+SELECT run_date, idLeague, groupLeague, idTeam, rank, points FROM (
+  SELECT *, min(rank) OVER (PARTITION BY run_date, idLeague, groupLeague) AS m FROM snap WHERE rank IS NOT NULL)
+WHERE rank = m
+"""
+
+STANDINGS_CONSISTENCY_CHECK_SQL = f"""
+WITH st AS ({STANDINGS_TABLE_SQL}),
+c AS (
+  SELECT run_id, idStanding,
+    NOT coalesce(HomePlayed = HomeWins + HomeDraws + HomeLosts, false)
+      OR NOT coalesce(AwayPlayed = AwayWins + AwayDraws + AwayLosts, false)
+      OR NOT coalesce(TotalPlayed = TotalWins + TotalDraws + TotalLosts, false) AS played_sum,
+    NOT coalesce(TotalPlayed = HomePlayed + AwayPlayed, false) OR NOT coalesce(TotalWins = HomeWins + AwayWins, false)
+      OR NOT coalesce(TotalDraws = HomeDraws + AwayDraws, false) OR NOT coalesce(TotalLosts = HomeLosts + AwayLosts, false)
+      OR NOT coalesce(TotalGoalsFor = HomeGoalsFor + AwayGoalsFor, false)
+      OR NOT coalesce(TotalGoalsAgainst = HomeGoalsAgainst + AwayGoalsAgainst, false) AS total_sum,
+    NOT coalesce(goalsDiff = TotalGoalsFor - TotalGoalsAgainst, false) AS goals_diff,
+    NOT coalesce(points = 3 * TotalWins + TotalDraws, false) AS points
+  FROM st)
+SELECT * FROM c WHERE played_sum OR total_sum OR goals_diff OR points
+"""
+
+ORPHAN_STANDING_TEAMS_SQL = f"""
+WITH st AS ({STANDINGS_TABLE_SQL}), tt AS ({TEAMS_TABLE_SQL}), rq AS ({COVERED_LEAGUE_REQUESTS_SQL})
+SELECT st.run_id, st.idStanding, st.idLeague, st.idTeam FROM st
+WHERE NOT EXISTS (SELECT 1 FROM tt JOIN rq USING (run_id, request_seq)
+                  WHERE tt.run_id = st.run_id AND rq.league = st.idLeague AND tt.idTeam = st.idTeam)
+"""

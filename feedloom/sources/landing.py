@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedloom.functions.envelope import ENTRY_SCHEMAS, decode
 
 FEEDS = ("league_feed", "team_feed", "standing_feed")
+REQUEST_FEEDS = ("team_feed", "standing_feed")
 
 
 def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
@@ -20,11 +23,32 @@ def read_feed(spark: SparkSession, base: str, feed: str) -> DataFrame:
     return decode(read_table(spark, base, feed), ENTRY_SCHEMAS[feed])
 
 
-def distinct_calls(feed: DataFrame, columns: list[str]) -> DataFrame:
-    """One row per ``fetch_id``: rows sharing a fetch id are replayed copies of one call.
+def distinct_calls(feed: DataFrame, columns: Sequence[str | Column], key: Sequence[str] = ("fetch_id",)) -> DataFrame:
+    """One row per call: rows sharing a ``fetch_id`` are replayed copies of one call.
+
+    Callers project the narrow columns they need first (a flag, a length), so
+    the shuffle carries those rather than whole bodies. Deduplication is an
+    aggregate, so each map task drops its own copies before the shuffle and a
+    heavily replayed call cannot pile up in one reducer.
+    """
+    projected = feed.select(*key, *columns)
+    keep = [c for c in projected.columns if c not in key]
+    return projected.groupBy(*key).agg(*[F.first(c).alias(c) for c in keep])
+
+
+def feeds_with_source(spark: SparkSession, base: str, feeds: Sequence[str],
+                      columns: Sequence[str | Column], decoded: bool = True) -> DataFrame:
+    """The named feeds stacked, each row tagged with ``source`` (its table name).
 
-    Deduplication is an aggregate, so each map task drops its own copies before
-    the shuffle and a heavily replayed call cannot pile up in one reducer.
+    ``columns`` are evaluated per feed (they may read the decoded ``env``,
+    ``usable`` and ``body_chars`` when ``decoded``), then the stacks are one
+    union: no shuffle, one scan per table.
     """
-    keep = [c for c in columns if c != "fetch_id"]
-    return feed.groupBy("fetch_id").agg(*[F.first(c).alias(c) for c in keep])
+    parts = []
+    for feed in feeds:
+        df = read_feed(spark, base, feed) if decoded else read_table(spark, base, feed)
+        parts.append(df.select(F.lit(feed).alias("source"), *columns))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
