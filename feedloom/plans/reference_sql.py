@@ -387,3 +387,111 @@ SELECT st.run_id, st.idStanding, st.idLeague, st.idTeam FROM st
 WHERE NOT EXISTS (SELECT 1 FROM tt JOIN rq USING (run_id, request_seq)
                   WHERE tt.run_id = st.run_id AND rq.league = st.idLeague AND tt.idTeam = st.idTeam)
 """
+
+
+_ALL_TEAM_ENTRIES = f"""
+te AS (
+  SELECT fetch_id, run_date, fetched_at, league_id, season, unnest(l) AS e, generate_subscripts(l, 1) - 1 AS pos
+  FROM (SELECT *, json_extract(body, '$.response')::JSON[] AS l FROM ({_usable('team_feed')}))
+)"""
+
+_LATEST_LISTING = f"""
+ll AS (SELECT body FROM ({_usable('league_feed')}) ORDER BY fetched_at DESC, fetch_id DESC LIMIT 1),
+le AS (SELECT unnest(l) AS e, generate_subscripts(l, 1) - 1 AS pos
+       FROM (SELECT json_extract(body, '$.response')::JSON[] AS l FROM ll))"""
+
+TEAM_LEAGUE_MEMBERSHIP_SQL = f"""
+WITH {_ALL_TEAM_ENTRIES}
+SELECT {_int('e', '$.team.id')} AS idTeam, league_id AS idLeague, season,
+       min(run_date) AS first_seen, max(run_date) AS last_seen
+FROM te WHERE {_int('e', '$.team.id')} IS NOT NULL GROUP BY ALL
+"""
+
+MULTI_LEAGUE_TEAMS_SQL = f"""
+WITH m AS ({TEAM_LEAGUE_MEMBERSHIP_SQL})
+SELECT idTeam, season, count(DISTINCT idLeague) AS leagues FROM m GROUP BY ALL HAVING count(DISTINCT idLeague) >= 2
+"""
+
+SHARED_VENUES_SQL = f"""
+WITH {_ALL_TEAM_ENTRIES},
+p AS (SELECT DISTINCT {_int('e', '$.venue.id')} AS idVenue, {_int('e', '$.team.id')} AS idTeam FROM te
+      WHERE json_type(e, '$.venue') = 'OBJECT')
+SELECT idVenue, count(*) AS teams FROM p WHERE idVenue IS NOT NULL AND idTeam IS NOT NULL
+GROUP BY idVenue HAVING count(*) >= 2
+"""
+
+TEAMS_WITHOUT_VENUE_SQL = f"""
+WITH {_ALL_TEAM_ENTRIES},
+l AS (SELECT * FROM (
+        SELECT *, {_int('e', '$.team.id')} AS idTeam,
+               row_number() OVER (PARTITION BY {_int('e', '$.team.id')} ORDER BY fetched_at DESC, fetch_id DESC, pos)
+                 AS rn
+        FROM te WHERE {_int('e', '$.team.id')} IS NOT NULL)
+      WHERE rn = 1)
+SELECT idTeam, CASE WHEN coalesce(json_type(e, '$.venue'), 'NULL') = 'NULL' THEN 'null_object' ELSE 'null_id' END
+         AS venue_state, fetched_at
+FROM l WHERE coalesce(json_type(e, '$.venue'), 'NULL') <> 'OBJECT' OR {_int('e', '$.venue.id')} IS NULL
+"""
+
+VENUE_DIMENSION_DEDUP_SQL = f"""
+WITH {_ALL_TEAM_ENTRIES},
+l AS (SELECT * FROM (
+        SELECT *, {_int('e', '$.venue.id')} AS idVenue,
+               row_number() OVER (PARTITION BY {_int('e', '$.venue.id')} ORDER BY fetched_at DESC, fetch_id DESC, pos)
+                 AS rn
+        FROM te WHERE {_int('e', '$.venue.id')} IS NOT NULL)
+      WHERE rn = 1)
+SELECT idVenue, {_str('e', '$.venue.name')} AS name, {_str('e', '$.venue.address')} AS address,
+       {_str('e', '$.venue.city')} AS city, CAST({_int('e', '$.venue.capacity')} AS INTEGER) AS capacity,
+       {_str('e', '$.venue.surface')} AS surface, {_str('e', '$.venue.image')} AS image, fetched_at
+FROM l
+"""
+
+TEAM_DIMENSION_DEDUP_SQL = f"""
+WITH t AS ({TEAMS_TABLE_SQL})
+SELECT run_id, idTeam, name, teamCode, Country, founded, logo, request_seq, entry_pos FROM (
+  SELECT *, row_number() OVER (PARTITION BY run_id, idTeam ORDER BY request_seq, entry_pos) AS rn FROM t)
+WHERE rn = 1
+"""
+
+TEAM_NAME_VARIANTS_SQL = f"""
+WITH {_ALL_TEAM_ENTRIES},
+n AS (SELECT DISTINCT {_int('e', '$.team.id')} AS idTeam, {_str('e', '$.team.name')} AS name FROM te)
+SELECT idTeam, count(*) AS spellings, count(DISTINCT trim(lower(nfc_normalize(name)))) = 1 AS same_after_normalizing
+FROM n WHERE idTeam IS NOT NULL AND name IS NOT NULL GROUP BY idTeam HAVING count(*) >= 2
+"""
+
+COUNTRY_LEAGUE_COUNTS_SQL = f"""
+WITH {_LATEST_LISTING}
+SELECT {_str('e', '$.country.name')} AS name,
+       count(DISTINCT {_int('e', '$.league.id')}) AS leagues,
+       count(DISTINCT CASE WHEN {_str('e', '$.league.type')} = 'Cup' THEN {_int('e', '$.league.id')} END) AS cups,
+       count(DISTINCT CASE WHEN coalesce({_bool('e', '$.seasons[0].coverage.standings')}, false)
+                           THEN {_int('e', '$.league.id')} END) AS covered
+FROM le GROUP BY 1
+"""
+
+SEASON_COVERAGE_MATRIX_SQL = f"""
+WITH {_LATEST_LISTING},
+f AS (SELECT * FROM (SELECT *, {_int('e', '$.league.id')} AS idLeague,
+                            row_number() OVER (PARTITION BY {_int('e', '$.league.id')} ORDER BY pos) AS rn FROM le)
+      WHERE rn = 1),
+s AS (SELECT idLeague, unnest(l) AS s, generate_subscripts(l, 1) - 1 AS position
+      FROM (SELECT *, CASE WHEN json_type(e, '$.seasons') = 'ARRAY' THEN json_extract(e, '$.seasons')::JSON[] END AS l
+            FROM f))
+SELECT idLeague, CAST(position AS INTEGER) AS position, CAST({_int('s', '$.year')} AS INTEGER) AS season,
+       {_bool('s', '$.coverage.standings')} AS standings_covered, {_bool('s', '$.current')} AS is_current,
+       {_str('s', '$.start')} AS start, {_str('s', '$.end')} AS "end"
+FROM s
+"""
+
+COUNTRY_NAME_VARIANTS_SQL = f"""
+WITH ue AS (
+  SELECT fetch_id, unnest(l) AS e, generate_subscripts(l, 1) AS pos
+  FROM (SELECT *, json_extract(body, '$.response')::JSON[] AS l FROM ({_usable('league_feed')}))
+),
+n AS (SELECT {_str('e', '$.country.name')} AS name, count(DISTINCT (fetch_id, pos)) AS entries FROM ue
+      WHERE {_str('e', '$.country.name')} IS NOT NULL GROUP BY 1)
+SELECT trim(lower(nfc_normalize(name))) AS normal_name, count(*) AS variants, CAST(sum(entries) AS BIGINT) AS entries
+FROM n GROUP BY 1 HAVING count(*) >= 2
+"""
