@@ -495,3 +495,57 @@ n AS (SELECT {_str('e', '$.country.name')} AS name, count(DISTINCT (fetch_id, po
 SELECT trim(lower(nfc_normalize(name))) AS normal_name, count(*) AS variants, CAST(sum(entries) AS BIGINT) AS entries
 FROM n GROUP BY 1 HAVING count(*) >= 2
 """
+
+
+LEAGUE_HISTORY_SCD2_SQL = f"""
+WITH lt AS ({LEAGUES_TABLE_SQL}),
+e AS (WITH {_ENVELOPES} SELECT run_id, env_fetched_at FROM env),
+f AS (SELECT lt.*, e.env_fetched_at FROM (
+        SELECT *, row_number() OVER (PARTITION BY run_id, idLeague ORDER BY entry_pos) AS rn FROM lt
+        WHERE idLeague IS NOT NULL) lt JOIN e USING (run_id) WHERE rn = 1),
+p AS (SELECT *, (name, codeCountry, logo, season, type, startLeague, endLeague) IS DISTINCT FROM
+                lag((name, codeCountry, logo, season, type, startLeague, endLeague))
+                  OVER (PARTITION BY idLeague ORDER BY env_fetched_at, run_id) AS starts
+      FROM f),
+s AS (SELECT * FROM p WHERE starts)
+SELECT idLeague, env_fetched_at AS valid_from,
+       lead(env_fetched_at) OVER (PARTITION BY idLeague ORDER BY env_fetched_at, run_id) AS valid_to,
+       name, codeCountry, logo, season, type, startLeague, endLeague,
+       lead(env_fetched_at) OVER (PARTITION BY idLeague ORDER BY env_fetched_at, run_id) IS NULL AS is_current
+FROM s
+"""
+
+TEAM_HISTORY_SCD2_SQL = f"""
+WITH {_ALL_TEAM_ENTRIES},
+a AS (SELECT {_int('e', '$.team.id')} AS idTeam, fetched_at, fetch_id, pos, {_str('e', '$.team.name')} AS name,
+             {_str('e', '$.team.code')} AS teamCode, {_str('e', '$.team.country')} AS Country,
+             CAST({_int('e', '$.team.founded')} AS INTEGER) AS founded, {_str('e', '$.team.logo')} AS logo
+      FROM te),
+p AS (SELECT *, (name, teamCode, Country, founded, logo) IS DISTINCT FROM
+                lag((name, teamCode, Country, founded, logo)) OVER (PARTITION BY idTeam ORDER BY fetched_at, fetch_id, pos)
+                AS starts
+      FROM a WHERE idTeam IS NOT NULL),
+s AS (SELECT * FROM p WHERE starts)
+SELECT idTeam, fetched_at AS valid_from, fetch_id AS from_fetch_id,
+       lead(fetched_at) OVER (PARTITION BY idTeam ORDER BY fetched_at, fetch_id, pos) AS valid_to,
+       name, teamCode, Country, founded, logo
+FROM s
+"""
+
+FINAL_TEAMS_RECONCILIATION_SQL = f"""
+WITH tt AS ({TEAMS_TABLE_SQL}),
+e AS (WITH {_ENVELOPES} SELECT run_id FROM env ORDER BY env_fetched_at DESC, env_fetch_id DESC LIMIT 1),
+st AS (SELECT idTeam, name, teamCode, logo, Country, founded FROM tt WHERE run_id IN (SELECT run_id FROM e)
+       AND idTeam IS NOT NULL),
+ft AS (SELECT idTeam, name, teamCode, logo, Country, founded FROM final_teams WHERE idTeam IS NOT NULL),
+sc AS (SELECT idTeam, count(*) AS n FROM st GROUP BY 1),
+fc AS (SELECT idTeam, count(*) AS n FROM ft GROUP BY 1),
+dx AS (SELECT idTeam FROM (SELECT * FROM st EXCEPT SELECT * FROM ft)
+       UNION SELECT idTeam FROM (SELECT * FROM ft EXCEPT SELECT * FROM st)),
+ids AS (SELECT idTeam FROM sc UNION SELECT idTeam FROM fc)
+SELECT ids.idTeam,
+       CASE WHEN coalesce(fc.n, 0) = 0 THEN 'new' WHEN coalesce(sc.n, 0) = 0 THEN 'gone'
+            WHEN ids.idTeam IN (SELECT idTeam FROM dx) THEN 'changed' ELSE 'same' END AS status,
+       CAST(coalesce(sc.n, 0) AS BIGINT) AS staged_rows, CAST(coalesce(fc.n, 0) AS BIGINT) AS target_rows
+FROM ids LEFT JOIN sc USING (idTeam) LEFT JOIN fc USING (idTeam)
+"""

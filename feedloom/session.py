@@ -53,3 +53,29 @@ def checkpoint_dir(spark: SparkSession, fallback_parent: str | None = None) -> s
         configured = tempfile.mkdtemp(prefix="ckpt-", dir=fallback_parent)
     spark.sparkContext.setCheckpointDir(configured)
     return spark.sparkContext.getCheckpointDir() or configured
+
+
+def shared_dir(spark: SparkSession) -> str:
+    """The shared folder for checkpoints and intermediate tables: ``spark.checkpoint.dir``.
+
+    On a cluster the setting names storage every executor can reach and is
+    required. A local session without it (a laptop, a test) gets a fresh
+    folder of its own, registered as the checkpoint folder.
+    """
+    current = spark.sparkContext.getCheckpointDir()
+    if current:
+        return current
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    if not configured:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir must name a shared folder on a cluster")
+        configured = tempfile.mkdtemp(prefix="feedloom-")
+    spark.sparkContext.setCheckpointDir(configured)
+    return spark.sparkContext.getCheckpointDir() or configured
+
+
+def fresh_subdir(spark: SparkSession, name: str) -> str:
+    """A new, unique folder path under :func:`shared_dir` for one job's output (not created yet)."""
+    import uuid
+
+    return f"{shared_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
