@@ -549,3 +549,54 @@ SELECT ids.idTeam,
        CAST(coalesce(sc.n, 0) AS BIGINT) AS staged_rows, CAST(coalesce(fc.n, 0) AS BIGINT) AS target_rows
 FROM ids LEFT JOIN sc USING (idTeam) LEFT JOIN fc USING (idTeam)
 """
+
+
+def _envelope_reason(t: str) -> str:
+    return f"""CASE WHEN status <> 200 THEN 'status'
+       WHEN body IS NULL OR NOT json_valid(body) THEN 'not_json'
+       WHEN json_type(body) <> 'OBJECT' THEN 'not_json'
+       WHEN coalesce(json_type(body, '$.response'), '') <> 'ARRAY' THEN 'no_response'
+       WHEN coalesce((json_type(body, '$.errors') = 'ARRAY' AND json_array_length(body, '$.errors') > 0)
+                  OR (json_type(body, '$.errors') = 'OBJECT' AND len(json_keys(body, '$.errors')) > 0), false)
+         THEN 'errors' END"""
+
+
+ENVELOPE_QUARANTINE_SQL = f"""
+WITH c AS (
+  SELECT DISTINCT 'league_feed' AS source, fetch_id, body, {_envelope_reason('league_feed')} AS r FROM league_feed
+  UNION ALL SELECT DISTINCT 'team_feed', fetch_id, body, {_envelope_reason('team_feed')} FROM team_feed
+  UNION ALL SELECT DISTINCT 'standing_feed', fetch_id, body, {_envelope_reason('standing_feed')} FROM standing_feed
+),
+ent AS (
+  SELECT source, fetch_id, unnest(l) AS e, CAST(generate_subscripts(l, 1) - 1 AS INTEGER) AS entry_pos
+  FROM (SELECT *, json_extract(body, '$.response')::JSON[] AS l FROM c WHERE r IS NULL AND source <> 'standing_feed')
+),
+er AS (
+  SELECT source, fetch_id, entry_pos,
+    CASE WHEN source = 'league_feed' AND (coalesce(json_type(e, '$.seasons'), '') <> 'ARRAY'
+                                          OR json_array_length(e, '$.seasons') = 0) THEN 'no_season'
+         WHEN source = 'team_feed' AND coalesce(json_type(e, '$.venue'), 'NULL') = 'NULL' THEN 'null_venue'
+         WHEN source = 'team_feed' AND json_type(e, '$.team.founded') NOT IN ('NULL', 'UBIGINT', 'BIGINT')
+           THEN 'bad_type' END AS reason
+  FROM ent
+)
+SELECT source, fetch_id, CAST(NULL AS INTEGER) AS entry_pos, r AS reason FROM c WHERE r IS NOT NULL
+UNION ALL
+SELECT source, fetch_id, entry_pos, reason FROM er WHERE reason IS NOT NULL
+"""
+
+_NUMBER_TYPES = "('UBIGINT', 'BIGINT', 'DOUBLE', 'HUGEINT', 'UHUGEINT')"
+
+ABSENT_VS_NULL_FIELDS_SQL = f"""
+WITH {_ALL_TEAM_ENTRIES},
+paths AS (SELECT * FROM (VALUES
+  ('team.id', 'n'), ('team.name', 's'), ('team.code', 's'), ('team.country', 's'), ('team.founded', 'n'),
+  ('team.logo', 's'), ('venue.id', 'n'), ('venue.name', 's'), ('venue.address', 's'), ('venue.city', 's'),
+  ('venue.capacity', 'n'), ('venue.surface', 's'), ('venue.image', 's')) AS p(path, kind)),
+t AS (SELECT p.path, p.kind, json_type(te.e, '$.' || p.path) AS jt FROM te CROSS JOIN paths p)
+SELECT path, count(*) FILTER (WHERE jt IS NULL) AS absent, count(*) FILTER (WHERE jt = 'NULL') AS null_count,
+       count(*) FILTER (WHERE jt IS NOT NULL AND jt <> 'NULL'
+                        AND ((kind = 'n' AND jt NOT IN {_NUMBER_TYPES}) OR (kind = 's' AND jt <> 'VARCHAR')))
+         AS wrong_type
+FROM t GROUP BY path
+"""
