@@ -600,3 +600,66 @@ SELECT path, count(*) FILTER (WHERE jt IS NULL) AS absent, count(*) FILTER (WHER
          AS wrong_type
 FROM t GROUP BY path
 """
+
+
+_LATEST_RUN = f"""lrun AS (WITH {_ENVELOPES} SELECT run_id FROM env ORDER BY env_fetched_at DESC, env_fetch_id DESC LIMIT 1)"""
+
+TEAM_KEY_UPSERT_SQL = f"""
+WITH tt AS ({TEAMS_TABLE_SQL}), {_LATEST_RUN},
+stg AS (SELECT idTeam, name, teamCode, logo, Country, founded FROM tt WHERE run_id IN (SELECT run_id FROM lrun))
+SELECT idTeam, name, teamCode, logo, Country, founded, false AS from_staging FROM final_teams
+WHERE idTeam IS NULL OR idTeam NOT IN (SELECT idTeam FROM stg WHERE idTeam IS NOT NULL)
+UNION ALL
+SELECT *, true FROM stg
+"""
+
+VENUE_UPSERT_ATOMIC_SQL = f"""
+WITH vt AS ({VENUES_TABLE_SQL}), {_LATEST_RUN},
+stg AS (SELECT idVenue, idTeam, name, address, city, capacity, surface, image FROM vt
+        WHERE run_id IN (SELECT run_id FROM lrun) AND idVenue IS NOT NULL)
+SELECT idVenue, idTeam, name, address, city, capacity, surface, image, false AS from_staging FROM final_venues
+WHERE idVenue IS NULL OR idVenue NOT IN (SELECT idVenue FROM stg)
+UNION ALL
+SELECT *, true FROM stg
+"""
+
+COUNTRY_UPSERT_KEEP_IDS_SQL = f"""
+WITH ct AS ({COUNTRIES_TABLE_SQL}), {_LATEST_RUN},
+stg AS (SELECT name, codeCountry, flag FROM ct WHERE run_id IN (SELECT run_id FROM lrun)),
+found AS (SELECT name, min(idCountry) AS idCountry FROM final_countrys WHERE name IS NOT NULL GROUP BY name),
+top AS (SELECT coalesce(max(idCountry), 0) AS m FROM final_countrys),
+new AS (SELECT s.* FROM stg s WHERE s.name IS NULL OR s.name NOT IN (SELECT name FROM found))
+SELECT idCountry, name, codeCountry, flag FROM final_countrys
+WHERE name IS NULL OR name NOT IN (SELECT name FROM stg WHERE name IS NOT NULL)
+UNION ALL
+SELECT f.idCountry, s.name, s.codeCountry, s.flag FROM stg s JOIN found f USING (name)
+UNION ALL
+SELECT (SELECT m FROM top) + row_number() OVER (ORDER BY name ASC NULLS LAST), name, codeCountry, flag FROM new
+"""
+
+
+def _audit_rows(table: str, key: str, not_null: list[str], lengths: dict[str, int]) -> str:
+    parts = [f"SELECT '{table}' AS \"table\", '{c}' AS \"column\", 'not_null' AS \"check\", "
+             f"count(*) FILTER (WHERE {c} IS NULL) AS violations FROM {table}" for c in [key, *not_null]]
+    parts += [f"SELECT '{table}', '{c}', 'max_length', count(*) FILTER (WHERE length({c}) > {n}) FROM {table}"
+              for c, n in lengths.items()]
+    parts.append(f"SELECT '{table}', '{key}', 'unique', count(*) FROM (SELECT {key} FROM {table} "
+                 f"WHERE {key} IS NOT NULL GROUP BY {key} HAVING count(*) > 1)")
+    return "\nUNION ALL ".join(parts)
+
+
+CONTRACT_AUDIT_SQL = "\nUNION ALL ".join([
+    _audit_rows("final_leagues", "idLeague", [], {"name": 255, "codeCountry": 3, "logo": 1000, "type": 100,
+                                                  "startLeague": 20, "endLeague": 20}),
+    _audit_rows("final_teams", "idTeam", [], {"name": 255, "teamCode": 5, "logo": 1000, "Country": 255}),
+    _audit_rows("final_venues", "idVenue", ["idTeam"], {"name": 255, "address": 255, "city": 255, "surface": 25,
+                                                        "image": 1000}),
+    _audit_rows("final_countrys", "idCountry", [], {"codeCountry": 3, "name": 255, "flag": 1000}),
+])
+
+BUCKETED_STANDINGS_WRITE_SQL = STANDINGS_TABLE_SQL
+
+STANDINGS_SNAPSHOT_REFRESH_SQL = f"""
+WITH {_SNAPSHOTS}
+SELECT * FROM snap
+"""

@@ -25,7 +25,8 @@ def data_root() -> str:
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session(master="local[4]", shuffle_partitions=8, app_name="feedloom-tests")
+    session = build_session(master="local[4]", shuffle_partitions=8, app_name="feedloom-tests",
+                            extra={"spark.driver.memory": "6g"})
     checkpoint_dir(session, fallback_parent=tempfile.mkdtemp(prefix="feedloom-tests-"))
     yield session
 
