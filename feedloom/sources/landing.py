@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,8 +13,14 @@ FEEDS = ("league_feed", "team_feed", "standing_feed")
 REQUEST_FEEDS = ("team_feed", "standing_feed")
 
 
-def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
-    """Read ``<base>/<name>.parquet``; Catalyst prunes columns and pushes filters into the scan."""
+def read_table(spark: SparkSession, base: str | Mapping[str, DataFrame], name: str) -> DataFrame:
+    """Read ``<base>/<name>.parquet``; Catalyst prunes columns and pushes filters into the scan.
+
+    ``base`` may also map table names to DataFrames (a micro-batch, rows
+    landed so far), so every job runs unchanged on data that is not a folder.
+    """
+    if isinstance(base, Mapping):
+        return base[name]
     return spark.read.parquet(f"{base.rstrip('/')}/{name}.parquet")
 
 
