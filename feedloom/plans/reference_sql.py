@@ -663,3 +663,50 @@ STANDINGS_SNAPSHOT_REFRESH_SQL = f"""
 WITH {_SNAPSHOTS}
 SELECT * FROM snap
 """
+
+
+RUN_SUMMARY_SQL = f"""
+WITH e AS (WITH {_ENVELOPES} SELECT run_id, run_date FROM env),
+fan AS ({COVERED_LEAGUE_FANOUT_SQL}),
+r AS (SELECT run_id, count(*) AS requests, count(team_fetch_id) AS team_bodies,
+             count(standing_fetch_id) AS standing_bodies FROM fan GROUP BY run_id),
+l AS (SELECT run_id, count(*) AS n FROM ({LEAGUES_TABLE_SQL}) GROUP BY run_id),
+t AS (SELECT run_id, count(*) AS n FROM ({TEAMS_TABLE_SQL}) GROUP BY run_id),
+v AS (SELECT run_id, count(*) AS n FROM ({VENUES_TABLE_SQL}) GROUP BY run_id),
+c AS (SELECT run_id, count(*) AS n FROM ({COUNTRIES_TABLE_SQL}) GROUP BY run_id),
+s AS (SELECT run_id, count(*) AS n FROM ({STANDINGS_TABLE_SQL}) GROUP BY run_id)
+SELECT e.run_id, e.run_date,
+       CAST(coalesce(r.requests, 0) AS BIGINT) AS requests, CAST(coalesce(r.team_bodies, 0) AS BIGINT) AS team_bodies,
+       CAST(coalesce(r.standing_bodies, 0) AS BIGINT) AS standing_bodies,
+       CAST(coalesce(l.n, 0) AS BIGINT) AS leagues, CAST(coalesce(t.n, 0) AS BIGINT) AS teams,
+       CAST(coalesce(v.n, 0) AS BIGINT) AS venues, CAST(coalesce(c.n, 0) AS BIGINT) AS countrys,
+       CAST(coalesce(s.n, 0) AS BIGINT) AS standings
+FROM e LEFT JOIN r USING (run_id) LEFT JOIN l USING (run_id) LEFT JOIN t USING (run_id)
+     LEFT JOIN v USING (run_id) LEFT JOIN c USING (run_id) LEFT JOIN s USING (run_id)
+"""
+
+_TABLE_NAMES = ("leagues", "teams", "venues", "countrys", "standings")
+
+
+def _unpivot_counts(source: str, count_col: str, keep_run: bool) -> str:
+    run = "run_id, " if keep_run else ""
+    return "\nUNION ALL ".join(f"SELECT {run}'{t}' AS \"table\", {t} AS {count_col} FROM {source}" for t in _TABLE_NAMES)
+
+
+DAILY_APPEND_LOAD_SQL = f"""
+WITH rs AS ({RUN_SUMMARY_SQL})
+{_unpivot_counts('rs', 'rows_appended', True)}
+"""
+
+FULL_REFRESH_LOAD_SQL = f"""
+WITH rs AS ({RUN_SUMMARY_SQL}),
+latest AS (SELECT rs.* FROM rs WHERE run_id IN (
+  WITH {_ENVELOPES} SELECT run_id FROM env ORDER BY env_fetched_at DESC, env_fetch_id DESC LIMIT 1))
+{_unpivot_counts('latest', 'rows', False)}
+"""
+
+JDBC_WAREHOUSE_APPEND_SQL = f"""
+WITH rs AS ({RUN_SUMMARY_SQL}),
+tot AS (SELECT {', '.join(f'CAST(sum({t}) AS BIGINT) AS {t}' for t in _TABLE_NAMES)} FROM rs)
+{_unpivot_counts('tot', 'rows', False)}
+"""

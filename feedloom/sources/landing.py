@@ -24,9 +24,25 @@ def read_table(spark: SparkSession, base: str | Mapping[str, DataFrame], name: s
     return spark.read.parquet(f"{base.rstrip('/')}/{name}.parquet")
 
 
+def spread_for_parsing(spark: SparkSession, df: DataFrame) -> DataFrame:
+    """Spread rows over all cores when the scan yields fewer splits than there are cores.
+
+    Body decoding is the costly step. Large inputs scan as many splits and are
+    left alone; a small table stored as one row group would otherwise be
+    decoded by a single task. The check plans the scan only; nothing runs.
+    """
+    cores = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_feed(spark: SparkSession, base: str, feed: str) -> DataFrame:
     """A landing table with its body decoded (see :func:`feedloom.functions.envelope.decode`)."""
-    return decode(read_table(spark, base, feed), ENTRY_SCHEMAS[feed])
+    raw = read_table(spark, base, feed)
+    if not isinstance(base, Mapping):
+        raw = spread_for_parsing(spark, raw)
+    return decode(raw, ENTRY_SCHEMAS[feed])
 
 
 def distinct_calls(feed: DataFrame, columns: Sequence[str | Column], key: Sequence[str] = ("fetch_id",)) -> DataFrame:

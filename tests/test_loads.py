@@ -119,3 +119,19 @@ def test_jdbc_append_counts(spark, sf0001):
     got = {r["table"]: r["rows"] for r in L.jdbc_warehouse_append(spark, sf0001).collect()}
     summary = _summary(spark, sf0001)
     assert got == {t: sum(r[t] for r in summary.values()) for t in L.TABLE_ORDER}
+
+
+REPORT_CASES = [
+    (L.daily_append_load, Q.DAILY_APPEND_LOAD_SQL),
+    (L.full_refresh_load, Q.FULL_REFRESH_LOAD_SQL),
+    (L.jdbc_warehouse_append, Q.JDBC_WAREHOUSE_APPEND_SQL),
+]
+
+
+@pytest.mark.parametrize("job,sql", REPORT_CASES, ids=[c[0].__name__ for c in REPORT_CASES])
+def test_load_reports_match_reference(spark, sf001, job, sql):
+    assert_same_rows(job(spark, sf001), sql, sf001)
+
+
+def test_run_summary_matches_reference(spark, odd):
+    assert_same_rows(feeds.run_summary(spark, odd), Q.RUN_SUMMARY_SQL, odd)
