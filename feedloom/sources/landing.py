@@ -40,7 +40,10 @@ def spread_for_parsing(spark: SparkSession, df: DataFrame) -> DataFrame:
 def read_feed(spark: SparkSession, base: str, feed: str) -> DataFrame:
     """A landing table with its body decoded (see :func:`feedloom.functions.envelope.decode`)."""
     raw = read_table(spark, base, feed)
-    if not isinstance(base, Mapping):
+    if isinstance(base, Mapping):
+        if "env" in raw.columns:  # handed in already decoded (a micro-batch decodes once for all tables)
+            return raw
+    else:
         raw = spread_for_parsing(spark, raw)
     return decode(raw, ENTRY_SCHEMAS[feed])
 
