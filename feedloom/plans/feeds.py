@@ -168,3 +168,25 @@ def run_summary(spark: SparkSession, base: str, country: str | None = DEFAULT_CO
     names = ["requests", "team_bodies", "standing_bodies", "leagues", "teams", "venues", "countrys", "standings"]
     return out.select("run_id", "run_date", *[F.coalesce(n, F.lit(0)).cast("bigint").alias(n) for n in names])
 
+
+
+PER_MINUTE_LIMIT = 10  # calls the API allows per minute
+
+
+def call_rate_per_minute(spark: SparkSession, base: str, limit: int = PER_MINUTE_LIMIT) -> DataFrame:
+    """Calls per run and minute of fetched_at across the three endpoints, flagging minutes over the API's
+    per-minute limit (the collector should throttle below it)."""
+    calls = _calls(spark, base)
+    per_minute = calls.groupBy("run_id", F.date_trunc("minute", "fetched_at").alias("minute_start")).agg(
+        F.count(F.lit(1)).alias("calls"))
+    return per_minute.withColumn("over_limit", F.col("calls") > limit)
+
+
+def run_latency_report(spark: SparkSession, base: str) -> DataFrame:
+    """Per run (collector runs and live polls): calls made, first and last call, last landing and late landings."""
+    calls = _calls(spark, base)
+    delay = F.timestamp_diff("MICROSECOND", F.col("fetched_at"), F.col("landed_at")) / F.lit(3_600_000_000.0)
+    return calls.groupBy("run_id").agg(
+        F.count(F.lit(1)).alias("calls"), F.min("fetched_at").alias("first_call_at"),
+        F.max("fetched_at").alias("last_call_at"), F.max("landed_at").alias("last_landed_at"),
+        F.count_if(delay > LATE_AFTER_HOURS).alias("late_calls"))

@@ -710,3 +710,18 @@ WITH rs AS ({RUN_SUMMARY_SQL}),
 tot AS (SELECT {', '.join(f'CAST(sum({t}) AS BIGINT) AS {t}' for t in _TABLE_NAMES)} FROM rs)
 {_unpivot_counts('tot', 'rows', False)}
 """
+
+
+CALL_RATE_PER_MINUTE_SQL = f"""
+WITH calls AS ({_all_calls()})
+SELECT run_id, date_trunc('minute', fetched_at) AS minute_start, count(*) AS calls, count(*) > 10 AS over_limit
+FROM calls GROUP BY ALL
+"""
+
+RUN_LATENCY_REPORT_SQL = f"""
+WITH calls AS ({_all_calls()})
+SELECT run_id, count(*) AS calls, min(fetched_at) AS first_call_at, max(fetched_at) AS last_call_at,
+       max(landed_at) AS last_landed_at,
+       count(*) FILTER (WHERE (epoch_us(landed_at) - epoch_us(fetched_at)) / 3600000000.0 > 24) AS late_calls
+FROM calls GROUP BY run_id
+"""

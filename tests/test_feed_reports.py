@@ -19,6 +19,8 @@ CASES = [
     (feeds.unfetched_requests, Q.UNFETCHED_REQUESTS_SQL),
     (feeds.declared_team_count, Q.DECLARED_TEAM_COUNT_SQL),
     (feeds.request_quota_plan, Q.REQUEST_QUOTA_PLAN_SQL),
+    (feeds.call_rate_per_minute, Q.CALL_RATE_PER_MINUTE_SQL),
+    (feeds.run_latency_report, Q.RUN_LATENCY_REPORT_SQL),
 ]
 
 
