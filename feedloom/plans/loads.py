@@ -34,6 +34,8 @@ QUARANTINE = TableContract("quarantine", (
 LOAD_REPORT = TableContract("load_report", (
     Col("run_id", "BIGINT"), Col("declared_teams", "BIGINT"), Col("team_rows", "BIGINT")))
 RUN_FETCHED_AT = Col("run_fetched_at", "TIMESTAMP_NTZ")
+CONTRACT_REPORT = TableContract("contract_report", (
+    Col("table", "STRING"), Col("column", "STRING"), Col("check", "STRING"), Col("violations", "BIGINT")))
 
 
 def new_warehouse(spark: SparkSession, kind: str) -> Warehouse:
@@ -119,6 +121,11 @@ def full_refresh_load(spark: SparkSession, base: str, country: str | None = DEFA
              "countrys": T.countries_from(env), "standings": T.standings_from(req, stands)}
     for t in TABLE_ORDER:
         wh.replace(CONTRACTS[t], built[t])
+    report = None
+    for t in TABLE_ORDER:
+        a = audit(t, wh.table(t), CONTRACTS[t])
+        report = a if report is None else report.unionByName(a)
+    wh.replace(CONTRACT_REPORT, report)  # the key and length contract, checked again on the new tables
     return _table_counts(wh, TABLE_ORDER, "rows")
 
 
