@@ -89,7 +89,8 @@ def sizing_conf(input_bytes: int, total_cores: int, target_partition_bytes: int
     ones and splits skewed ones at run time. Scans split files at the same size,
     and broadcasts stay capped at a size a single executor holds comfortably.
     """
-    partitions = max(2 * total_cores, -(-input_bytes // target_partition_bytes))
+    # capped: past this, map-output tracking costs more than finer partitions save
+    partitions = min(200_000, max(2 * total_cores, -(-input_bytes // target_partition_bytes)))
     return {
         "spark.sql.shuffle.partitions": str(partitions),
         "spark.sql.files.maxPartitionBytes": str(target_partition_bytes),

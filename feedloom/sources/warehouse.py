@@ -134,6 +134,11 @@ class Warehouse:
             self.spark.sql(f"DROP TABLE IF EXISTS {self.q(prefix + c.name)}")
         self.create_tables(contracts, prefix)
 
+    def clone_empty(self, source: str, target: str) -> None:
+        """Recreate ``target`` as an empty table with ``source``'s columns and layout (bucketing included)."""
+        self.spark.sql(f"DROP TABLE IF EXISTS {self.q(target)}")
+        self.spark.sql(f"CREATE TABLE {self.q(target)} LIKE {self.q(source)} USING parquet")
+
     def append(self, contract: TableContract, df: DataFrame, prefix: str = "") -> None:
         """Append rows matched to the table's columns by name (never by position)."""
         self.create_tables([contract], prefix)
