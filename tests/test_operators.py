@@ -161,3 +161,16 @@ def test_clone_empty_keeps_columns_and_layout(spark, tmp_path):
     assert wh.table("final_standings").columns == wh.table("stg_standings").columns
     desc = {r["col_name"]: r["data_type"] for r in spark.sql(f"DESCRIBE EXTENDED {wh.q('final_standings')}").collect()}
     assert "idTeam" in desc["Bucket Columns"] and wh.table("final_standings").count() == 0
+
+
+def test_retried_batch_replaces_its_own_output(spark, tmp_path):
+    from feedloom.streaming.landing import read_batches, write_batch
+    path = str(tmp_path / "log")
+    first = spark.createDataFrame([(1, "a"), (2, "b")], "k long, v string")
+    write_batch(first, path, 0)
+    write_batch(spark.createDataFrame([(3, "c")], "k long, v string"), path, 1)
+    write_batch(first, path, 0)  # the same batch again, as after a failure before its commit
+    rows = sorted((r["k"], r["batch_id"]) for r in read_batches(spark, path).collect())
+    assert rows == [(1, 0), (2, 0), (3, 1)]
+    empty = read_batches(spark, str(tmp_path / "missing"), "k long, v string")
+    assert empty.count() == 0 and "batch_id" in empty.columns
