@@ -6,8 +6,8 @@ when a round changes no label, each left node carries the smallest left id of
 its component. Every step is a join plus a ``min`` aggregate, which Spark
 pre-aggregates in each map task, so a hub node with millions of edges costs a
 combine, not a hot reducer; adaptive execution splits the skewed join side.
-Labels are checkpointed each round to the shared checkpoint folder, cutting
-the lineage so a lost executor recomputes one round, not all of them.
+Labels are written each round to the shared checkpoint folder, cutting the
+lineage so a lost executor recomputes one round, not all of them.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedloom.session import shared_dir
+from feedloom.session import materialize
 
 
 def bipartite_components(edges: DataFrame, left: str, right: str) -> DataFrame:
@@ -24,16 +24,14 @@ def bipartite_components(edges: DataFrame, left: str, right: str) -> DataFrame:
     ``edges`` holds (left, right) pairs without nulls; duplicates are harmless.
     Returns columns ``left``, ``component``.
     """
-    spark = edges.sparkSession
-    shared_dir(spark)
-    e = edges.select(F.col(left).alias("l"), F.col(right).alias("r")).distinct().checkpoint()
-    labels = e.select("l").distinct().withColumn("label", F.col("l")).checkpoint()
+    e = materialize(edges.select(F.col(left).alias("l"), F.col(right).alias("r")).distinct(), "graph-edges")
+    labels = materialize(e.select("l").distinct().withColumn("label", F.col("l")), "graph-labels")
     # labels only decrease and are bounded below, so the loop ends after about the graph's diameter
     while True:
         right_label = e.join(labels, "l").groupBy("r").agg(F.min("label").alias("label"))
         pulled = e.join(right_label, "r").groupBy("l").agg(F.min("label").alias("pulled"))
-        new = labels.join(pulled, "l", "left").select(
-            "l", F.least(F.col("label"), F.coalesce(F.col("pulled"), F.col("label"))).alias("label")).checkpoint()
+        new = materialize(labels.join(pulled, "l", "left").select(
+            "l", F.least(F.col("label"), F.coalesce(F.col("pulled"), F.col("label"))).alias("label")), "graph-labels")
         changed = new.join(labels.withColumnRenamed("label", "old"), "l").where(
             F.col("label") != F.col("old")).limit(1).count()
         labels = new

@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from feedloom.session import shared_dir
+from feedloom.session import materialize
 
 
 def offsets_by_group(counts: DataFrame, group: str, order: Sequence[str], count_col: str,
@@ -50,10 +50,10 @@ def sequential_ids(df: DataFrame, order: Sequence[Column], out: str, start: int
     """
     slices = slices or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     sliced = df.repartitionByRange(slices, *order).withColumn("_slice", F.spark_partition_id())
-    # numbered once and checkpointed, so the counts and the rows they offset come from the same slicing
+    # numbered once and written, so the counts and the rows they offset come from the same slicing
     # even if a lost executor forces a recompute
-    shared_dir(df.sparkSession)
-    local = sliced.withColumn("_n", F.row_number().over(Window.partitionBy("_slice").orderBy(*order))).checkpoint()
+    local = materialize(sliced.withColumn("_n", F.row_number().over(Window.partitionBy("_slice").orderBy(*order))),
+                        "numbered")
     counts = local.groupBy("_slice").agg(F.count(F.lit(1)).alias("_c"))
     before = Window.orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("_slice", F.coalesce(F.sum("_c").over(before), F.lit(0)).alias("_off"))

@@ -22,7 +22,7 @@ from feedloom.plans.feeds import declared_team_count
 from feedloom.plans.history import latest_run
 from feedloom.plans.quarantine import envelope_quarantine
 from feedloom.plans.requests import DEFAULT_COUNTRY, chosen_fetches, league_envelopes, requests_of
-from feedloom.session import fresh_subdir, shared_dir
+from feedloom.session import fresh_subdir, materialize
 from feedloom.sources.landing import read_table
 from feedloom.sources.warehouse import (CONTRACTS, COUNTRYS, LEAGUES, RUN_ID, STANDINGS, TEAMS, VENUES, Col,
                                         TableContract, Warehouse)
@@ -45,17 +45,29 @@ def new_warehouse(spark: SparkSession, kind: str) -> Warehouse:
 
 
 def run_tables(spark: SparkSession, base: str, country: str | None = DEFAULT_COUNTRY,
-               envelopes: DataFrame | None = None) -> dict[str, DataFrame]:
-    """The five tables of every run in ``envelopes`` (default: every run), each with ``run_id``."""
+               envelopes: DataFrame | None = None, reuse: bool = False) -> dict[str, DataFrame]:
+    """The five tables of every run in ``envelopes`` (default: every run), each with ``run_id``.
+
+    With ``reuse`` the listings and the chosen team and standings bodies are
+    written once (to the shared checkpoint folder) and all five tables
+    are built from that copy, so a load that writes several tables parses the
+    landing tables once instead of once per table.
+    """
     env = envelopes if envelopes is not None else league_envelopes(spark, base)
+    team_chosen = chosen_fetches(spark, base, "team_feed")
+    stand_chosen = chosen_fetches(spark, base, "standing_feed")
+    if reuse:
+        env = materialize(env, "listings")
+        team_chosen = materialize(team_chosen, "team-bodies")
+        stand_chosen = materialize(stand_chosen, "standing-bodies")
     req = requests_of(env, country)
-    entries = T.team_entries(req, chosen_fetches(spark, base, "team_feed"))
+    entries = T.team_entries(req, team_chosen)
     return {
         "leagues": T.leagues_from(env),
         "teams": T.teams_from(entries),
         "venues": T.venues_from(entries),
         "countrys": T.countries_from(env),
-        "standings": T.standings_from(req, chosen_fetches(spark, base, "standing_feed")),
+        "standings": T.standings_from(req, stand_chosen),
     }
 
 
@@ -81,11 +93,10 @@ def append_runs(spark: SparkSession, base: str, wh: Warehouse, country: str | No
     wh.create_tables(contracts)
     wh.append(QUARANTINE, envelope_quarantine(spark, base))
     wh.append(LOAD_REPORT, declared_team_count(spark, base, country))
-    env = league_envelopes(spark, base)
-    built = run_tables(spark, base, country, env)
+    built = run_tables(spark, base, country, reuse=True)
     for c in contracts:
         wh.append(c, built[c.name])
-    return env.select("run_id")
+    return league_envelopes(spark, base).select("run_id")
 
 
 def daily_append_load(spark: SparkSession, base: str, country: str | None = DEFAULT_COUNTRY,
@@ -102,20 +113,19 @@ def full_refresh_load(spark: SparkSession, base: str, country: str | None = DEFA
                       warehouse: Warehouse | None = None) -> DataFrame:
     """Replace all five tables (rows, types, contract and layout) with the latest run's tables.
 
-    The latest run's listing and chosen bodies are checkpointed once and every
+    The latest run's listing and chosen bodies are written once and every
     table is built from that copy, so the landing tables are read and parsed
     once, not once per table.
     """
     wh = warehouse or new_warehouse(spark, "refresh")
-    shared_dir(spark)
     env = league_envelopes(spark, base)
-    env = env.join(F.broadcast(latest_run(env)), "run_id", "left_semi").checkpoint()  # one-row broadcast
+    env = materialize(env.join(F.broadcast(latest_run(env)), "run_id", "left_semi"), "listing")  # one-row broadcast
     req = requests_of(env, country)
     teams = chosen_fetches(spark, base, "team_feed").join(req.select("run_id", "league_id", "season").distinct(),
                                                           ["run_id", "league_id", "season"], "left_semi")
     stands = chosen_fetches(spark, base, "standing_feed").join(
         req.select("run_id", "league_id", "season").distinct(), ["run_id", "league_id", "season"], "left_semi")
-    teams, stands = teams.checkpoint(), stands.checkpoint()
+    teams, stands = materialize(teams, "team-bodies"), materialize(stands, "standing-bodies")
     entries = T.team_entries(req, teams)
     built = {"leagues": T.leagues_from(env), "teams": T.teams_from(entries), "venues": T.venues_from(entries),
              "countrys": T.countries_from(env), "standings": T.standings_from(req, stands)}
@@ -227,7 +237,7 @@ def staged_upsert_load(spark: SparkSession, base: str, country: str | None = DEF
             wh.publish(f"final_{name}", _target(spark, base, name), CONTRACTS[name])
     env = league_envelopes(spark, base)
     runs = env.select("run_id", F.col("env_fetched_at").alias("run_fetched_at"))
-    built = run_tables(spark, base, country, env)
+    built = run_tables(spark, base, country, env, reuse=True)
     dims = ["leagues", "teams", "venues", "countrys"]
     staging = {d: CONTRACTS[d].with_lineage(RUN_ID, RUN_FETCHED_AT) for d in dims}
     wh.reset(staging.values(), prefix="stg_")
@@ -339,7 +349,7 @@ def jdbc_warehouse_append(spark: SparkSession, base: str, country: str | None =
     only this process sees (for local runs and tests).
     """
     url = url or f"jdbc:derby:memory:feedloom_{uuid.uuid4().hex[:12]};create=true"
-    built = run_tables(spark, base, country)
+    built = run_tables(spark, base, country, reuse=True)
     counts = []
     for t in TABLE_ORDER:
         contract = CONTRACTS[t].with_lineage(RUN_ID)

@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 import tempfile
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: UTC wall clock, adaptive execution (runtime
 # coalescing, skew-join splitting and size-checked broadcast conversion) and no
@@ -98,3 +98,16 @@ def sizing_conf(input_bytes: int, total_cores: int, target_partition_bytes: int
         "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "4",
         "spark.sql.autoBroadcastJoinThreshold": str(64 * 1024 * 1024),
     }
+
+
+def materialize(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once as Parquet in the shared folder and return it read back (lineage cut).
+
+    Unlike a reliable ``checkpoint()``, which computes the plan once for its
+    eager count and again for the write, this computes it once; the result is
+    columnar, survives lost executors and prunes columns on read.
+    """
+    spark = df.sparkSession
+    path = fresh_subdir(spark, name)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
