@@ -74,3 +74,23 @@ def versions(df: DataFrame, keys: Sequence[str], order: Sequence[str], state: Se
     is_first = F.col(f"_p_{order[0]}").isNull()
     marked = prev.withColumn("starts", is_first | changed).drop(*[f"_p_{c}" for c in [*state, order[0]]])
     return running_count(marked, keys, order, "starts", bucket, out)
+
+
+def next_in_order(df: DataFrame, keys: Sequence[str], order: Sequence[str], values: Sequence[str],
+                  hour_of: str, prefix: str = "next_") -> DataFrame:
+    """Add ``prefix + v``: the values of the following row of the same ``keys`` (null for the last row).
+
+    ``order`` columns must be numeric or timestamps, the first being the
+    timestamp ``hour_of``. The ordering is reversed by negating it, and the
+    reversed hour is the bucket, so the same bucketed scheme as
+    :func:`previous_in_order` applies.
+    """
+    keys, order, values = list(keys), list(order), list(values)
+    neg = [f"_neg{i}" for i in range(len(order))]
+    d = df
+    for n, c in zip(neg, order):
+        as_number = F.unix_micros(F.col(c).cast("timestamp")) if c == hour_of else F.col(c)
+        d = d.withColumn(n, -as_number)
+    bucket = -F.floor(F.unix_micros(F.col(hour_of).cast("timestamp")) / F.lit(3_600_000_000))
+    out = previous_in_order(d, keys, neg, values, bucket, prefix=prefix)
+    return out.drop(*neg)

@@ -174,3 +174,32 @@ def test_retried_batch_replaces_its_own_output(spark, tmp_path):
     assert rows == [(1, 0), (2, 0), (3, 1)]
     empty = read_batches(spark, str(tmp_path / "missing"), "k long, v string")
     assert empty.count() == 0 and "batch_id" in empty.columns
+
+
+@SETTINGS
+@given(_events())
+def test_next_in_order_matches_python(spark, rows):
+    from feedloom.operators.sequence import next_in_order
+    df = spark.createDataFrame([(k, T0 + dt.timedelta(minutes=17 * m), m, s) for k, m, s in rows],
+                               "k long, t timestamp_ntz, m int, s string")
+    got = {(r["k"], r["m"]): r["next_s"] for r in next_in_order(df, ["k"], ["t", "m"], ["s"], "t").collect()}
+    by_key = defaultdict(list)
+    for k, m, s in rows:
+        by_key[k].append((m, s))
+    for k, items in by_key.items():
+        items.sort()
+        for i, (m, _) in enumerate(items):
+            assert got[(k, m)] == (items[i + 1][1] if i + 1 < len(items) else None)
+
+
+def test_standings_ids_do_not_depend_on_partitioning(spark, sf001):
+    from feedloom.plans.tables import standings_table
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        results = []
+        for n in ("1", "13"):
+            spark.conf.set("spark.sql.shuffle.partitions", n)
+            results.append(sorted(tuple(r) for r in standings_table(spark, sf001).fillna(-1).collect()))
+        assert results[0] == results[1]
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
