@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from feedloom.operators.latest import latest_by
+from feedloom.operators.latest import earliest_by, latest_by
 from feedloom.operators.sequence import versions
 from feedloom.plans import tables as T
 from feedloom.plans.requests import DEFAULT_COUNTRY, league_envelopes, requests_of, chosen_fetches
@@ -107,26 +107,78 @@ def home_away_split(spark: SparkSession, base: str) -> DataFrame:
                       rate("away_wins", "away_played").alias("away_win_rate"))
 
 
-def standings_body_versions(spark: SparkSession, base: str) -> DataFrame:
-    """Collapse repeated standings polls into the distinct versions each league went through.
+def _numbered_polls(spark: SparkSession, base: str) -> DataFrame:
+    """Usable standings calls (one row per fetch_id) numbered by body version per (league_id, season).
 
-    Each usable call's ``response`` is reduced to a digest of its canonical JSON
-    (a variant prints object keys in sorted order and without spacing), so
-    equal arrays compare equal whatever their key order. Versions are runs of
-    equal digests in (fetched_at, fetch_id) order, found per (league, hour)
-    with a small carry between hours (see :mod:`feedloom.operators.sequence`).
+    Each call's ``response`` is reduced to a digest of its canonical JSON (a
+    variant prints object keys in sorted order and without spacing), so equal
+    arrays compare equal whatever their key order. Versions are runs of equal
+    digests in (fetched_at, fetch_id) order, found per (league, hour) with a
+    small carry between hours (see :mod:`feedloom.operators.sequence`).
     """
     feed = read_feed(spark, base, "standing_feed").where("usable")
     canonical = F.to_json(F.try_variant_get(F.try_parse_json("body"), "$.response", "variant"))
     digests = feed.select(*LEAGUE_KEYS, "fetch_id", "fetched_at", F.sha2(canonical, 256).alias("digest"))
     digests = digests.dropDuplicates(["fetch_id"])
-    numbered = versions(digests, LEAGUE_KEYS, ORDER, ["digest"], F.date_trunc("hour", "fetched_at"))
+    return versions(digests, LEAGUE_KEYS, ORDER, ["digest"], F.date_trunc("hour", "fetched_at"))
+
+
+def standings_body_versions(spark: SparkSession, base: str) -> DataFrame:
+    """Collapse repeated standings polls into the distinct versions each league went through."""
+    numbered = _numbered_polls(spark, base)
     return numbered.groupBy(*LEAGUE_KEYS, "version").agg(
         F.min("fetched_at").alias("first_fetched_at"), F.max("fetched_at").alias("last_fetched_at"),
         F.count(F.lit(1)).alias("polls"),
     ).drop("version")
 
 
+def standings_row_changes(spark: SparkSession, base: str) -> DataFrame:
+    """Standings rows that changed from one body version to the next, per league and season.
+
+    Rows are those of the first response entry of each version's first call,
+    keyed by group name (null-safe) and team id (rows without a team are left
+    out; a team listed twice in a group counts by its first row). A row changes
+    when its rank, points or played count differ (null-safely) or when it
+    appears or disappears. Versions are joined on their number, so a league
+    with many versions spreads over many join keys.
+    """
+    numbered = _numbered_polls(spark, base)
+    starts = numbered.where("starts").select(*LEAGUE_KEYS, "version", "fetch_id", "fetched_at")
+    bodies = read_feed(spark, base, "standing_feed").where("usable").select(
+        "fetch_id", F.col("env.response").alias("entries")).dropDuplicates(["fetch_id"])
+    firsts = starts.join(bodies, "fetch_id").select(*LEAGUE_KEYS, "version", "fetched_at", "entries")
+    groups = firsts.select(*LEAGUE_KEYS, "version", "fetched_at",
+                           F.posexplode(F.get(F.col("entries"), 0)["league"]["standings"]).alias("gpos", "g"))
+    rows = groups.select(*LEAGUE_KEYS, "version", "fetched_at", "gpos", F.posexplode("g").alias("rpos", "r"))
+    rows = rows.select(*LEAGUE_KEYS, "version", "gpos", "rpos", F.col("r.group").alias("groupLeague"),
+                       F.col("r.team.id").alias("idTeam"), F.col("r.rank").alias("rank"),
+                       F.col("r.points").alias("points"), F.col("r.all.played").alias("played")
+                       ).where(F.col("idTeam").isNotNull())
+    rows = earliest_by(rows, [*LEAGUE_KEYS, "version", "groupLeague", "idTeam"], ["gpos", "rpos"],
+                       ["rank", "points", "played"])
+    cur = rows.alias("c")
+    prev = rows.withColumn("version", F.col("version") + 1).alias("p")
+    cond = [F.col(f"c.{k}") == F.col(f"p.{k}") for k in [*LEAGUE_KEYS, "version", "idTeam"]]
+    cond.append(F.col("c.groupLeague").eqNullSafe(F.col("p.groupLeague")))
+    joined = cur.join(prev, cond, "full_outer").select(
+        *[F.coalesce(F.col(f"c.{k}"), F.col(f"p.{k}")).alias(k)
+          for k in [*LEAGUE_KEYS, "version", "groupLeague", "idTeam"]],
+        F.col("c.version").isNotNull().alias("in_cur"), F.col("p.version").isNotNull().alias("in_prev"),
+        F.col("p.rank").alias("prev_rank"), F.col("c.rank").alias("rank"),
+        F.col("p.points").alias("prev_points"), F.col("c.points").alias("points"),
+        F.col("p.played").alias("prev_played"), F.col("c.played").alias("played"))
+    last = starts.groupBy(*LEAGUE_KEYS).agg(F.max("version").alias("last"))
+    compared = joined.join(last, LEAGUE_KEYS).where((F.col("version") > 1) & (F.col("version") <= F.col("last")))
+    diff = (~F.col("in_cur") | ~F.col("in_prev") | ~F.col("rank").eqNullSafe(F.col("prev_rank"))
+            | ~F.col("points").eqNullSafe(F.col("prev_points")) | ~F.col("played").eqNullSafe(F.col("prev_played")))
+    times = starts.select(*LEAGUE_KEYS, "version", "fetched_at")
+    prev_times = starts.select(*LEAGUE_KEYS, (F.col("version") + 1).alias("version"),
+                               F.col("fetched_at").alias("prev_fetched_at"))
+    out = compared.where(diff).join(times, [*LEAGUE_KEYS, "version"]).join(prev_times, [*LEAGUE_KEYS, "version"])
+    return out.select(*LEAGUE_KEYS, "fetched_at", "prev_fetched_at", "groupLeague", "idTeam",
+                      "prev_rank", "rank", "prev_points", "points")
+
+
 # ---------------------------------------------------------------- daily snapshots
 
 def last_daily_runs(envelopes: DataFrame) -> DataFrame:

@@ -69,3 +69,46 @@ def test_body_versions_match_python_walk(spark, request, folder):
     got = [(r["league_id"], r["season"], r["first_fetched_at"], r["last_fetched_at"], r["polls"])
            for r in S.standings_body_versions(spark, base).collect()]
     assert sorted(got) == sorted(expected)
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_row_changes_match_python_walk(spark, request, folder):
+    base = request.getfixturevalue(folder)
+    rows = duckdb.connect().execute(
+        f"SELECT DISTINCT fetch_id, league_id, season, fetched_at, status, body FROM '{base}/standing_feed.parquet'"
+    ).fetchall()
+    by_key = defaultdict(list)
+    for fetch_id, league, season, at, status, body in rows:
+        doc = _usable(status, body)
+        if doc is not None:
+            by_key[(league, season)].append((at, fetch_id, doc["response"]))
+
+    def int_or_none(v):
+        return v if isinstance(v, int) and not isinstance(v, bool) else None
+
+    def table_of(response):
+        out = {}
+        groups = response[0].get("league", {}).get("standings") if response and isinstance(response[0], dict) else None
+        for g in groups if isinstance(groups, list) else []:
+            for r in g if isinstance(g, list) else []:
+                r = r if isinstance(r, dict) else {}
+                team = int_or_none((r.get("team") or {}).get("id"))
+                group = r.get("group") if isinstance(r.get("group"), str) else None
+                if team is not None and (group, team) not in out:
+                    out[(group, team)] = (int_or_none(r.get("rank")), int_or_none(r.get("points")),
+                                          int_or_none((r.get("all") or {}).get("played")))
+        return out
+
+    expected = []
+    for (league, season), calls in by_key.items():
+        calls.sort(key=lambda c: (c[0], c[1]))
+        firsts = [c for i, c in enumerate(calls)
+                  if i == 0 or json.dumps(c[2], sort_keys=True) != json.dumps(calls[i - 1][2], sort_keys=True)]
+        for prev, cur in zip(firsts, firsts[1:]):
+            a, b = table_of(prev[2]), table_of(cur[2])
+            for key in set(a) | set(b):
+                if a.get(key) != b.get(key):
+                    pa, cb = a.get(key, (None, None, None)), b.get(key, (None, None, None))
+                    expected.append((league, season, cur[0], prev[0], key[0], key[1], pa[0], cb[0], pa[1], cb[1]))
+    got = [tuple(r) for r in S.standings_row_changes(spark, base).collect()]
+    assert sorted(got, key=str) == sorted(expected, key=str)
