@@ -121,6 +121,30 @@ class Warehouse:
     def exists(self, name: str) -> bool:
         return self.spark.catalog.tableExists(f"{self.ns}.{name}")
 
+    @classmethod
+    def attach(cls, spark: SparkSession, namespace: str, location: str) -> "Warehouse":
+        """Open a warehouse written by an earlier session (whose catalog may be gone).
+
+        Every table folder under ``location`` that holds a ``_SUCCESS`` marker is
+        registered again; each versioned table's view points at its highest
+        complete version, so a version whose write never finished is ignored.
+        """
+        wh = cls(spark, namespace, location)
+        jvm = spark.sparkContext._jvm
+        root = jvm.org.apache.hadoop.fs.Path(wh.location)
+        fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        complete = [st.getPath().getName() for st in fs.listStatus(root)
+                    if st.isDirectory() and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS"))]
+        latest: dict[str, tuple[int, str]] = {}
+        for name in complete:
+            spark.sql(f"CREATE TABLE IF NOT EXISTS {wh.q(name)} USING parquet LOCATION '{wh.location}/{name}'")
+            m = re.fullmatch(r"(.+)__v(\d+)", name)
+            if m and int(m.group(2)) > latest.get(m.group(1), (0, ""))[0]:
+                latest[m.group(1)] = (int(m.group(2)), name)
+        for base, (_, vname) in latest.items():
+            spark.sql(f"CREATE OR REPLACE VIEW {wh.q(base)} AS SELECT * FROM {wh.q(vname)}")
+        return wh
+
     # -------------------------------------------------------------- plain tables
 
     def create_tables(self, contracts, prefix: str = "") -> None:

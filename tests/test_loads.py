@@ -135,3 +135,12 @@ def test_load_reports_match_reference(spark, sf001, job, sql):
 
 def test_run_summary_matches_reference(spark, odd):
     assert_same_rows(feeds.run_summary(spark, odd), Q.RUN_SUMMARY_SQL, odd)
+
+
+def test_new_session_finds_the_latest_complete_version(spark, sf001, scratch):
+    wh = Warehouse(spark, "attach_src", scratch + "/wh")
+    wh.publish("final_venues", L._target(spark, sf001, "venues"), VENUES)
+    wh.publish("final_venues", L._target(spark, sf001, "venues").limit(3), VENUES)
+    reopened = Warehouse.attach(spark, "attach_dst", scratch + "/wh")
+    assert reopened.table("final_venues").count() == 3
+    assert reopened.versions("final_venues") == [1, 2]
