@@ -8,9 +8,13 @@ import tempfile
 from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: UTC wall clock, adaptive execution (runtime
-# coalescing, skew-join splitting and size-checked broadcast conversion) and no
+# coalescing, skew-join splitting and size-checked broadcast conversion), a
+# RocksDB state store so streaming state (replay dedup, live standings) lives
+# off-heap and spills to local disk instead of filling executor memory, and no
 # web UI.
 DEFAULT_CONF = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
