@@ -144,3 +144,25 @@ def test_new_session_finds_the_latest_complete_version(spark, sf001, scratch):
     reopened = Warehouse.attach(spark, "attach_dst", scratch + "/wh")
     assert reopened.table("final_venues").count() == 3
     assert reopened.versions("final_venues") == [1, 2]
+
+
+def test_rerunning_a_date_replaces_only_its_partition(spark, sf001, scratch):
+    path = scratch + "/snapshots"
+    first = _sorted(tuple(r) for r in L.standings_snapshot_refresh(spark, sf001, path=path).collect())
+    some_date = str(first[0][0])
+    again = _sorted(tuple(r) for r in L.standings_snapshot_refresh(spark, sf001, path=path, dates=[some_date]).collect())
+    assert again == first
+    current = L.current_snapshot(spark, path)
+    latest = max(r[0] for r in first)
+    assert current.count() == sum(1 for r in first if r[0] == latest)
+
+
+def test_strict_audit_raises_on_violations(spark, sf001):
+    from feedloom.operators.contract import ContractViolation, assert_clean
+    report = L.contract_audit(spark, sf001)
+    positive = report.where("violations > 0").count()
+    if positive:
+        with pytest.raises(ContractViolation):
+            assert_clean(report)
+    clean = report.where("violations = 0")
+    assert_clean(clean)
