@@ -24,7 +24,7 @@ from feedloom.plans.quarantine import envelope_quarantine
 from feedloom.plans.requests import DEFAULT_COUNTRY, chosen_fetches, league_envelopes, requests_of
 from feedloom.session import fresh_subdir, materialize
 from feedloom.sources.landing import read_table
-from feedloom.sources.warehouse import (CONTRACTS, COUNTRYS, LEAGUES, RUN_ID, STANDINGS, TEAMS, VENUES, Col,
+from feedloom.sources.warehouse import (CONTRACTS, COUNTRYS, RUN_ID, STANDINGS, TEAMS, VENUES, Col,
                                         TableContract, Warehouse)
 
 TABLE_ORDER = ["leagues", "teams", "venues", "countrys", "standings"]

@@ -36,7 +36,7 @@ def current_bodies(spark: SparkSession, base: str, as_of: str | None = None) ->
     return latest_by(calls, LEAGUE_KEYS, ORDER, ["fetch_id", "fetched_at", F.col("env.response").alias("entries")])
 
 
-def _first_entry_rows(bodies: DataFrame) -> DataFrame:
+def first_entry_rows(bodies: DataFrame) -> DataFrame:
     """Rows of the first response entry of each body with their group and row positions."""
     groups = bodies.select(*LEAGUE_KEYS, "fetched_at",
                            F.posexplode(F.get(F.col("entries"), 0)["league"]["standings"]).alias("group_pos", "g"))
@@ -46,7 +46,7 @@ def _first_entry_rows(bodies: DataFrame) -> DataFrame:
 
 def latest_standings_per_league(spark: SparkSession, base: str) -> DataFrame:
     """Current standings of every league and season, live polls included."""
-    rows = _first_entry_rows(current_bodies(spark, base))
+    rows = first_entry_rows(current_bodies(spark, base))
     return rows.select(
         *LEAGUE_KEYS, "fetched_at", "group_pos", "row_pos",
         F.col("r.group").alias("groupLeague"), F.col("r.rank").alias("rank"), F.col("r.team.id").alias("idTeam"),
@@ -57,7 +57,7 @@ def latest_standings_per_league(spark: SparkSession, base: str) -> DataFrame:
 
 def standings_as_of(spark: SparkSession, base: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """Standings of every league and season as they stood at ``as_of`` (latest body not after it)."""
-    rows = _first_entry_rows(current_bodies(spark, base, as_of))
+    rows = first_entry_rows(current_bodies(spark, base, as_of))
     return rows.select(
         *LEAGUE_KEYS, "fetched_at", "group_pos", "row_pos",
         F.col("r.group").alias("groupLeague"), F.col("r.rank").alias("rank"), F.col("r.team.id").alias("idTeam"),
