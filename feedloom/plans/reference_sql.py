@@ -725,3 +725,22 @@ SELECT run_id, count(*) AS calls, min(fetched_at) AS first_call_at, max(fetched_
        count(*) FILTER (WHERE (epoch_us(landed_at) - epoch_us(fetched_at)) / 3600000000.0 > 24) AS late_calls
 FROM calls GROUP BY run_id
 """
+
+
+VENUE_HISTORY_SCD2_SQL = f"""
+WITH {_ALL_TEAM_ENTRIES},
+a AS (SELECT {_int('e', '$.venue.id')} AS idVenue, fetched_at, fetch_id, pos, {_str('e', '$.venue.name')} AS name,
+             {_str('e', '$.venue.address')} AS address, {_str('e', '$.venue.city')} AS city,
+             CAST({_int('e', '$.venue.capacity')} AS INTEGER) AS capacity, {_str('e', '$.venue.surface')} AS surface,
+             {_str('e', '$.venue.image')} AS image
+      FROM te WHERE json_type(e, '$.venue') = 'OBJECT'),
+p AS (SELECT *, (name, address, city, capacity, surface, image) IS DISTINCT FROM
+                lag((name, address, city, capacity, surface, image))
+                  OVER (PARTITION BY idVenue ORDER BY fetched_at, fetch_id, pos) AS starts
+      FROM a WHERE idVenue IS NOT NULL),
+s AS (SELECT * FROM p WHERE starts)
+SELECT idVenue, fetched_at AS valid_from, fetch_id AS from_fetch_id,
+       lead(fetched_at) OVER (PARTITION BY idVenue ORDER BY fetched_at, fetch_id, pos) AS valid_to,
+       name, address, city, capacity, surface, image
+FROM s
+"""
