@@ -123,13 +123,31 @@ def land(landed: DataFrame, root: str) -> None:
         rows.write.mode("append").parquet(f"{root.rstrip('/')}/{feed}")
 
 
+def calls_landed_on(spark: SparkSession, root: str, day) -> int:
+    """Distinct calls already landed under ``root`` for ``day`` (all three endpoints); 0 for a new folder."""
+    total = 0
+    for feed in ENDPOINT_FEEDS.values():
+        try:
+            landed = spark.read.parquet(f"{root.rstrip('/')}/{feed}")
+        except Exception:  # nothing landed for this endpoint yet
+            continue
+        total += landed.where(F.col("run_date") == F.lit(day)).select("fetch_id").distinct().count()
+    return total
+
+
 def collect_run(spark: SparkSession, transport: Transport, root: str, run_id: int,
                 country: str | None = DEFAULT_COUNTRY, budget: int = DAILY_QUOTA, partitions: int = 4,
                 calls_per_minute: float = PER_MINUTE) -> DataFrame:
-    """One collector run: list leagues, fan out to the covered requests within ``budget`` calls, land all.
+    """One collector run: list leagues, fan out to the covered requests within the day's quota, land all.
 
-    Returns the landed rows of this run (read back from the landing folder).
+    ``budget`` is the API's daily quota; calls already landed today count
+    against it, so several runs on one day share it. The listing call needs
+    one call left; the fan-out (two calls per request) is checked before any
+    of it is made. Returns the landed rows of this run (read back).
     """
+    today = datetime.now(timezone.utc).date()
+    if calls_landed_on(spark, root, today) + 1 > budget:
+        raise QuotaExceeded(f"run {run_id}: the daily quota of {budget} calls is used up")
     listing_call = spark.createDataFrame([("leagues", run_id, None, None, None)], CALL_SCHEMA)
     land(fetch(listing_call, transport, 1, calls_per_minute), root)
     league = decode(spark.read.parquet(f"{root.rstrip('/')}/league_feed").where(F.col("run_id") == run_id),
@@ -140,9 +158,10 @@ def collect_run(spark: SparkSession, transport: Transport, root: str, run_id: in
     requests = requests_of(env, country)
     calls = requests.select(F.explode(F.array(F.lit("teams"), F.lit("standings"))).alias("endpoint"),
                             "run_id", "request_seq", "league_id", "season")
-    needed = 1 + calls.count()
-    if needed > budget:
-        raise QuotaExceeded(f"run {run_id} needs {needed} calls, budget is {budget}")
+    needed = calls.count()
+    used = calls_landed_on(spark, root, today)
+    if used + needed > budget:
+        raise QuotaExceeded(f"run {run_id} needs {needed} more calls; {used} of the {budget} daily calls are used")
     fanned = fetch(calls, transport, partitions, calls_per_minute)
     land(fanned, root)
     out = None
