@@ -744,3 +744,38 @@ SELECT idVenue, fetched_at AS valid_from, fetch_id AS from_fetch_id,
        name, address, city, capacity, surface, image
 FROM s
 """
+
+
+TEAM_POINTS_PROGRESSION_SQL = f"""
+WITH {_ENVELOPES},{_requests('Argentina')},{_chosen('standing_feed', 'cs')},
+lr AS (SELECT run_id FROM (
+         SELECT run_id, row_number() OVER (PARTITION BY run_date ORDER BY env_fetched_at DESC, run_id DESC) AS rn
+         FROM env) WHERE rn = 1),
+se AS (
+  SELECT r.run_id, r.run_date, r.season, r.request_seq, unnest(l) AS e, generate_subscripts(l, 1) AS epos
+  FROM requests r
+  JOIN (SELECT *, json_extract(body, '$.response')::JSON[] AS l FROM cs) s
+    ON s.run_id = r.run_id AND s.league_id = r.league_id AND s.season = r.season
+  WHERE r.run_id IN (SELECT run_id FROM lr)
+),
+sg AS (
+  SELECT run_id, run_date, season, request_seq, epos, e, unnest(g) AS grp, generate_subscripts(g, 1) AS gpos
+  FROM (SELECT *, CASE WHEN json_type(e, '$.league.standings') = 'ARRAY'
+                       THEN json_extract(e, '$.league.standings')::JSON[] END AS g FROM se)
+),
+sr AS (
+  SELECT run_id, run_date, season, request_seq, epos, gpos, e, unnest(rs) AS r, generate_subscripts(rs, 1) AS rpos
+  FROM (SELECT *, CASE WHEN json_type(grp) = 'ARRAY' THEN grp::JSON[] END AS rs FROM sg)
+),
+t AS (
+  SELECT {_int('r', '$.team.id')} AS idTeam, {_int('e', '$.league.id')} AS idLeague, season, run_date,
+         CAST({_int('r', '$.rank')} AS INTEGER) AS rank, CAST({_int('r', '$.points')} AS INTEGER) AS points,
+         row_number() OVER (PARTITION BY {_int('r', '$.team.id')}, {_int('e', '$.league.id')}, season, run_date
+                            ORDER BY run_id, request_seq, epos, gpos, rpos) AS rn
+  FROM sr
+)
+SELECT idTeam, idLeague, season, run_date, rank, points,
+       CAST(points - lag(points) OVER (PARTITION BY idTeam, idLeague, season ORDER BY run_date) AS INTEGER)
+         AS points_change
+FROM t WHERE rn = 1 AND idTeam IS NOT NULL AND idLeague IS NOT NULL
+"""

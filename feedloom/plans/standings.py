@@ -257,3 +257,23 @@ def orphan_standing_teams(spark: SparkSession, base: str, country: str | None =
     return stand.join(known, ["run_id", "idLeague", "idTeam"], "left_anti").select(
         "run_id", "idStanding", "idLeague", "idTeam")
 
+
+
+def team_points_progression(spark: SparkSession, base: str, country: str | None = DEFAULT_COUNTRY) -> DataFrame:
+    """Points and rank of each team per league and season on every run date, with the change since the
+    previous date it was listed, from the last daily run of each date.
+
+    A team listed in two groups of one league counts by its first row (smallest
+    idStanding). Each (team, league, season) has at most one row per date, so
+    the per-key window is bounded by the number of days.
+    """
+    env = league_envelopes(spark, base)
+    runs = last_daily_runs(env)
+    req = requests_of(env.join(runs.select("run_id"), "run_id", "left_semi"), country)
+    rows = T.standings_from(req, chosen_fetches(spark, base, "standing_feed"), extra=["season", "run_date"])
+    rows = rows.where(F.col("idTeam").isNotNull() & F.col("idLeague").isNotNull())
+    keys = ["idTeam", "idLeague", "season"]
+    first = earliest_by(rows, [*keys, "run_date"], ["run_id", "idStanding"], ["rank", "points"])
+    w = Window.partitionBy(*keys).orderBy("run_date")
+    return first.select(*keys, "run_date", "rank", "points",
+                        (F.col("points") - F.lag("points").over(w)).cast("int").alias("points_change"))

@@ -19,6 +19,7 @@ CASES = [
     (S.group_leaders_daily, Q.GROUP_LEADERS_DAILY_SQL),
     (S.standings_consistency_check, Q.STANDINGS_CONSISTENCY_CHECK_SQL),
     (S.orphan_standing_teams, Q.ORPHAN_STANDING_TEAMS_SQL),
+    (S.team_points_progression, Q.TEAM_POINTS_PROGRESSION_SQL),
 ]
 
 
