@@ -779,3 +779,36 @@ SELECT idTeam, idLeague, season, run_date, rank, points,
          AS points_change
 FROM t WHERE rn = 1 AND idTeam IS NOT NULL AND idLeague IS NOT NULL
 """
+
+
+LEAGUE_TABLE_COMPLETENESS_SQL = f"""
+WITH tt AS ({TEAMS_TABLE_SQL}), rq AS ({COVERED_LEAGUE_REQUESTS_SQL}),
+st AS (
+  WITH {_ENVELOPES},{_requests('Argentina')},{_chosen('standing_feed', 'cs')},
+  se AS (SELECT r.run_id, r.league_id, r.season, unnest(json_extract(s.body, '$.response')::JSON[]) AS e
+         FROM requests r JOIN cs s ON s.run_id = r.run_id AND s.league_id = r.league_id AND s.season = r.season),
+  sg AS (SELECT run_id, league_id, season, unnest(g) AS grp
+         FROM (SELECT *, CASE WHEN json_type(e, '$.league.standings') = 'ARRAY'
+                              THEN json_extract(e, '$.league.standings')::JSON[] END AS g FROM se)),
+  sr AS (SELECT run_id, league_id, season, unnest(rs) AS r
+         FROM (SELECT *, CASE WHEN json_type(grp) = 'ARRAY' THEN grp::JSON[] END AS rs FROM sg))
+  SELECT DISTINCT run_id, league_id, season, {_int('r', '$.team.id')} AS idTeam FROM sr
+  WHERE {_int('r', '$.team.id')} IS NOT NULL),
+reg AS (SELECT DISTINCT tt.run_id, rq.league AS league_id, rq.season, tt.idTeam FROM tt
+        JOIN rq USING (run_id, request_seq) WHERE tt.idTeam IS NOT NULL),
+keys AS (SELECT DISTINCT run_id, league AS league_id, season FROM rq),
+c AS (SELECT k.run_id, k.league_id, k.season,
+             (SELECT count(*) FROM reg WHERE reg.run_id = k.run_id AND reg.league_id = k.league_id
+                AND reg.season = k.season) AS registered_teams,
+             (SELECT count(*) FROM st WHERE st.run_id = k.run_id AND st.league_id = k.league_id
+                AND st.season = k.season) AS standings_teams,
+             (SELECT count(*) FROM reg WHERE reg.run_id = k.run_id AND reg.league_id = k.league_id
+                AND reg.season = k.season AND NOT EXISTS (
+                  SELECT 1 FROM st WHERE st.run_id = reg.run_id AND st.league_id = reg.league_id
+                    AND st.season = reg.season AND st.idTeam = reg.idTeam)) AS missing_in_standings
+      FROM keys k)
+SELECT run_id, league_id, season, CAST(registered_teams AS BIGINT) AS registered_teams,
+       CAST(standings_teams AS BIGINT) AS standings_teams, CAST(missing_in_standings AS BIGINT) AS missing_in_standings,
+       missing_in_standings > 0 AS incomplete
+FROM c
+"""

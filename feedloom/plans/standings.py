@@ -277,3 +277,27 @@ def team_points_progression(spark: SparkSession, base: str, country: str | None
     w = Window.partitionBy(*keys).orderBy("run_date")
     return first.select(*keys, "run_date", "rank", "points",
                         (F.col("points") - F.lag("points").over(w)).cast("int").alias("points_change"))
+
+
+def league_table_completeness(spark: SparkSession, base: str, country: str | None = DEFAULT_COUNTRY) -> DataFrame:
+    """Per run, league and season requested: teams registered in the chosen team body against teams listed
+    in the chosen standings body, and how many registered teams the standings leave out."""
+    env = league_envelopes(spark, base)
+    req = requests_of(env, country)
+    keys = ["run_id", "league_id", "season"]
+    registered = T.teams_from(T.team_entries(req, chosen_fetches(spark, base, "team_feed"))).join(
+        req.select("run_id", "request_seq", "league_id", "season"), ["run_id", "request_seq"]).select(
+        *keys, "idTeam").where(F.col("idTeam").isNotNull()).distinct()
+    listed = T.standings_from(req, chosen_fetches(spark, base, "standing_feed"), extra=["league_id", "season"]).select(
+        *keys, "idTeam").where(F.col("idTeam").isNotNull()).distinct()
+    both = registered.withColumn("r", F.lit(True)).join(listed.withColumn("s", F.lit(True)), [*keys, "idTeam"],
+                                                        "full_outer")
+    counts = both.groupBy(*keys).agg(
+        F.count_if(F.col("r").isNotNull()).alias("registered_teams"),
+        F.count_if(F.col("s").isNotNull()).alias("standings_teams"),
+        F.count_if(F.col("r").isNotNull() & F.col("s").isNull()).alias("missing_in_standings"))
+    requested = req.select(*keys).distinct()
+    out = requested.join(counts, keys, "left").select(
+        *keys, *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c)
+                 for c in ["registered_teams", "standings_teams", "missing_in_standings"]])
+    return out.withColumn("incomplete", F.col("missing_in_standings") > 0)

@@ -20,6 +20,7 @@ CASES = [
     (S.standings_consistency_check, Q.STANDINGS_CONSISTENCY_CHECK_SQL),
     (S.orphan_standing_teams, Q.ORPHAN_STANDING_TEAMS_SQL),
     (S.team_points_progression, Q.TEAM_POINTS_PROGRESSION_SQL),
+    (S.league_table_completeness, Q.LEAGUE_TABLE_COMPLETENESS_SQL),
 ]
 
 
