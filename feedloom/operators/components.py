@@ -1,13 +1,10 @@
-"""Connected components of a bipartite graph by iterative min-label propagation.
-
-Every left node starts with its own id as label. One round moves labels
-across the edges twice (left to right, right to left) and keeps the smallest;
-when a round changes no label, each left node carries the smallest left id of
-its component. Every step is a join plus a ``min`` aggregate, which Spark
-pre-aggregates in each map task, so a hub node with millions of edges costs a
-combine, not a hot reducer; adaptive execution splits the skewed join side.
-Labels are written each round to the shared checkpoint folder, cutting the
-lineage so a lost executor recomputes one round, not all of them.
+"""Connected components by contracting a graph until no links are left.
+
+In each round every node joins its smallest neighbour, if that is smaller than itself, and the links are
+redrawn between the nodes that remain. The links shrink with every round, so long chains take about as many
+rounds as their length has digits. A node with millions of links costs a pre-aggregated ``min``; the joins
+on it are split by adaptive execution. Each round's tables are written to the shared checkpoint folder, so
+a lost executor repeats one round, not all of them.
 """
 
 from __future__ import annotations
@@ -18,26 +15,37 @@ from pyspark.sql import functions as F
 from feedloom.session import materialize
 
 
+def connected_components(links: DataFrame, a: str, b: str) -> DataFrame:
+    """Per node of ``links``: ``component``, the smallest node that it is connected with, itself included.
+
+    ``links`` pairs nodes of one type in columns ``a`` and ``b``, in either direction. Nulls are left out,
+    repeated links are harmless, and a node linked with itself is a component of its own unless other links
+    say more. Returns the columns ``node`` and ``component``.
+    """
+    pairs = materialize(links.select(F.col(a).alias("a"), F.col(b).alias("b")).dropna().distinct(), "graph-links")
+    labels = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct().withColumn("component", F.col("node"))
+    pairs = pairs.where("a != b")
+    while not pairs.isEmpty():
+        both = pairs.union(pairs.select("b", "a"))
+        parents = materialize(both.groupBy(F.col("a").alias("child")).agg(F.min("b").alias("other")).select(
+            "child", F.least("child", "other").alias("parent")), "graph-parents")
+        first, second = (parents.select(F.col("child").alias(end), F.col("parent").alias(f"new_{end}")) for end in "ab")
+        pairs = materialize(pairs.join(first, "a").join(second, "b").where("new_a != new_b").select(
+            F.col("new_a").alias("a"), F.col("new_b").alias("b")).distinct(), "graph-links")
+        labels = materialize(labels.join(parents, labels.component == parents.child, "left").select(
+            "node", F.coalesce("parent", "component").alias("component")), "graph-labels")
+    return labels
+
+
 def bipartite_components(edges: DataFrame, left: str, right: str) -> DataFrame:
     """Per left node: ``component`` (smallest left id reachable through shared right nodes).
 
-    ``edges`` holds (left, right) pairs without nulls; duplicates are harmless.
-    Returns columns ``left``, ``component``.
+    ``edges`` holds (left, right) pairs without nulls; duplicates are harmless. The left nodes of one right
+    node are linked through the smallest of them. Returns columns ``left``, ``component``.
     """
-    e = materialize(edges.select(F.col(left).alias("l"), F.col(right).alias("r")).distinct(), "graph-edges")
-    labels = materialize(e.select("l").distinct().withColumn("label", F.col("l")), "graph-labels")
-    # labels only decrease and are bounded below, so the loop ends after about the graph's diameter
-    while True:
-        right_label = e.join(labels, "l").groupBy("r").agg(F.min("label").alias("label"))
-        pulled = e.join(right_label, "r").groupBy("l").agg(F.min("label").alias("pulled"))
-        new = materialize(labels.join(pulled, "l", "left").select(
-            "l", F.least(F.col("label"), F.coalesce(F.col("pulled"), F.col("label"))).alias("label")), "graph-labels")
-        changed = new.join(labels.withColumnRenamed("label", "old"), "l").where(
-            F.col("label") != F.col("old")).limit(1).count()
-        labels = new
-        if changed == 0:
-            break
-    return labels.select(F.col("l").alias(left), F.col("label").alias("component"))
+    e = edges.select(F.col(left).alias("l"), F.col(right).alias("r")).distinct()
+    links = e.join(e.groupBy("r").agg(F.min("l").alias("first")), "r")
+    return connected_components(links, "l", "first").select(F.col("node").alias(left), "component")
 
 
 def with_component_sizes(labels: DataFrame, node: str, size_col: str) -> DataFrame:
