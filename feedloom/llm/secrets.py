@@ -89,7 +89,9 @@ def sample_tokens(docs: DataFrame, sample_docs: int = 1000) -> DataFrame:
     written: in hexadecimal and in Base64. Texts are chosen by their hash; nulls are left out, and a
     repeated text counts once.
     """
-    texts = docs.select("text").where("text is not null").orderBy(F.xxhash64("text"), "text").limit(sample_docs).distinct()
+    digests = docs.where("text is not null").select(F.xxhash64("text").alias("h")).distinct()
+    last = digests.orderBy("h").limit(sample_docs).agg(F.max("h")).first()[0]
+    texts = docs.where(F.col("text").isNotNull() & (F.xxhash64("text") <= F.lit(last))).select("text").distinct()
     clean = texts
     for _, pattern, _, _ in PATTERNS:
         clean = clean.withColumn("text", F.regexp_replace("text", pattern, " "))
