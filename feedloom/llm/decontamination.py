@@ -20,21 +20,13 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedloom.llm.words import WordIds, text_slices
+from feedloom.llm.words import WordIds, split_words, text_slices
 from feedloom.session import materialize
 
 WINDOW_WORDS = 10
 SEGMENT_WORDS = 500_000
 BLOCK_BYTES = 2 << 20  # of benchmark text that is sent to every executor at a time
 
-# ASCII letters and digits and everything outside ASCII make words; A-Z are lower-cased.
-_LETTERS = bytes(b if b > 127 or chr(b).isalnum() else 32 for b in range(256)).lower()
-
-
-def split_words(text: bytes) -> list[bytes]:
-    return text.translate(_LETTERS).split()
-
-
 def _segment(number: int, ids: list, lengths: list[int], words: list[np.ndarray]) -> pa.RecordBatch:
     flat = np.concatenate(words) if words else np.empty(0, np.uint64)
     order = np.argsort(flat, kind="stable")
