@@ -31,6 +31,7 @@ from feedloom.session import materialize
 SHINGLE_WORDS = 5
 LEAST_PERCENT = 75
 CHUNKS, CHUNK_VALUES, VALUE_BITS = 8, 4, 16
+BROADCAST_IDS = 500_000
 BLOCK = 2000  # documents of one bucket that a task compares at a time
 
 _random = np.random.default_rng(20)
@@ -160,8 +161,11 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     first_of_class = linkable.join(classes, (linkable.content == classes.content) & (F.col("doc_id") == F.col("class_id")))
     buckets = materialize(_buckets(first_of_class), "buckets")
 
-    involved = texts.join(buckets.select(F.col("id").alias("doc_id")).distinct(), "doc_id", "left_semi")
-    sets = materialize(involved.mapInArrow(_shingle_sets, "id long, shingles array<long>"), "shingle-sets")
+    involved = materialize(buckets.select(F.col("id").alias("doc_id")).distinct(), "involved")
+    # a broadcast keeps the texts where they are; beyond the bound they are shuffled
+    few = involved.count() <= BROADCAST_IDS
+    again = texts.join(F.broadcast(involved) if few else involved, "doc_id", "left_semi")
+    sets = materialize(again.mapInArrow(_shingle_sets, "id long, shingles array<long>"), "shingle-sets")
     with_first = buckets.where("id != first").select("id", "first").distinct().join(sets, "id").join(
         sets.select(F.col("id").alias("first"), F.col("shingles").alias("first_shingles")), "first")
     links = materialize(with_first.where(_similar("shingles", "first_shingles")).select(
