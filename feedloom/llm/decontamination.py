@@ -196,4 +196,4 @@ def document_contamination(spark: SparkSession, base: str) -> DataFrame:
 def drop_contaminated(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
     """Leave out the documents that hold a passage of the benchmark."""
     found = contamination(docs, spark.read.parquet(f"{base}/benchmark.parquet")).where("n_hit > 0").select("doc_id")
-    return docs.join(found, "doc_id", "left_anti")
+    return docs.join(found, "doc_id", "left_anti").select(docs.columns)

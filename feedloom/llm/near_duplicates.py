@@ -192,4 +192,4 @@ def document_near_duplicates(spark: SparkSession, base: str) -> DataFrame:
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
     """Keep one document of each group of near-duplicates, the one with the smallest id."""
     dropped = near_duplicates(docs).where("not kept").select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti")
+    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)

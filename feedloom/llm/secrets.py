@@ -158,6 +158,8 @@ def document_secrets(spark: SparkSession, base: str) -> DataFrame:
 
 def redact_documents(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
     """Replace the secrets in the documents' texts; every document stays."""
-    found = find_secrets(docs.withColumn("_row", F.struct("*")), learn_weights(sample_tokens(docs)))
-    text = redact(F.col("text"), F.col("spans"))
-    return found.select([text.alias(c) if c == "text" else F.length(text).cast("int").alias(c) if c == "n_chars" else c for c in docs.columns])
+    # the row travels as a struct, so that none of its columns can clash with those of the scan
+    found = find_secrets(docs.select("text", F.struct("*").alias("row")), learn_weights(sample_tokens(docs)))
+    clean = redact(F.col("text"), F.col("spans"))
+    changed = {"text": clean, "n_chars": F.length(clean).cast(docs.schema["n_chars"].dataType) if "n_chars" in docs.columns else None}
+    return found.select([changed[c].alias(c) if c in changed else F.col("row")[c].alias(c) for c in docs.columns])

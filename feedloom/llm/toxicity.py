@@ -325,4 +325,4 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
     """Leave out the documents that score as toxic."""
     lexicon = lexicon_from_labels(docs, spark.read.parquet(f"{base}/labels.parquet"))
     toxic = score_toxicity(docs, lexicon).where(F.col("score") >= THRESHOLD).select("doc_id")
-    return docs.join(toxic, "doc_id", "left_anti")
+    return docs.join(toxic, "doc_id", "left_anti").select(docs.columns)

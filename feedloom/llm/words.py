@@ -50,13 +50,15 @@ def _mixed(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint64(29))
 
 
-def shingles(ids: np.ndarray, size: int) -> np.ndarray:
-    """The sorted distinct ``size``-word shingles as 64-bit numbers; fewer words make one shingle."""
-    if not len(ids):
-        return ids
-    size = min(size, len(ids))
-    count = len(ids) - size + 1
+def gram_ids(ids: np.ndarray, size: int) -> np.ndarray:
+    """A 64-bit id for each run of ``size`` words."""
+    count = max(0, len(ids) - size + 1)
     h = np.full(count, size, np.uint64)
     for i in range(size):
         h = _mixed(h ^ ids[i:i + count])
-    return np.unique(h)
+    return h
+
+
+def shingles(ids: np.ndarray, size: int) -> np.ndarray:
+    """The ids of the distinct ``size``-word shingles, sorted; fewer words make one shingle."""
+    return np.unique(gram_ids(ids, min(size, len(ids)))) if len(ids) else ids
