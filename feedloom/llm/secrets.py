@@ -160,6 +160,6 @@ def redact_documents(spark: SparkSession, docs: DataFrame, base: str) -> DataFra
     """Replace the secrets in the documents' texts; every document stays."""
     # the row travels as a struct, so that none of its columns can clash with those of the scan
     found = find_secrets(docs.select("text", F.struct("*").alias("row")), learn_weights(sample_tokens(docs)))
-    clean = redact(F.col("text"), F.col("spans"))
-    changed = {"text": clean, "n_chars": F.length(clean).cast(docs.schema["n_chars"].dataType) if "n_chars" in docs.columns else None}
-    return found.select([changed[c].alias(c) if c in changed else F.col("row")[c].alias(c) for c in docs.columns])
+    found = found.select("row", redact(F.col("text"), F.col("spans")).alias("clean"))
+    changed = {"text": F.col("clean"), "n_chars": F.length("clean")}
+    return found.select([(changed.get(c, F.col("row")[c])).cast(docs.schema[c].dataType).alias(c) for c in docs.columns])
