@@ -8,13 +8,14 @@ their sequence by their rank among the pieces of their length.
 
 from __future__ import annotations
 
+import json
 import os
 import re
 import zlib
+from array import array
 from collections import defaultdict
 from collections.abc import Callable, Iterator
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -25,51 +26,73 @@ SEQUENCE_TOKENS = 2048
 END_OF_DOCUMENT = 1
 SLICES = 1024  # parts in which the pieces of one length are ranked
 
-# A text can be cut before every run of spaces and newlines without changing its tokens, because the
-# tokenizer's own split never joins a word with the space after it. This doesn't hold next to other white space.
-PART = re.compile(r"[ \n]*[^ \n]+|[ \n]+")
-OTHER_SPACE = re.compile(r"[^\S \n]|\x85")
+# A text can be cut before every run of spaces and newlines and behind every word of letters without changing
+# its tokens, because the tokenizer's own split never joins what is left with what is right of these places. The
+# first doesn't hold next to other white space.
+PART = re.compile(r"[ \n]*[A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u024f]++(?!\w)|[ \n]*[^ \n]+|[ \n]+")
+OTHER_SPACE = re.compile(r"[\t\r\v\f\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]")
 
 
-class PartTokenizer:
-    """Token ids of texts by a byte-level BPE vocabulary file, with the ids of recent words kept."""
+def byte_letters() -> dict[int, str]:
+    """The letter that byte-level vocabularies write for each byte: itself if it can be seen, or else one from 256 on."""
+    seen = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    hidden = [b for b in range(256) if b not in seen]
+    return {b: chr(b) for b in seen} | {b: chr(256 + i) for i, b in enumerate(hidden)}
 
-    MOST = 200_000
 
-    def __init__(self, vocabulary: str) -> None:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs a task on every core
-        from tokenizers import Tokenizer
+# How byte-level vocabularies split a text before merging bytes.
+SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+
+
+def load_encoding(vocabulary: str):
+    """The vocabulary file of a byte-level BPE tokenizer as a tiktoken encoding, which gives the same ids faster.
+
+    Its merges are ranked by the ids they produce; a file in another order is refused.
+    """
+    import tiktoken
 
-        self.tokenizer = Tokenizer.from_file(vocabulary)
-        self.tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
-        self.known: dict[str, bytes] = {}
+    with open(vocabulary, encoding="utf-8") as file:
+        model = json.load(file)["model"]
+    merged = [model["vocab"]["".join(m if isinstance(m, list) else m.split(" "))] for m in model["merges"]]
+    if merged != sorted(merged):
+        raise ValueError(f"{vocabulary}: ids don't follow the order of the merges")
+    byte = {letter: b for b, letter in byte_letters().items()}
+    ranks = {bytes(byte[c] for c in token): i for token, i in model["vocab"].items() if all(c in byte for c in token)}
+    special = {token: i for token, i in model["vocab"].items() if token.startswith("<|") and token.endswith("|>")}
+    for token in special:
+        ranks.pop(token.encode(), None)  # in a text, it is ordinary text
+    return tiktoken.Encoding("vocabulary", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+
+
+class PartTokenizer(dict):
+    """Token ids of texts, as little-endian 32-bit numbers; those of recent words are kept."""
+
+    MOST = 500_000
+
+    def __init__(self, vocabulary: str) -> None:
+        super().__init__()
+        self.encode = load_encoding(vocabulary).encode_ordinary
 
-    def _encode(self, texts: list[str]) -> list[bytes]:
-        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(e.ids, "<u4").tobytes() for e in found]
+    def __missing__(self, part: str) -> bytes:
+        if len(self) >= self.MOST:
+            self.clear()
+        self[part] = ids = array("I", self.encode(part)).tobytes()
+        return ids
 
-    def ids(self, texts: list[str]) -> list[bytes]:
-        """For each text its ids as little-endian 32-bit numbers."""
-        parts = [[] if OTHER_SPACE.search(text) else PART.findall(text) for text in texts]
-        if len(self.known) > self.MOST:
-            self.known.clear()
-        new = list(set().union(*parts).difference(self.known))
-        self.known.update(zip(new, self._encode(new)))
-        get = self.known.__getitem__
-        return [b"".join(map(get, p)) if p or not text else self._encode([text])[0] for p, text in zip(parts, texts)]
+    def ids(self, text: str) -> bytes:
+        return b"".join(map(self.__getitem__, [text] if OTHER_SPACE.search(text) else PART.findall(text)))
 
 
 def _cutter(vocabulary: str) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer, end = PartTokenizer(vocabulary), np.array([END_OF_DOCUMENT], "<u4").tobytes()
+        tokenizer, end = PartTokenizer(vocabulary), array("I", [END_OF_DOCUMENT]).tobytes()
         width = 4 * SEQUENCE_TOKENS
         for batch in batches:
             for first in range(0, batch.num_rows, 128):
                 part = batch.slice(first, 128)
                 rows = []
-                for doc_id, ids in zip(part.column("doc_id").to_pylist(),
-                                       tokenizer.ids([t or "" for t in part.column("text").to_pylist()])):
-                    ids += end
+                for doc_id, text in zip(part.column("doc_id").to_pylist(), part.column("text").to_pylist()):
+                    ids = tokenizer.ids(text or "") + end
                     for at in range(0, len(ids), width):
                         piece = ids[at:at + width]
                         rows.append((doc_id, at // 4, len(piece) // 4, zlib.crc32(piece), len(ids) // 4))
