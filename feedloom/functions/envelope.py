@@ -4,10 +4,8 @@ A landing row holds one HTTP call: request parameters, timing, HTTP status and
 the raw body. Bodies are decoded with ``from_json`` against a narrow schema
 that names only the paths the tables read; Jackson skips everything else, so a
 decode costs one streaming pass over the text and never builds the unused
-parts. Spark's partial-results mode turns a leaf of the wrong JSON type into a
-null without losing its siblings, which is the rule the tables follow
-("a JSON value of the wrong type counts as null"). Text that is not a complete
-JSON object decodes to all-null fields.
+parts. A leaf of the wrong JSON type becomes a null without losing its
+siblings. Text that is not one complete JSON object decodes to null.
 """
 
 from __future__ import annotations
@@ -43,45 +41,61 @@ ENTRY_SCHEMAS = {
 }
 
 
-def envelope_schema(entry_schema: str) -> str:
-    """Schema of a whole body: declared count, error block (kept as raw JSON text) and entries."""
-    return f"STRUCT<results: BIGINT, errors: STRING, response: ARRAY<{entry_schema}>>"
+# Members that hold text, in any feed. ``country`` is text in some places and an object in others.
+TEXT_MEMBERS = "name|type|logo|code|flag|start|end|address|city|surface|image|group"
 
+# A text member with a number, a truth value or a nested value. An escaped quote inside a text can't match.
+_NOT_TEXT = rf'("(?:{TEXT_MEMBERS})"\s*:\s*)(?:-?[0-9][-+.0-9eE]*|true|false|\{{[^{{}}]*\}}|\[[^\[\]]*\])'
+_COUNTRY_NOT_TEXT = r'("country"\s*:\s*)(?:-?[0-9][-+.0-9eE]*|true|false)'
+
+
+def typed_text(body: Column) -> Column:
+    """The body with null in place of text members that hold no text; Spark would turn their values into text."""
+    fixed = F.regexp_replace(F.regexp_replace(body, _NOT_TEXT, "$1null"), _COUNTRY_NOT_TEXT, "$1null")
+    return F.when(body.rlike(_NOT_TEXT) | body.rlike(_COUNTRY_NOT_TEXT), fixed).otherwise(body)
 
-def errors_present(errors: Column) -> Column:
-    """True when the ``errors`` member is a non-empty JSON array or object.
 
-    The decoder keeps a nested value of a STRING field as its compact JSON text,
-    so an empty block reads back as exactly ``[]`` or ``{}``.
+def parse_text(text: Column, entry_schema: str) -> Column:
+    """The decoded ``body`` and ``_corrupt_record``, which is set when the text or any leaf isn't as expected.
+
+    ``body`` is null unless the text is one JSON object and nothing else: it is read as the member of another
+    object, where text behind it is an error. ``errors`` stays a variant, so a text differs from an array.
     """
-    return (
-        errors.isNotNull()
-        & (errors.startswith("[") | errors.startswith("{"))
-        & ~errors.isin("[]", "{}")
-    )
+    envelope = f"STRUCT<results: BIGINT, errors: VARIANT, response: ARRAY<{entry_schema}>>"
+    return F.from_json(F.concat(F.lit('{"body":'), text, F.lit("}")), f"STRUCT<body: {envelope}, _corrupt_record: STRING>",
+                       {"columnNameOfCorruptRecord": "_corrupt_record"})
+
+
+def with_envelope(feed: DataFrame, entry_schema: str) -> DataFrame:
+    """Add ``parsed`` (see :func:`parse_text`) and ``env`` (results, response) to a landing frame.
+
+    An entry of ``response`` that isn't an object has only null fields and spoils no other entry.
+    """
+    found = feed.withColumn("_text", typed_text(F.col("body"))).withColumn("parsed", parse_text(F.col("_text"), entry_schema))
+    each = F.from_json("_text", "STRUCT<response: ARRAY<VARIANT>>")["response"]
+    mixed = F.transform(each, lambda e: F.from_json(F.to_json(e), entry_schema))
+    response = F.coalesce("parsed.body.response", F.when(F.col("parsed.body").isNotNull(), mixed))
+    return found.withColumn("env", F.struct(F.col("parsed.body.results").alias("results"),
+                                            response.alias("response"))).drop("_text")
+
+
+def errors_present(errors: Column) -> Column:
+    """True when the ``errors`` member is a non-empty JSON array or object."""
+    kind = F.schema_of_variant(errors)
+    nested = kind.startswith("ARRAY") | kind.startswith("OBJECT")
+    return F.coalesce(nested & ~F.to_json(errors).isin("[]", "{}"), F.lit(False))
 
 
 def decode(feed: DataFrame, entry_schema: str) -> DataFrame:
-    """Add ``env`` (the decoded body), ``usable`` and ``body_chars`` to a landing frame.
+    """Add ``env`` (results, response), ``usable`` and ``body_chars`` to a landing frame.
 
     A usable call has status 200 and a body that is a JSON object with a
     ``response`` array and no errors.
     """
-    env = F.from_json(F.col("body"), envelope_schema(entry_schema))
-    return (
-        feed.withColumn("env", env)
-        .withColumn(
-            "usable",
-            F.coalesce(
-                (F.col("status") == 200)
-                & F.ltrim(F.col("body")).startswith("{")
-                & F.col("env.response").isNotNull()
-                & ~errors_present(F.col("env.errors")),
-                F.lit(False),
-            ),
-        )
-        .withColumn("body_chars", F.char_length(F.col("body")).cast("bigint"))
-    )
+    found = with_envelope(feed, entry_schema)
+    usable = (F.col("status") == 200) & F.col("env.response").isNotNull() & ~errors_present(F.col("parsed.body.errors"))
+    return found.withColumn("usable", F.coalesce(usable, F.lit(False))).withColumn(
+        "body_chars", F.char_length("body").cast("bigint")).drop("parsed")
 
 
 def first_season(entry: Column) -> Column:

@@ -85,25 +85,6 @@ def fresh_subdir(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def sizing_conf(input_bytes: int, total_cores: int, target_partition_bytes: int = 128 * 1024 * 1024) -> dict:
-    """Settings sized for one job's input on a cluster.
-
-    Shuffle partitions are set so each holds about ``target_partition_bytes``
-    of input (at least two per core); adaptive execution then coalesces small
-    ones and splits skewed ones at run time. Scans split files at the same size,
-    and broadcasts stay capped at a size a single executor holds comfortably.
-    """
-    # capped: past this, map-output tracking costs more than finer partitions save
-    partitions = min(200_000, max(2 * total_cores, -(-input_bytes // target_partition_bytes)))
-    return {
-        "spark.sql.shuffle.partitions": str(partitions),
-        "spark.sql.files.maxPartitionBytes": str(target_partition_bytes),
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(target_partition_bytes),
-        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "4",
-        "spark.sql.autoBroadcastJoinThreshold": str(64 * 1024 * 1024),
-    }
-
-
 def materialize(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` once as Parquet in the shared folder and return it read back (lineage cut).
 

@@ -24,37 +24,11 @@ def read_table(spark: SparkSession, base: str | Mapping[str, DataFrame], name: s
     return spark.read.parquet(f"{base.rstrip('/')}/{name}.parquet")
 
 
-_SPLITS: dict[tuple[str, str], int] = {}  # scan splits per (application, table path), planned once
-
-
-def spread_for_parsing(spark: SparkSession, df: DataFrame, path: str | None = None) -> DataFrame:
-    """Spread rows over all cores when the scan yields fewer splits than there are cores.
-
-    Body decoding is the costly step. Large inputs scan as many splits and are
-    left alone; a small table stored as one row group would otherwise be
-    decoded by a single task. The check plans the scan only (once per table
-    and application when ``path`` is given); nothing runs.
-    """
-    cores = spark.sparkContext.defaultParallelism
-    key = (spark.sparkContext.applicationId, path) if path else None
-    splits = _SPLITS.get(key) if key else None
-    if splits is None:
-        splits = df.rdd.getNumPartitions()
-        if key:
-            _SPLITS[key] = splits
-    if splits < cores:
-        return df.repartition(cores)
-    return df
-
-
 def read_feed(spark: SparkSession, base: str, feed: str) -> DataFrame:
     """A landing table with its body decoded (see :func:`feedloom.functions.envelope.decode`)."""
     raw = read_table(spark, base, feed)
-    if isinstance(base, Mapping):
-        if "env" in raw.columns:  # handed in already decoded (a micro-batch decodes once for all tables)
-            return raw
-    else:
-        raw = spread_for_parsing(spark, raw, f"{base.rstrip('/')}/{feed}")
+    if "env" in raw.columns:  # handed in already decoded (a micro-batch decodes once for all tables)
+        return raw
     return decode(raw, ENTRY_SCHEMAS[feed])
 
 
