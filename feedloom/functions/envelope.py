@@ -37,6 +37,7 @@ STANDING_ENTRY = f"STRUCT<league: STRUCT<id: BIGINT, standings: ARRAY<ARRAY<{STA
 ENTRY_SCHEMAS = {
     "league_feed": LEAGUE_ENTRY,
     "team_feed": TEAM_ENTRY,
+    "team_archive": TEAM_ENTRY,
     "standing_feed": STANDING_ENTRY,
 }
 
@@ -107,11 +108,18 @@ def has_seasons(entry: Column) -> Column:
     return F.coalesce(F.size(entry["seasons"]) > 0, F.lit(False))
 
 
-def is_covered_request(entry: Column, country: str | None) -> Column:
-    """A league entry that becomes a request: its first season has standings coverage
+def requested_season(entry: Column, season: int | None = None) -> Column:
+    """The season of a league entry that a run asks for: the first listed one, or the one of a given year."""
+    if season is None:
+        return first_season(entry)
+    return F.get(F.filter(entry["seasons"], lambda s: s["year"] == season), 0)
+
+
+def is_covered_request(entry: Column, country: str | None, season: int | None = None) -> Column:
+    """A league entry that becomes a request: its requested season has standings coverage
     (null counts as false) and, when a country is given, its country name equals it
     exactly (case, spaces and Unicode form all matter)."""
-    cond = has_seasons(entry) & F.coalesce(first_season(entry)["coverage"]["standings"], F.lit(False))
+    cond = has_seasons(entry) & F.coalesce(requested_season(entry, season)["coverage"]["standings"], F.lit(False))
     if country is not None:
         cond = cond & F.coalesce(entry["country"]["name"] == F.lit(country), F.lit(False))
     return cond

@@ -49,9 +49,10 @@ def league_entries_all(spark: SparkSession, base: str) -> DataFrame:
 def latest_listing(spark: SparkSession, base: str) -> DataFrame:
     """Entries of the single latest usable league listing (greatest fetched_at, then fetch_id)."""
     feed = read_feed(spark, base, "league_feed").where("usable")
-    latest = feed.select(F.max_by(F.struct(F.col("env.response").alias("entries")),
-                                  F.struct(*ORDER)).alias("pick"))
-    return latest.select(F.posexplode("pick.entries").alias("pos", "e"))
+    # the choice needs ids only; the listing itself stays in its scan
+    latest = feed.select(F.max_by("fetch_id", F.struct(*ORDER)).alias("fetch_id"))
+    listing = feed.join(F.broadcast(latest), "fetch_id").select("fetch_id", F.col("env.response").alias("entries"))
+    return listing.dropDuplicates(["fetch_id"]).select(F.posexplode("entries").alias("pos", "e"))
 
 
 # ---------------------------------------------------------------- teams and leagues

@@ -10,11 +10,13 @@ meant to write.
 from __future__ import annotations
 
 import uuid
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedloom.operators.contract import audit
+from feedloom.operators.contract import assert_clean, audit
 from feedloom.operators.keys import sequential_ids
 from feedloom.operators.upsert import delete_insert, delete_insert_runs
 from feedloom.plans import tables as T
@@ -267,16 +269,20 @@ def staged_upsert_load(spark: SparkSession, base: str, country: str | None = DEF
 
 # ---------------------------------------------------------------- standings layouts
 
+ROWS_PER_BUCKET = 1_000_000
+
+
 def bucketed_standings_write(spark: SparkSession, base: str, country: str | None = DEFAULT_COUNTRY,
-                             warehouse: Warehouse | None = None, buckets: int = 8) -> DataFrame:
+                             warehouse: Warehouse | None = None, buckets: int | None = None) -> DataFrame:
     """Write the standings table bucketed by idTeam and sorted by rank within buckets; read it back.
 
     Joins and aggregations on idTeam against an equally bucketed table then
-    need no shuffle.
+    need no shuffle. Without ``buckets`` there is one for every million rows.
     """
     wh = warehouse or new_warehouse(spark, "bucketed")
-    contract = STANDINGS.with_layout(buckets).with_lineage(RUN_ID)
-    wh.replace(contract, T.standings_table(spark, base, country))
+    rows = materialize(T.standings_table(spark, base, country), "standings")
+    contract = STANDINGS.with_layout(buckets or -(-rows.count() // ROWS_PER_BUCKET) or 1).with_lineage(RUN_ID)
+    wh.replace(contract, rows)
     return wh.table("standings").select("run_id", *STANDINGS.names)
 
 
@@ -313,15 +319,73 @@ def current_snapshot(spark: SparkSession, path: str) -> DataFrame:
 FINAL_CONTRACTS = {f"final_{n}": CONTRACTS[n] for n in ["leagues", "teams", "venues", "countrys"]}
 
 
-def contract_audit(spark: SparkSession, base: str) -> DataFrame:
-    """Not-null, maximum-length and duplicate-key counts of the four final tables; rows stay unchanged."""
+def contract_audit(spark: SparkSession, base: str, strict: bool = False) -> DataFrame:
+    """Not-null, maximum-length and duplicate-key counts of the four final tables; rows stay unchanged.
+
+    With ``strict`` any positive count raises :class:`~feedloom.operators.contract.ContractViolation`.
+    """
     out = None
     for table, contract in FINAL_CONTRACTS.items():
         a = audit(table, read_table(spark, base, table), contract)
         out = a if out is None else out.unionByName(a)
+    if strict:
+        assert_clean(out)
     return out
 
 
+def warehouse_contract_repair(spark: SparkSession, base: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """Publish copies of the final tables with one valid row per key: the newest, kept whole.
+
+    A row is valid if it meets the contract's not-null columns and lengths. All other rows go to
+    ``<table>_set_aside`` with a reason. Returns, for each key kept, the kept row's loaded_at and how many
+    other rows it had.
+    """
+    wh = warehouse or new_warehouse(spark, "repaired")
+    report = None
+    for table, contract in FINAL_CONTRACTS.items():
+        given = read_table(spark, base, table)
+        columns, key = given.columns, contract.key[0]
+        loaded = F.col("loaded_at") if "loaded_at" in columns else F.lit(None).cast("timestamp_ntz")
+        null = [F.col(c.name).isNull() for c in contract.columns if c.not_null]
+        long = [F.coalesce(F.char_length(c.name) > c.max_length, F.lit(False)) for c in contract.columns if c.max_length]
+        fault = F.when(reduce(or_, null), "null").when(reduce(or_, long), "too_long")
+        # stored with their numbers, so that equal rows can be told apart
+        rows = materialize(given.withColumns({"_row": F.monotonically_increasing_id(), "reason": fault}), table)
+        newest = rows.where("reason is null").groupBy(key).agg(F.max_by(
+            F.struct("_row", loaded.alias("loaded_at")), F.struct(F.coalesce(loaded, F.lit("1970-01-01").cast("timestamp_ntz")), "_row")).alias("kept"))
+        kept = newest.select(F.col("kept._row").alias("_row"))
+        wh.publish(table, rows.join(kept, "_row", "left_semi").select(*columns))
+        aside = rows.join(kept, "_row", "left_anti").withColumn("reason", F.coalesce("reason", F.lit("superseded")))
+        wh.publish(f"{table}_set_aside", aside.select(*columns, "reason"))
+        sizes = rows.groupBy(key).agg((F.count("*") - 1).alias("set_aside"))
+        part = newest.join(sizes, key).select(F.lit(table).alias("table"), F.col(key).alias("key"),
+                                              F.col("kept.loaded_at").alias("loaded_at"), "set_aside")
+        report = part if report is None else report.unionByName(part)
+    return report
+
+
+def set_up_warehouse(wh: Warehouse) -> DataFrame:
+    """Create missing load tables, reset the staging tables and recreate the final tables empty.
+
+    Load tables keep their rows. The four final dimensions are clones of their staging tables; the final standings
+    are stored by team and sorted by rank. Returns every table's columns and row count.
+    """
+    staged = [CONTRACTS[name] for name in ("leagues", "teams", "venues", "countrys")]
+    wh.create_tables([*staged, STANDINGS])
+    wh.reset(staged, prefix="stg_")
+    for contract in staged:
+        wh.clone_empty(f"stg_{contract.name}", f"final_{contract.name}")
+    wh.reset([STANDINGS], prefix="final_")
+    lengths = {c.name: {col.name: col.max_length for col in c.columns} for c in CONTRACTS.values()}
+    rows = []
+    for table in [*CONTRACTS, *(f"final_{name}" for name in CONTRACTS), *(f"stg_{c.name}" for c in staged)]:
+        stored = wh.table(table)
+        count = stored.count()
+        rows += [(table, i + 1, name, kind, lengths[table.split("_")[-1]][name], count)
+                 for i, (name, kind) in enumerate(stored.dtypes)]
+    return wh.spark.createDataFrame(rows, "table string, position int, column string, type string, max_length int, rows bigint")
+
+
 JDBC_DRIVER_DERBY = "org.apache.derby.jdbc.EmbeddedDriver"
 
 
@@ -334,7 +398,7 @@ def _jdbc_types(contract: TableContract) -> str:
 def jdbc_append(df: DataFrame, url: str, table: str, contract: TableContract, driver: str,
                 batch_size: int = 1000, connections: int = 4) -> None:
     """Append by column name over JDBC in batches, creating the table with typed columns if missing."""
-    (contract.conform(df).coalesce(connections).write.format("jdbc").mode("append")
+    (contract.conform(df).repartition(connections).write.format("jdbc").mode("append")
      .option("url", url).option("dbtable", table).option("driver", driver)
      .option("batchsize", batch_size).option("numPartitions", connections)
      .option("createTableColumnTypes", _jdbc_types(contract)).save())

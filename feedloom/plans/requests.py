@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedloom.functions.envelope import first_season, is_covered_request
+from feedloom.functions.envelope import is_covered_request, requested_season
 from feedloom.operators.latest import latest_by
 from feedloom.sources.landing import read_feed
 
@@ -34,14 +34,15 @@ def league_envelopes(spark: SparkSession, base: str) -> DataFrame:
     return picked.withColumnRenamed("fetch_id", "env_fetch_id").withColumnRenamed("fetched_at", "env_fetched_at")
 
 
-def requests_of(envelopes: DataFrame, country: str | None = DEFAULT_COUNTRY) -> DataFrame:
+def requests_of(envelopes: DataFrame, country: str | None = DEFAULT_COUNTRY, season: int | None = None) -> DataFrame:
     """The requests of each run, in listing order.
 
     The listing is filtered inside each row (no shuffle), so ``request_seq`` is
     simply the position in the filtered array. A league listed twice gives two
-    requests; nothing is deduplicated. ``country=None`` keeps every country.
+    requests; nothing is deduplicated. ``country=None`` keeps every country. Leagues
+    are asked for their first listed season, or for the given one if they list it.
     """
-    kept = F.filter(F.col("entries"), lambda e: is_covered_request(e, country))
+    kept = F.filter(F.col("entries"), lambda e: is_covered_request(e, country, season))
     return envelopes.select(
         "run_id", "run_date", "env_fetched_at", "env_fetch_id",
         F.posexplode(kept).alias("request_seq", "entry"),
@@ -49,7 +50,7 @@ def requests_of(envelopes: DataFrame, country: str | None = DEFAULT_COUNTRY) ->
         "run_id", "run_date", "env_fetched_at", "env_fetch_id",
         F.col("request_seq").cast("int").alias("request_seq"),
         F.col("entry.league.id").alias("league_id"),
-        first_season(F.col("entry"))["year"].alias("season"),
+        requested_season(F.col("entry"), season)["year"].alias("season"),
     )
 
 

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from feedloom.operators.latest import earliest_by, latest_by
 from feedloom.operators.sequence import versions
 from feedloom.plans import tables as T
+from feedloom.plans.dimensions import latest_listing
 from feedloom.plans.requests import DEFAULT_COUNTRY, league_envelopes, requests_of, chosen_fetches
 from feedloom.sources.landing import read_feed
 
@@ -301,3 +302,34 @@ def league_table_completeness(spark: SparkSession, base: str, country: str | Non
         *keys, *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c)
                  for c in ["registered_teams", "standings_teams", "missing_in_standings"]])
     return out.withColumn("incomplete", F.col("missing_in_standings") > 0)
+
+
+def season_team_statistics(spark: SparkSession, base: str, country: str = DEFAULT_COUNTRY,
+                           season: int = 2023) -> DataFrame:
+    """How one country's teams stand in its own competitions in one season, with team, league and ground names.
+
+    The leagues are those of the latest listing that cover the season. Each takes its latest usable standings and
+    team calls of that season, live polls included; a team that the team call lacks keeps null names.
+    """
+    covered = F.exists("e.seasons", lambda s: (s["year"] == season) & s["coverage"]["standings"])
+    listed = latest_listing(spark, base).where((F.col("e.country.name") == country) & covered).select(
+        F.col("e.league.id").alias("league_id"), F.col("e.league.name").alias("league_name"), "pos")
+    leagues = earliest_by(listed.where("league_id is not null"), ["league_id"], ["pos"], ["league_name"])
+
+    def latest(feed: str) -> DataFrame:
+        calls = read_feed(spark, base, feed).where((F.col("season") == season) & F.col("usable"))
+        return latest_by(calls.join(leagues, "league_id", "left_semi"), LEAGUE_KEYS, ORDER,
+                         ["fetch_id", "fetched_at", F.col("env.response").alias("entries")])
+
+    teams = latest("team_feed").select("league_id", F.posexplode("entries").alias("pos", "e")).select(
+        "league_id", "pos", F.col("e.team.id").alias("idTeam"), F.col("e.team.name").alias("team_name"),
+        F.col("e.venue.name").alias("venue_name")).where("idTeam is not null")
+    names = earliest_by(teams, ["league_id", "idTeam"], ["pos"], ["team_name", "venue_name"])
+    rows = first_entry_rows(latest("standing_feed")).withColumn("idTeam", F.col("r.team.id"))
+    whole = rows.join(leagues, "league_id").join(names, ["league_id", "idTeam"], "left")
+    return whole.select(
+        F.col("league_id").alias("idLeague"), "league_name", "group_pos", "row_pos", F.col("r.group").alias("groupLeague"),
+        "idTeam", "team_name", "venue_name", F.col("r.rank").alias("rank"), F.col("r.points").alias("points"),
+        F.col("r.all.played").alias("played"), F.col("r.all.win").alias("wins"), F.col("r.all.draw").alias("draws"),
+        F.col("r.all.lose").alias("losts"), F.col("r.all.goals.for").alias("goals_for"),
+        F.col("r.all.goals.against").alias("goals_against"))

@@ -5,8 +5,8 @@ as requests, then makes one ``/teams`` and one ``/standings`` call per
 request. Calls are rows of a DataFrame; ``mapInPandas`` sends each partition's
 calls through a :class:`Transport` and returns one landing row per call with
 its HTTP status and raw body, which is appended to the landing folder.
-Landing is a required write: the tables are built from landed bodies, so no
-call is ever repeated by lazy evaluation.
+The responses are written once, as they come, and everything else reads that
+copy, so lazy evaluation never repeats a call.
 
 The API quota is global, so the run's call count is checked against the
 remaining budget before any fan-out, and the per-minute rate is divided
@@ -32,6 +32,7 @@ from pyspark.sql import functions as F
 from feedloom.functions.envelope import ENTRY_SCHEMAS, decode
 from feedloom.operators.latest import latest_by
 from feedloom.plans.requests import DEFAULT_COUNTRY, requests_of
+from feedloom.session import materialize, path_exists
 
 DAILY_QUOTA = 100  # calls the API allows per day
 PER_MINUTE = 10  # calls the API allows per minute
@@ -114,8 +115,12 @@ def fetch(calls: DataFrame, transport: Transport, partitions: int = 4, calls_per
     return spread.mapInPandas(_caller(transport, calls_per_minute / n, attempt), LANDED_SCHEMA)
 
 
-def land(landed: DataFrame, root: str) -> None:
-    """Append landed rows to ``<root>/<feed>/``, the folders the batch and streaming jobs read."""
+def land(responses: DataFrame, root: str) -> None:
+    """Append responses to ``<root>/<feed>/``, the folders the batch and streaming jobs read.
+
+    They are stored before they are split by endpoint: each write from the lazy frame would send the calls again.
+    """
+    landed = materialize(responses, "responses")
     for endpoint, feed in ENDPOINT_FEEDS.items():
         rows = landed.where(F.col("endpoint") == endpoint).drop("endpoint")
         if feed == "league_feed":
@@ -127,17 +132,16 @@ def calls_landed_on(spark: SparkSession, root: str, day) -> int:
     """Distinct calls already landed under ``root`` for ``day`` (all three endpoints); 0 for a new folder."""
     total = 0
     for feed in ENDPOINT_FEEDS.values():
-        try:
-            landed = spark.read.parquet(f"{root.rstrip('/')}/{feed}")
-        except Exception:  # nothing landed for this endpoint yet
-            continue
-        total += landed.where(F.col("run_date") == F.lit(day)).select("fetch_id").distinct().count()
+        path = f"{root.rstrip('/')}/{feed}"
+        if path_exists(spark, path):
+            landed = spark.read.schema("fetch_id bigint, run_date date").parquet(path)
+            total += landed.where(F.col("run_date") == F.lit(day)).select("fetch_id").distinct().count()
     return total
 
 
 def collect_run(spark: SparkSession, transport: Transport, root: str, run_id: int,
                 country: str | None = DEFAULT_COUNTRY, budget: int = DAILY_QUOTA, partitions: int = 4,
-                calls_per_minute: float = PER_MINUTE) -> DataFrame:
+                calls_per_minute: float = PER_MINUTE, season: int | None = None) -> DataFrame:
     """One collector run: list leagues, fan out to the covered requests within the day's quota, land all.
 
     ``budget`` is the API's daily quota; calls already landed today count
@@ -155,7 +159,7 @@ def collect_run(spark: SparkSession, transport: Transport, root: str, run_id: in
     env = latest_by(league, ["run_id"], ["fetched_at", "fetch_id"],
                     ["fetch_id", "fetched_at", "run_date", F.col("env.response").alias("entries")])
     env = env.withColumnRenamed("fetch_id", "env_fetch_id").withColumnRenamed("fetched_at", "env_fetched_at")
-    requests = requests_of(env, country)
+    requests = requests_of(env, country, season)
     calls = requests.select(F.explode(F.array(F.lit("teams"), F.lit("standings"))).alias("endpoint"),
                             "run_id", "request_seq", "league_id", "season")
     needed = calls.count()

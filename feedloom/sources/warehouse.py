@@ -94,7 +94,7 @@ COUNTRYS = TableContract("countrys", (
     _key("idCountry"), _s("codeCountry", 3), _s("name", 255), _s("flag", 1000)), key=("idCountry",))
 STANDINGS = TableContract("standings", (
     _key("idStanding"), Col("idLeague", "BIGINT"), Col("rank", "INT"), Col("idTeam", "BIGINT"),
-    Col("points", "INT"), Col("goalsDiff", "INT"), _s("groupLeague"),
+    Col("points", "INT"), Col("goalsDiff", "INT"), _s("groupLeague", 255),
     *[Col(f"{side}{m}", "INT") for side in ("Home", "Away", "Total")
       for m in ("Played", "Wins", "Draws", "Losts", "GoalsFor", "GoalsAgainst")]),
     key=("idStanding",), bucket_by="idTeam", sort_by="rank", buckets=8)
@@ -103,6 +103,9 @@ CONTRACTS = {c.name: c for c in (LEAGUES, TEAMS, VENUES, COUNTRYS, STANDINGS)}
 RUN_ID = Col("run_id", "BIGINT")
 
 
+PUBLISHED = "_PUBLISHED"  # marks the folder of a version that readers have seen; Spark skips such names
+
+
 class Warehouse:
     """A catalog namespace of Parquet tables under ``location``."""
 
@@ -126,8 +129,8 @@ class Warehouse:
         """Open a warehouse written by an earlier session (whose catalog may be gone).
 
         Every table folder under ``location`` that holds a ``_SUCCESS`` marker is
-        registered again; each versioned table's view points at its highest
-        complete version, so a version whose write never finished is ignored.
+        registered again; each versioned table's view points at the last version
+        that was published, so one that was only written is ignored.
         """
         wh = cls(spark, namespace, location)
         jvm = spark.sparkContext._jvm
@@ -139,7 +142,7 @@ class Warehouse:
         for name in complete:
             spark.sql(f"CREATE TABLE IF NOT EXISTS {wh.q(name)} USING parquet LOCATION '{wh.location}/{name}'")
             m = re.fullmatch(r"(.+)__v(\d+)", name)
-            if m and int(m.group(2)) > latest.get(m.group(1), (0, ""))[0]:
+            if m and fs.exists(jvm.org.apache.hadoop.fs.Path(f"{wh.location}/{name}/{PUBLISHED}")) and int(m.group(2)) > latest.get(m.group(1), (0, ""))[0]:
                 latest[m.group(1)] = (int(m.group(2)), name)
         for base, (_, vname) in latest.items():
             spark.sql(f"CREATE OR REPLACE VIEW {wh.q(base)} AS SELECT * FROM {wh.q(vname)}")
@@ -164,17 +167,25 @@ class Warehouse:
         self.spark.sql(f"CREATE TABLE {self.q(target)} LIKE {self.q(source)} USING parquet")
 
     def append(self, contract: TableContract, df: DataFrame, prefix: str = "") -> None:
-        """Append rows matched to the table's columns by name (never by position)."""
-        self.create_tables([contract], prefix)
-        target = self.q(prefix + contract.name)
-        ordered = self.spark.table(target).columns
-        conformed = contract.conform(df)
-        conformed.select(*ordered).write.insertInto(target)
+        """Append rows matched to the table's columns by name (never by position).
+
+        Rows for a versioned table go into its current version.
+        """
+        name = prefix + contract.name
+        versions = self.versions(name)
+        if versions:
+            name = f"{name}__v{versions[-1]}"
+        else:
+            self.create_tables([contract], prefix)
+        target = self.q(name)
+        contract.conform(df).select(*self.spark.table(target).columns).write.insertInto(target)
 
     def replace(self, contract: TableContract, df: DataFrame, prefix: str = "") -> None:
-        """Replace a table's rows and schema, applying the contract's types and layout again."""
-        self.spark.sql(f"DROP TABLE IF EXISTS {self.q(prefix + contract.name)}")
-        self.append(contract, df, prefix)
+        """Replace a table's rows and schema, applying the contract's types and layout again.
+
+        The new rows are written before the old ones go: see :meth:`publish`.
+        """
+        self.publish(prefix + contract.name, df, contract)
 
     # -------------------------------------------------------------- versioned tables
 
@@ -194,6 +205,8 @@ class Warehouse:
         out = contract.conform(df) if contract is not None else df
         writer = out.write.format("parquet").mode("errorifexists")
         if contract is not None and contract.bucket_by and contract.buckets:
+            # one file for each bucket
+            writer = out.repartition(contract.buckets, contract.bucket_by).write.format("parquet").mode("errorifexists")
             writer = writer.bucketBy(contract.buckets, contract.bucket_by)
             if contract.sort_by:
                 writer = writer.sortBy(contract.sort_by)
@@ -202,5 +215,9 @@ class Warehouse:
         except Exception:
             self.spark.sql(f"DROP TABLE IF EXISTS {self.q(vname)}")
             raise
+        if self.exists(name) and self.spark.catalog.getTable(f"{self.ns}.{name}").tableType != "VIEW":
+            self.spark.sql(f"DROP TABLE {self.q(name)}")  # a plain table made earlier
         self.spark.sql(f"CREATE OR REPLACE VIEW {self.q(name)} AS SELECT * FROM {self.q(vname)}")
+        marker = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{self.location}/{vname.lower()}/{PUBLISHED}")
+        marker.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).create(marker).close()
         return version
