@@ -35,7 +35,8 @@ def _segment(number: int, ids: list, lengths: list[int], words: list[np.ndarray]
     return pa.RecordBatch.from_arrays([
         pa.array([(TaskContext.get().partitionId() << 32) + number], pa.int64()), column(ids, pa.int64()),
         column(np.array(lengths, np.int32), pa.int32()), column(terms.view(np.int64), pa.int64()),
-        column(tokens.astype(np.int32), pa.int32())], ["segment", "doc_ids", "lengths", "terms", "tokens"])
+        column(tokens.astype(np.uint16).view(np.int16), pa.int16()), column((tokens >> 16).astype(np.int8), pa.int8())],
+        ["segment", "doc_ids", "lengths", "terms", "tokens", "high_tokens"])
 
 
 def _gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -61,7 +62,9 @@ def _array(batch: pa.RecordBatch, name: str, row: int) -> np.ndarray:
 def _grams(batch: pa.RecordBatch, row: int, order: int) -> tuple[np.ndarray, list[np.ndarray], np.ndarray]:
     """Document lengths, the n-gram that ends at each word for each n, and where the word stands in its document."""
     lengths = _array(batch, "lengths", row)
-    words = _array(batch, "terms", row).view(np.uint64)[_array(batch, "tokens", row)]
+    # most segments have few enough terms for 16 bits, so the high bits take hardly any room
+    tokens = _array(batch, "tokens", row).view(np.uint16) + (_array(batch, "high_tokens", row).astype(np.int64) << 16)
+    words = _array(batch, "terms", row).view(np.uint64)[tokens]
     place = np.arange(len(words)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
     grams = [np.concatenate([np.zeros(min(n - 1, len(words)), np.uint64), gram_ids(words, n)]) for n in range(1, order + 1)]
     return lengths, grams, place
@@ -87,17 +90,19 @@ def _ask(order: int, parts: int) -> Callable[[Iterator[pa.RecordBatch]], Iterato
                 lists = lambda values, kind: pa.ListArray.from_arrays(offsets, pa.array(values, kind))
                 yield pa.RecordBatch.from_arrays([
                     pa.array(names, pa.int64()), pa.array([batch.column("segment")[row].as_py()] * len(names), pa.int64()),
-                    lists(distinct.view(np.int64), pa.int64()), lists(counts, pa.int32())],
-                    ["part", "segment", "grams", "counts"])
+                    lists(distinct.astype(np.uint32).view(np.int32), pa.int32()),
+                    lists((distinct >> np.uint64(32)).astype(np.uint16).view(np.int16), pa.int16()),
+                    lists(counts, pa.int32())], ["part", "segment", "grams", "high_grams", "counts"])
     return ask
 
 
 def _answer(table: pa.Table) -> pa.Table:
     """Total counts for every segment that asked this part of the count table, in the order of its question."""
-    grams, counts = table.column("grams").combine_chunks(), table.column("counts").combine_chunks()
-    _, inverse = np.unique(grams.flatten().to_numpy(), return_inverse=True)
-    totals = np.bincount(inverse, counts.flatten().to_numpy())[inverse]
-    sizes = grams.value_lengths().to_numpy()
+    flat = lambda name: table.column(name).combine_chunks().flatten().to_numpy()
+    grams = flat("grams").view(np.uint32) + (flat("high_grams").view(np.uint16).astype(np.uint64) << np.uint64(32))
+    _, inverse = np.unique(grams, return_inverse=True)
+    totals = np.bincount(inverse, flat("counts"))[inverse]
+    sizes = table.column("grams").combine_chunks().value_lengths().to_numpy()
     offsets = pa.array(np.concatenate([[0], np.cumsum(sizes)]), pa.int32())
     return pa.table({"segment": table.column("segment"), "part": table.column("part"),
                      "totals": pa.ListArray.from_arrays(offsets, pa.array(totals, pa.int64()))})
@@ -136,14 +141,14 @@ def backoff_scores(docs: DataFrame, order: int = 2) -> DataFrame:
     Returns a row for each row of ``docs``: ``doc_id``, ``n_words``, ``log_score`` (the sum of the words' base-10
     logarithms) and ``mean_log_score`` (for each word; null without words). Words are lower-cased letters and digits.
     Null and empty texts have no words, repeated rows count and are scored each, and other columns are ignored. An
-    n-gram is known by a 64-bit hash.
+    n-gram is known by 48 bits of a hash within its part of the count table.
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("binary").alias("text"))
     segments = materialize(texts.mapInArrow(
-        _gather, "segment long, doc_ids array<long>, lengths array<int>, terms array<long>, tokens array<int>"), "segments")
+        _gather, "segment long, doc_ids array<long>, lengths array<int>, terms array<long>, tokens array<smallint>, high_tokens array<tinyint>"), "segments")
     corpus_words = segments.agg(F.sum(F.aggregate("lengths", F.lit(0).cast("long"), lambda s, n: s + n))).first()[0] or 1
     parts = math.ceil(order * corpus_words / PART_GRAMS)
-    asked = segments.mapInArrow(_ask(order, parts), "part long, segment long, grams array<long>, counts array<int>")
+    asked = segments.mapInArrow(_ask(order, parts), "part long, segment long, grams array<int>, high_grams array<smallint>, counts array<int>")
     answers = asked.groupBy("part").applyInArrow(_answer, "segment long, part long, totals array<long>")
     answers = answers.groupBy("segment").agg(F.collect_list(F.struct("part", "totals")).alias("answers"))
     scored = segments.join(answers, "segment", "left").mapInArrow(
