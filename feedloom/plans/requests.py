@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from feedloom.functions.envelope import is_covered_request, requested_season
 from feedloom.operators.latest import latest_by
-from feedloom.sources.landing import read_feed
+from feedloom.sources.landing import FEEDS, read_feed
 
 DEFAULT_COUNTRY = "Argentina"
 REQUEST_KEYS = ["run_id", "league_id", "season"]
@@ -86,3 +86,26 @@ def covered_league_fanout(spark: SparkSession, base: str, country: str | None =
         *REQUEST_KEYS, F.col("fetch_id").alias("standing_fetch_id"))
     out = attach(attach(req, teams, "left"), stands, "left")
     return out.select("run_id", "request_seq", "league_id", "season", "team_fetch_id", "standing_fetch_id")
+
+
+FAILED_KEYS = ["source", "run_id", "league_id", "season"]
+
+
+def failed_requests(spark: SparkSession, base: str) -> DataFrame:
+    """Requests of the three feeds, live polls included, that no landed call answers usably.
+
+    Columns: source, run_id, league_id, season (both null for listings), attempts (distinct calls), and the last call's
+    last_status, last_fetched_at and last_fetch_id.
+    """
+    calls = None
+    for feed in FEEDS:
+        part = read_feed(spark, base, feed)
+        asked = [F.col(c) if c in part.columns else F.lit(None).cast(t).alias(c) for c, t in (("league_id", "bigint"), ("season", "int"))]
+        part = part.select(F.lit(feed).alias("source"), "run_id", *asked, *ORDER, "status", "usable")
+        calls = part if calls is None else calls.unionByName(part)
+    last = F.max_by(F.struct("status", *ORDER), F.struct(*ORDER))
+    requests = calls.groupBy(*FAILED_KEYS).agg(
+        F.max("usable").alias("answered"), F.size(F.collect_set("fetch_id")).cast("bigint").alias("attempts"), last.alias("last"))
+    return requests.where("not answered").select(
+        *FAILED_KEYS, "attempts", F.col("last.status").alias("last_status"), F.col("last.fetched_at").alias("last_fetched_at"),
+        F.col("last.fetch_id").alias("last_fetch_id"))

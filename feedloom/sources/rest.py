@@ -38,14 +38,14 @@ DAILY_QUOTA = 100  # calls the API allows per day
 PER_MINUTE = 10  # calls the API allows per minute
 ENDPOINT_FEEDS = {"leagues": "league_feed", "teams": "team_feed", "standings": "standing_feed"}
 
-CALL_SCHEMA = "endpoint string, run_id bigint, request_seq int, league_id bigint, season int"
+CALL_SCHEMA = "endpoint string, run_id bigint, request_seq int, league_id bigint, season int, attempt int"
 LANDED_SCHEMA = ("endpoint string, fetch_id bigint, run_id bigint, request_seq int, league_id bigint, season int, "
-                 "run_date date, fetched_at timestamp_ntz, landed_at timestamp_ntz, status int, body string")
+                 "run_date date, fetched_at timestamp_ntz, landed_at timestamp_ntz, status int, body string, attempt int")
 
 
 class Transport(Protocol):
-    def get(self, endpoint: str, params: dict) -> tuple[int, str | None]:
-        """Perform one GET; return (HTTP status, body text or None)."""
+    def get(self, endpoint: str, params: dict, request_id: str) -> tuple[int, str | None]:
+        """Perform one GET; return (HTTP status, body text or None). ``request_id`` tells calls apart in logs."""
 
 
 class HttpTransport:
@@ -54,10 +54,10 @@ class HttpTransport:
     def __init__(self, base_url: str, key_header: str, key: str, timeout: float = 30.0):
         self.base_url, self.key_header, self.key, self.timeout = base_url.rstrip("/"), key_header, key, timeout
 
-    def get(self, endpoint: str, params: dict) -> tuple[int, str | None]:
+    def get(self, endpoint: str, params: dict, request_id: str) -> tuple[int, str | None]:
         query = urllib.parse.urlencode({k: v for k, v in params.items() if v is not None})
         url = f"{self.base_url}/{endpoint}" + (f"?{query}" if query else "")
-        req = urllib.request.Request(url, headers={self.key_header: self.key})
+        req = urllib.request.Request(url, headers={self.key_header: self.key, "X-Request-Id": request_id})
         try:
             with urllib.request.urlopen(req, timeout=self.timeout) as resp:
                 return resp.status, resp.read().decode("utf-8", errors="replace")
@@ -69,13 +69,12 @@ class QuotaExceeded(Exception):
     pass
 
 
-def fetch_id_of(endpoint: str, run_id: int, request_seq: int | None, attempt: int) -> int:
+def fetch_id_of(request_id: str) -> int:
     """A stable 63-bit id for one call attempt; a task retry repeats its calls under the same ids."""
-    key = f"{endpoint}|{run_id}|{request_seq}|{attempt}".encode()
-    return xxhash.xxh64_intdigest(key) & 0x7FFF_FFFF_FFFF_FFFF
+    return xxhash.xxh64_intdigest(request_id.encode()) & 0x7FFF_FFFF_FFFF_FFFF
 
 
-def _caller(transport: Transport, calls_per_minute: float, attempt: int):
+def _caller(transport: Transport, calls_per_minute: float):
     pause = 60.0 / calls_per_minute if calls_per_minute > 0 else 0.0  # 0: unthrottled (replays)
 
     def call(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -88,17 +87,17 @@ def _caller(transport: Transport, calls_per_minute: float, attempt: int):
                     time.sleep(wait)
                 last = time.monotonic()
                 params = {} if row.endpoint == "leagues" else {"league": int(row.league_id), "season": int(row.season)}
+                whole = [None if pd.isna(v) else int(v) for v in (row.run_id, row.request_seq, row.league_id, row.season, row.attempt)]
+                request_id = "/".join([row.endpoint, *map(str, whole)])
                 try:
-                    status, body = transport.get(row.endpoint, params)
+                    status, body = transport.get(row.endpoint, params, request_id)
                 except OSError:
                     status, body = 599, None  # no response: network failure or timeout
                 fetched = datetime.now(timezone.utc).replace(tzinfo=None)
-                seq = None if pd.isna(row.request_seq) else int(row.request_seq)
+                run_id, seq, league_id, season, attempt = whole
                 out.append({
-                    "endpoint": row.endpoint, "fetch_id": fetch_id_of(row.endpoint, int(row.run_id), seq, attempt),
-                    "run_id": int(row.run_id), "request_seq": seq,
-                    "league_id": None if pd.isna(row.league_id) else int(row.league_id),
-                    "season": None if pd.isna(row.season) else int(row.season),
+                    "endpoint": row.endpoint, "fetch_id": fetch_id_of(request_id), "run_id": run_id, "request_seq": seq,
+                    "league_id": league_id, "season": season, "attempt": attempt,
                     "run_date": fetched.date(), "fetched_at": fetched,
                     "landed_at": datetime.now(timezone.utc).replace(tzinfo=None), "status": int(status),
                     "body": body,
@@ -107,12 +106,12 @@ def _caller(transport: Transport, calls_per_minute: float, attempt: int):
     return call
 
 
-def fetch(calls: DataFrame, transport: Transport, partitions: int = 4, calls_per_minute: float = PER_MINUTE,
-          attempt: int = 0) -> DataFrame:
+def fetch(calls: DataFrame, transport: Transport, partitions: int = 4,
+          calls_per_minute: float = PER_MINUTE) -> DataFrame:
     """One landing row per call. ``partitions`` tasks call concurrently, each at its share of the rate."""
     n = max(1, partitions)
     spread = calls.repartition(n)
-    return spread.mapInPandas(_caller(transport, calls_per_minute / n, attempt), LANDED_SCHEMA)
+    return spread.mapInPandas(_caller(transport, calls_per_minute / n), LANDED_SCHEMA)
 
 
 def land(responses: DataFrame, root: str) -> None:
@@ -152,7 +151,7 @@ def collect_run(spark: SparkSession, transport: Transport, root: str, run_id: in
     today = datetime.now(timezone.utc).date()
     if calls_landed_on(spark, root, today) + 1 > budget:
         raise QuotaExceeded(f"run {run_id}: the daily quota of {budget} calls is used up")
-    listing_call = spark.createDataFrame([("leagues", run_id, None, None, None)], CALL_SCHEMA)
+    listing_call = spark.createDataFrame([("leagues", run_id, None, None, None, 0)], CALL_SCHEMA)
     land(fetch(listing_call, transport, 1, calls_per_minute), root)
     league = decode(spark.read.parquet(f"{root.rstrip('/')}/league_feed").where(F.col("run_id") == run_id),
                     ENTRY_SCHEMAS["league_feed"]).where("usable")
@@ -161,7 +160,7 @@ def collect_run(spark: SparkSession, transport: Transport, root: str, run_id: in
     env = env.withColumnRenamed("fetch_id", "env_fetch_id").withColumnRenamed("fetched_at", "env_fetched_at")
     requests = requests_of(env, country, season)
     calls = requests.select(F.explode(F.array(F.lit("teams"), F.lit("standings"))).alias("endpoint"),
-                            "run_id", "request_seq", "league_id", "season")
+                            "run_id", "request_seq", "league_id", "season", F.lit(0).alias("attempt"))
     needed = calls.count()
     used = calls_landed_on(spark, root, today)
     if used + needed > budget:
@@ -175,3 +174,20 @@ def collect_run(spark: SparkSession, transport: Transport, root: str, run_id: in
         out = back if out is None else out.unionByName(back, allowMissingColumns=True)
     return out
 
+
+def retry_failed(spark: SparkSession, transport: Transport, failed: DataFrame, root: str, budget: int | None = DAILY_QUOTA,
+                 partitions: int = 4, calls_per_minute: float = PER_MINUTE) -> DataFrame:
+    """Send each failed request (see :func:`feedloom.plans.requests.failed_requests`) again, once, and land the answers.
+
+    What the day's quota leaves no room for stays failed until the next day's retry, the oldest first; ``budget``
+    None knows no quota. Returns the landed rows with the number of the attempt.
+    """
+    endpoints = F.create_map(*[F.lit(x) for endpoint, feed in ENDPOINT_FEEDS.items() for x in (feed, endpoint)])
+    calls = failed.select(endpoints[F.col("source")].alias("endpoint"), "run_id", F.lit(None).cast("int").alias("request_seq"),
+                          "league_id", "season", F.col("attempts").cast("int").alias("attempt"), "last_fetched_at")
+    if budget is not None:
+        left = budget - calls_landed_on(spark, root, datetime.now(timezone.utc).date())
+        calls = calls.orderBy("last_fetched_at").limit(max(0, left))
+    answers = materialize(fetch(calls.drop("last_fetched_at"), transport, partitions, calls_per_minute), "retried")
+    land(answers, root)
+    return answers
