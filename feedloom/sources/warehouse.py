@@ -171,13 +171,9 @@ class Warehouse:
 
         Rows for a versioned table go into its current version.
         """
-        name = prefix + contract.name
-        versions = self.versions(name)
-        if versions:
-            name = f"{name}__v{versions[-1]}"
-        else:
+        if not self.versions(prefix + contract.name):
             self.create_tables([contract], prefix)
-        target = self.q(name)
+        target = self.q(self.stored(prefix + contract.name))
         contract.conform(df).select(*self.spark.table(target).columns).write.insertInto(target)
 
     def replace(self, contract: TableContract, df: DataFrame, prefix: str = "") -> None:
@@ -194,6 +190,11 @@ class Warehouse:
         tables = self.spark.sql(f"SHOW TABLES IN `{self.ns}`").collect()
         return sorted(int(m.group(1)) for t in tables if (m := pattern.match(t["tableName"].lower())))
 
+    def stored(self, name: str) -> str:
+        """The table that holds the rows of ``name``: its last version, or itself if it has none."""
+        versions = self.versions(name)
+        return f"{name}__v{versions[-1]}" if versions else name
+
     def publish(self, name: str, df: DataFrame, contract: TableContract | None = None) -> int:
         """Write ``df`` as the next version of ``name`` and repoint the view ``name`` at it.
 

@@ -55,14 +55,14 @@ def test_full_refresh_twice_gives_latest_run_tables(spark, odd):
     first = {r["table"]: r["rows"] for r in L.full_refresh_load(spark, odd, warehouse=wh).collect()}
     second = {r["table"]: r["rows"] for r in L.full_refresh_load(spark, odd, warehouse=wh).collect()}
     assert first == second == {t: summary[latest][t] for t in L.TABLE_ORDER}
-    desc = {r["col_name"]: r["data_type"] for r in spark.sql(f"DESCRIBE EXTENDED {wh.q('standings')}").collect()}
+    desc = {r["col_name"]: r["data_type"] for r in spark.sql(f"DESCRIBE EXTENDED {wh.q(wh.stored('standings'))}").collect()}
     assert desc["Num Buckets"] == "8" and "idTeam" in desc["Bucket Columns"] and "rank" in desc["Sort Columns"]
 
 
 def test_bucketed_write_has_layout(spark, sf001):
     wh = L.new_warehouse(spark, "bucket_test")
     L.bucketed_standings_write(spark, sf001, warehouse=wh, buckets=4)
-    desc = {r["col_name"]: r["data_type"] for r in spark.sql(f"DESCRIBE EXTENDED {wh.q('standings')}").collect()}
+    desc = {r["col_name"]: r["data_type"] for r in spark.sql(f"DESCRIBE EXTENDED {wh.q(wh.stored('standings'))}").collect()}
     assert desc["Num Buckets"] == "4" and "idTeam" in desc["Bucket Columns"] and "rank" in desc["Sort Columns"]
 
 
@@ -166,3 +166,26 @@ def test_strict_audit_raises_on_violations(spark, sf001):
             assert_clean(report)
     clean = report.where("violations = 0")
     assert_clean(clean)
+
+
+def test_a_failed_replacement_leaves_the_old_rows(spark, scratch):
+    wh = Warehouse(spark, "replace_safely", scratch + "/wh")
+    rows = spark.createDataFrame([(1, 2, "Ground", None, None, 5, None, None)], ", ".join(f"{c.name} {c.type}" for c in VENUES.columns))
+    wh.append(VENUES, rows)
+    wh.replace(VENUES, rows.union(rows))
+    with pytest.raises(Exception):
+        wh.replace(VENUES, rows.withColumn("name", F.raise_error(F.lit("no more"))))
+    assert wh.table("venues").count() == 2
+    wh.append(VENUES, rows)
+    assert wh.table("venues").count() == 3
+
+
+def test_one_valid_row_per_key_is_kept(spark, scratch, odd):
+    wh = Warehouse(spark, "repair", scratch + "/wh")
+    report = L.warehouse_contract_repair(spark, odd, wh).collect()
+    for table, contract in L.FINAL_CONTRACTS.items():
+        kept = wh.table(table)
+        assert L.audit(table, kept, contract).where("violations > 0").isEmpty()
+        given = spark.read.parquet(f"{odd}/{table}.parquet").count()
+        assert kept.count() + wh.table(f"{table}_set_aside").count() == given
+        assert kept.count() == sum(r["table"] == table for r in report)
