@@ -25,6 +25,8 @@ PATTERNS = [
 RANDOM = "random"
 TOKEN = r"[A-Za-z0-9+/_=-]{20,}"  # what the models judge: shorter strings hold too little evidence
 
+LEAST_DIFFERENT = 8  # characters in a token; rulers and fillers have fewer
+
 # The models' characters: the ones that occur in TOKEN.
 ALPHABET = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-"
 SPAN = "struct<start:int,rank:int,end:int,kind:string>"
@@ -76,8 +78,14 @@ def learn_weights(samples: DataFrame, smoothing: float = 1.0) -> list[float]:
     counts = {True: [0] * n * n, False: [0] * n * n}
     for row in seen.collect():
         counts[row["random"]][row["pair"]] = row["count"]
-    after = {label: [sum(c[i * n:(i + 1) * n]) for i in range(n)] for label, c in counts.items()}
-    chance = lambda label, pair: (counts[label][pair] + smoothing) / (after[label][pair // n] + smoothing * n)
+    seen_after = {label: [sum(c[i * n:(i + 1) * n]) for i in range(n)] for label, c in counts.items()}
+    # a pair that a class doesn't show is as likely there as its second character is at all
+    single = {label: [(sum(c[j::n]) + smoothing) / (sum(c) + smoothing * n) for j in range(n)] for label, c in counts.items()}
+
+    def chance(label: bool, pair: int) -> float:
+        first, second = divmod(pair, n)
+        return (counts[label][pair] + smoothing * n * single[label][second]) / (seen_after[label][first] + smoothing * n)
+
     return [math.log(chance(True, pair) / chance(False, pair)) for pair in range(n * n)]
 
 
@@ -85,7 +93,7 @@ def sample_tokens(docs: DataFrame, sample_docs: int = 1000) -> DataFrame:
     """Labelled tokens for :func:`learn_weights`, from at most ``sample_docs`` texts.
 
     Ordinary ones are the words of the texts that no fixed pattern matches, alone and joined into
-    names as programs write them. Random ones are digests of the same texts, as keys are commonly
+    names and paths as programs write them. Random ones are digests of the same texts, as keys are commonly
     written: in hexadecimal and in Base64. Texts are chosen by their hash; nulls are left out, and a
     repeated text counts once.
     """
@@ -96,7 +104,7 @@ def sample_tokens(docs: DataFrame, sample_docs: int = 1000) -> DataFrame:
     for _, pattern, _, _ in PATTERNS:
         clean = clean.withColumn("text", F.regexp_replace("text", pattern, " "))
     words = clean.select(F.split("text", r"[^A-Za-z0-9]+").alias("words"))
-    joined = lambda i: F.concat(F.get("words", i - 1), F.when(i % 2 == 0, "_").otherwise("-"), F.get("words", i))
+    joined = lambda i: F.concat(F.get("words", i - 1), F.get(F.array(*map(F.lit, "_-/")), i % 3), F.get("words", i))
     plain = words.select(F.explode("words").alias("token"))
     names = words.where("size(words) > 1").select(
         F.explode(F.transform(F.sequence(F.lit(1), F.size("words") - 1), joined)).alias("token"))
@@ -120,7 +128,8 @@ def find_secrets(docs: DataFrame, weights: list[float], threshold: float = 0.5)
     def is_random(span: Column) -> Column:
         token = F.substring(F.col("text"), span["start"] + 1, span["end"] - span["start"])
         ratio = F.aggregate(_pairs(token), F.lit(0.0), lambda s, pair: s + F.get(table, pair))
-        return ratio >= threshold * (F.length(token) - 1)
+        varied = F.size(F.array_distinct(F.split(token, ""))) >= LEAST_DIFFERENT
+        return varied & (ratio >= threshold * (F.length(token) - 1))
 
     def apart(span: Column) -> Column:
         return ~F.exists("base", lambda b: (b["start"] < span["end"]) & (span["start"] < b["end"]))

@@ -109,7 +109,7 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int) -> DataFrame:
     Both tables have the columns ``id`` and ``v`` (whole numbers); others are ignored. A vector never answers the
     query of its own id. Ties go to the smaller id, and a query gets all vectors if there are fewer than ``k``.
     Null ids and null or empty vectors take no part; shorter vectors count as filled up with zeros. Without
-    vectors or queries the result is empty.
+    vectors or queries the result is empty. Products must fit into 64 bits.
     """
     spark = vectors.sparkSession
     usable = lambda rows: rows.select(F.col("id").cast("long").alias("id"), F.col("v").cast("array<long>").alias("v")).where(

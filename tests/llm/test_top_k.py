@@ -18,7 +18,7 @@ def _expected(vectors, queries, k):
     return sorted(out)
 
 
-@pytest.mark.parametrize("spread, size", [(3, 900), (2000, 600), (10**9, 60)])
+@pytest.mark.parametrize("spread, size", [(3, 900), (2000, 600), (2 * 10**8, 60)])
 def test_equals_all_products(spark, monkeypatch, spread, size):
     monkeypatch.setattr("feedloom.llm.top_k.QUERY_BLOCK", 10)
     monkeypatch.setattr("feedloom.llm.top_k.DATA_BLOCK", 200)
