@@ -32,7 +32,8 @@ from feedloom.sources.warehouse import (CONTRACTS, COUNTRYS, RUN_ID, STANDINGS,
 TABLE_ORDER = ["leagues", "teams", "venues", "countrys", "standings"]
 DIMENSIONS = {"leagues": ("idLeague",), "teams": ("idTeam",), "venues": ("idVenue",)}
 QUARANTINE = TableContract("quarantine", (
-    Col("source", "STRING"), Col("fetch_id", "BIGINT"), Col("entry_pos", "INT"), Col("reason", "STRING")))
+    Col("source", "STRING"), Col("fetch_id", "BIGINT"), Col("entry_pos", "INT"), Col("reason", "STRING"),
+    Col("entry", "STRING")))  # as JSON, where only an entry was set aside from a table
 LOAD_REPORT = TableContract("load_report", (
     Col("run_id", "BIGINT"), Col("declared_teams", "BIGINT"), Col("team_rows", "BIGINT")))
 RUN_FETCHED_AT = Col("run_fetched_at", "TIMESTAMP_NTZ")
@@ -93,7 +94,7 @@ def append_runs(spark: SparkSession, base: str, wh: Warehouse, country: str | No
     """
     contracts = [CONTRACTS[t].with_lineage(RUN_ID) for t in TABLE_ORDER]
     wh.create_tables(contracts)
-    wh.append(QUARANTINE, envelope_quarantine(spark, base))
+    wh.append(QUARANTINE, envelope_quarantine(spark, base).withColumn("entry", F.lit(None)))
     wh.append(LOAD_REPORT, declared_team_count(spark, base, country))
     built = run_tables(spark, base, country, reuse=True)
     for c in contracts:
@@ -198,6 +199,13 @@ def team_key_upsert(spark: SparkSession, base: str, country: str | None = DEFAUL
     return wh.table("final_teams")
 
 
+def _without_key(venues: DataFrame) -> DataFrame:
+    """Quarantine rows for venues without an id: where they were delivered, and what they say."""
+    return venues.where(F.col("idVenue").isNull()).select(
+        F.lit("venues").alias("source"), "fetch_id", "entry_pos", F.lit("null_key").alias("reason"),
+        F.to_json(F.struct(*VENUES.names)).alias("entry"))
+
+
 def venue_upsert_atomic(spark: SparkSession, base: str, country: str | None = DEFAULT_COUNTRY,
                         warehouse: Warehouse | None = None) -> DataFrame:
     """Upsert the latest run's venues by idVenue as one all-or-nothing change; null ids are quarantined."""
@@ -205,9 +213,7 @@ def venue_upsert_atomic(spark: SparkSession, base: str, country: str | None = DE
     if not wh.exists("final_venues"):
         wh.publish("final_venues", _target(spark, base, "venues"), VENUES)
     staging = _latest_run_tables(spark, base, country)["venues"]
-    wh.append(QUARANTINE, staging.where(F.col("idVenue").isNull()).select(
-        F.lit("venues").alias("source"), F.lit(None).cast("bigint").alias("fetch_id"), "entry_pos",
-        F.lit("null_key").alias("reason")))
+    wh.append(QUARANTINE, _without_key(staging))
     keyed = staging.where(F.col("idVenue").isNotNull()).select(*VENUES.names)
     wh.publish("final_venues", delete_insert(wh.table("final_venues"), keyed, ["idVenue"], flag="from_staging"))
     return wh.table("final_venues")
@@ -242,14 +248,13 @@ def staged_upsert_load(spark: SparkSession, base: str, country: str | None = DEF
     built = run_tables(spark, base, country, env, reuse=True)
     dims = ["leagues", "teams", "venues", "countrys"]
     staging = {d: CONTRACTS[d].with_lineage(RUN_ID, RUN_FETCHED_AT) for d in dims}
+    staging["venues"] = VENUES.with_lineage(RUN_ID, RUN_FETCHED_AT, Col("fetch_id", "BIGINT"), Col("entry_pos", "INT"))
     wh.reset(staging.values(), prefix="stg_")
     for d in dims:
         wh.append(staging[d], built[d].join(runs, "run_id"), prefix="stg_")
     order = ["run_fetched_at", "run_id"]
     stg_venues = wh.table("stg_venues")
-    wh.append(QUARANTINE, stg_venues.where(F.col("idVenue").isNull()).select(
-        F.lit("venues").alias("source"), F.lit(None).cast("bigint").alias("fetch_id"),
-        F.lit(None).cast("int").alias("entry_pos"), F.lit("null_key").alias("reason")))
+    wh.append(QUARANTINE, _without_key(stg_venues))
     for d in ["leagues", "teams", "venues"]:
         stg = wh.table(f"stg_{d}")
         if d == "venues":

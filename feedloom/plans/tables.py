@@ -101,9 +101,9 @@ def teams_from(entries: DataFrame) -> DataFrame:
 
 
 def venues_from(entries: DataFrame) -> DataFrame:
-    """Venue rows copied as delivered; an all-null venue gives a row with a null id."""
+    """Venue rows copied as delivered, with the call they came in; an all-null venue gives a row with a null id."""
     return entries.where(F.col("e.venue").isNotNull()).select(
-        "run_id", "request_seq", "entry_pos",
+        "run_id", "request_seq", "fetch_id", "entry_pos",
         F.col("e.team.id").alias("idTeam"),
         F.col("e.venue.id").alias("idVenue"),
         *[F.col(f"e.venue.{c}").alias(c) for c in ["name", "address", "city", "capacity", "surface", "image"]],
@@ -120,7 +120,7 @@ def teams_table(spark: SparkSession, base: str, country: str | None = DEFAULT_CO
 
 
 def venues_table(spark: SparkSession, base: str, country: str | None = DEFAULT_COUNTRY) -> DataFrame:
-    return venues_from(_team_entries(spark, base, country))
+    return venues_from(_team_entries(spark, base, country)).drop("fetch_id")
 
 
 # ---------------------------------------------------------------- standings

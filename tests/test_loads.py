@@ -189,3 +189,11 @@ def test_one_valid_row_per_key_is_kept(spark, scratch, odd):
         given = spark.read.parquet(f"{odd}/{table}.parquet").count()
         assert kept.count() + wh.table(f"{table}_set_aside").count() == given
         assert kept.count() == sum(r["table"] == table for r in report)
+
+
+def test_quarantined_venues_can_be_traced(spark, odd):
+    wh = L.new_warehouse(spark, "traced")
+    L.staged_upsert_load(spark, odd, country=None, warehouse=wh)
+    aside = wh.table("quarantine").where("reason = 'null_key'")
+    assert aside.count() == wh.table("stg_venues").where("idVenue is null").count() > 0
+    assert aside.where("fetch_id is null or entry_pos is null or entry is null").isEmpty()
