@@ -15,9 +15,10 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedloom.llm.holdout import held_out
 from feedloom.llm.words import text_slices
 
 UNDETERMINED = "und"
@@ -191,11 +192,6 @@ def identify_languages(docs: DataFrame, model: Model) -> DataFrame:
         identify, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, lang_pred string, score double")
 
 
-def held_out(doc_id: str = "doc_id") -> Column:
-    """Whether a document is kept from learning, to measure on: a quarter of them, by a hash of the id."""
-    return F.coalesce(F.crc32(F.col(doc_id).cast("string")) % 4 == 2, F.lit(False))
-
-
 def train_on_documents(docs: DataFrame) -> Model:
     """Learn from ``lang`` and ``text`` of 3,000 documents, chosen by a hash among those that aren't held out."""
     known = docs.where("lang is not null and text is not null").where(~held_out()).select(

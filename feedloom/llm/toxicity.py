@@ -20,6 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedloom.llm.holdout import held_out
 from feedloom.llm.words import split_words, text_slices
 from feedloom.session import materialize
 
@@ -298,11 +299,6 @@ def _plain(text: Column) -> Column:
     return F.lower(text).cast("binary")
 
 
-def held_out(doc_id: str = "doc_id") -> Column:
-    """Whether a document is kept from all learning, to measure on: a quarter of them, by a hash of the id."""
-    return F.coalesce(F.crc32(F.col(doc_id).cast("string")) % 4 == 2, F.lit(False))
-
-
 def lexicon_from_labels(docs: DataFrame, labels: DataFrame) -> Lexicon:
     """Learn from the labelled documents that aren't held out: from 20,000 of them, chosen by a hash, if there are more."""
     known = labels.where("toxic is not null and doc_id is not null").where(~held_out()).select(
