@@ -97,15 +97,18 @@ def _ask(order: int, parts: int) -> Callable[[Iterator[pa.RecordBatch]], Iterato
 
 
 def _answer(table: pa.Table) -> pa.Table:
-    """Total counts for every segment that asked this part of the count table, in the order of its question."""
+    """How often the other segments have each n-gram, for every segment that asked, in the order of its question.
+
+    Most n-grams occur in one segment only, and zeros take hardly any room.
+    """
     flat = lambda name: table.column(name).combine_chunks().flatten().to_numpy()
     grams = flat("grams").view(np.uint32) + (flat("high_grams").view(np.uint16).astype(np.uint64) << np.uint64(32))
     _, inverse = np.unique(grams, return_inverse=True)
-    totals = np.bincount(inverse, flat("counts"))[inverse]
+    others = (np.bincount(inverse, flat("counts"))[inverse] - flat("counts")).astype(np.int64)
     sizes = table.column("grams").combine_chunks().value_lengths().to_numpy()
     offsets = pa.array(np.concatenate([[0], np.cumsum(sizes)]), pa.int32())
     return pa.table({"segment": table.column("segment"), "part": table.column("part"),
-                     "totals": pa.ListArray.from_arrays(offsets, pa.array(totals, pa.int64()))})
+                     "others": pa.ListArray.from_arrays(offsets, pa.array(others, pa.int64()))})
 
 
 def _score(order: int, parts: int, corpus_words: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
@@ -115,9 +118,9 @@ def _score(order: int, parts: int, corpus_words: int) -> Callable[[Iterator[pa.R
                 lengths, grams, place = _grams(batch, row, order)
                 logs = np.zeros(len(place))
                 if len(place):
-                    distinct, _, _ = _asked(grams, place, parts)
+                    distinct, own, _ = _asked(grams, place, parts)
                     answers = sorted(batch.column("answers")[row].as_py(), key=lambda a: a["part"])
-                    totals = np.concatenate([np.array(a["totals"]) for a in answers])
+                    totals = own + np.concatenate([np.array(a["others"]) for a in answers])
                     by_gram = np.argsort(distinct)
                     distinct, totals = distinct[by_gram], totals[by_gram]
                     count = lambda gram: totals[np.minimum(np.searchsorted(distinct, gram), len(distinct) - 1)]
@@ -149,8 +152,8 @@ def backoff_scores(docs: DataFrame, order: int = 2) -> DataFrame:
     corpus_words = segments.agg(F.sum(F.aggregate("lengths", F.lit(0).cast("long"), lambda s, n: s + n))).first()[0] or 1
     parts = math.ceil(order * corpus_words / PART_GRAMS)
     asked = segments.mapInArrow(_ask(order, parts), "part long, segment long, grams array<int>, high_grams array<smallint>, counts array<int>")
-    answers = asked.groupBy("part").applyInArrow(_answer, "segment long, part long, totals array<long>")
-    answers = answers.groupBy("segment").agg(F.collect_list(F.struct("part", "totals")).alias("answers"))
+    answers = asked.groupBy("part").applyInArrow(_answer, "segment long, part long, others array<long>")
+    answers = answers.groupBy("segment").agg(F.collect_list(F.struct("part", "others")).alias("answers"))
     scored = segments.join(answers, "segment", "left").mapInArrow(
         _score(order, parts, corpus_words), "doc_id long, n_words long, log_score double")
     return scored.withColumn("mean_log_score", F.when(F.col("n_words") > 0, F.col("log_score") / F.col("n_words")))
