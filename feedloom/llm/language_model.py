@@ -160,5 +160,5 @@ def backoff_scores(docs: DataFrame, order: int = 2) -> DataFrame:
 
 
 def document_backoff_scores(spark: SparkSession, base: str) -> DataFrame:
-    """Score every document by the word pairs of all documents."""
-    return backoff_scores(spark.read.parquet(f"{base}/documents.parquet"))
+    """Score every document by the sequences of up to three words of all documents."""
+    return backoff_scores(spark.read.parquet(f"{base}/documents.parquet"), order=3)

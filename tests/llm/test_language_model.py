@@ -8,7 +8,7 @@ from collections import Counter
 
 import pytest
 
-from feedloom.llm.language_model import backoff_scores
+from feedloom.llm.language_model import backoff_scores, document_backoff_scores
 
 
 @pytest.mark.parametrize("order", [1, 2, 3])
@@ -37,3 +37,12 @@ def test_equals_the_definition(spark, monkeypatch, order):
 
 def test_empty_table(spark):
     assert backoff_scores(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_corpus_scores_see_the_order_of_three_words(spark, tmp_path):
+    # all four texts have equally common words and word pairs
+    texts = ["red fox runs"] * 3 + ["old fox sleeps"] * 3 + ["red fox sleeps", "old fox runs"]
+    spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    found = {r["doc_id"]: r["log_score"] for r in document_backoff_scores(spark, str(tmp_path)).collect()}
+    assert math.isclose(found[0], found[3]) and math.isclose(found[6], found[7])
+    assert found[6] < found[0] - 0.1
