@@ -20,6 +20,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedloom.llm.rows import row_key, without_rows
 from feedloom.llm.words import WordIds, split_words, text_slices
 from feedloom.session import materialize
 
@@ -195,5 +196,5 @@ def document_contamination(spark: SparkSession, base: str) -> DataFrame:
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
     """Leave out the documents that hold a passage of the benchmark."""
-    found = contamination(docs, spark.read.parquet(f"{base}/benchmark.parquet")).where("n_hit > 0").select("doc_id")
-    return docs.join(found, "doc_id", "left_anti").select(docs.columns)
+    found = contamination(docs.select(row_key().alias("doc_id"), "text"), spark.read.parquet(f"{base}/benchmark.parquet"))
+    return without_rows(docs, found.where("n_hit > 0").select(F.col("doc_id").alias("key")))

@@ -24,6 +24,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedloom.llm.rows import row_key, without_rows
 from feedloom.llm.words import WordIds, shingles, text_slices
 from feedloom.operators.components import connected_components
 from feedloom.session import materialize
@@ -190,6 +191,17 @@ def document_near_duplicates(spark: SparkSession, base: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
-    """Keep one document of each group of near-duplicates, the one with the smallest id."""
-    dropped = near_duplicates(docs).where("not kept").select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    """Keep one row of each group of near-duplicates: one with the smallest id, or any if no row has an id."""
+    found = near_duplicates(docs.select(row_key().alias("doc_id"), "text")).where("n_shingles > 0")
+    groups = materialize(found.groupBy(F.col("doc_id").alias("key")).agg(
+        F.min("component_id").alias("component"), F.count("*").alias("copies")), "groups")
+    ids = docs.select(row_key().alias("key"), "doc_id").distinct()
+    first = groups.join(ids, "key").groupBy("component").agg(
+        F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "key"))["key"].alias("key"))
+    left = without_rows(docs, groups.join(first, "key", "left_anti").select("key"))
+    repeated = groups.where("copies > 1").select("key")
+    if repeated.isEmpty():
+        return left
+    # rows that are equal in id and text share a key, so one of each is picked
+    rows = left.select(F.struct("*").alias("row"), row_key().alias("key")).join(repeated, "key", "left_semi")
+    return without_rows(left, repeated).union(rows.groupBy("key").agg(F.first("row").alias("row")).select("row.*"))

@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedloom.llm.holdout import held_out
+from feedloom.llm.rows import row_key, without_rows
 from feedloom.llm.words import split_words, text_slices
 from feedloom.session import materialize
 
@@ -320,5 +321,5 @@ def document_toxicity(spark: SparkSession, base: str) -> DataFrame:
 def drop_toxic(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
     """Leave out the documents that score as toxic."""
     lexicon = lexicon_from_labels(docs, spark.read.parquet(f"{base}/labels.parquet"))
-    toxic = score_toxicity(docs, lexicon).where(F.col("score") >= THRESHOLD).select("doc_id")
-    return docs.join(toxic, "doc_id", "left_anti").select(docs.columns)
+    scores = score_toxicity(docs.select(row_key().alias("doc_id"), "text"), lexicon)
+    return without_rows(docs, scores.where(F.col("score") >= THRESHOLD).select(F.col("doc_id").alias("key")))

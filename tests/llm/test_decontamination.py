@@ -5,7 +5,7 @@ from __future__ import annotations
 import random
 import re
 
-from feedloom.llm.decontamination import contamination, find_passages, positional_index
+from feedloom.llm.decontamination import contamination, drop_contaminated, find_passages, positional_index
 
 WORD = re.compile("[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 
@@ -77,3 +77,9 @@ def test_proximity_allows_shifted_words(spark):
     index = positional_index(docs)
     assert find_passages(index, items).count() == 0
     assert {r["ordinal"] for r in find_passages(index, items, slop=1).collect()} == {0}
+
+
+def test_documents_without_an_id_are_dropped_too(spark, tmp_path):
+    spark.createDataFrame([(1, "one two three")], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    docs = spark.createDataFrame([(None, "so one two three"), (None, "one three"), (4, "one two three"), (4, "four")], "doc_id long, text string")
+    assert {(r["doc_id"], r["text"]) for r in drop_contaminated(spark, docs, str(tmp_path)).collect()} == {(None, "one three"), (4, "four")}

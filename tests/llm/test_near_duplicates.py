@@ -75,3 +75,10 @@ def test_one_document_of_each_group_stays(spark):
                                  "lang string, doc_id long, text string")
     left = drop_near_duplicates(spark, docs, "")
     assert left.columns == docs.columns and {r["doc_id"] for r in left.collect()} == {1, 2}
+
+
+def test_one_row_stays_of_copies_with_missing_or_repeated_ids(spark):
+    rows = [(None, "a b c d e f"), (7, "a b c d e f"), (7, "a b c d e f"), (7, "q r s t u v"), (None, "x y"), (None, "x y"), (8, None), (8, None)]
+    left = drop_near_duplicates(spark, spark.createDataFrame(rows, "doc_id long, text string"), "").collect()
+    assert sorted(map(str, map(tuple, left))) == sorted(map(str, [
+        (7, "a b c d e f"), (7, "q r s t u v"), (None, "x y"), (8, None), (8, None)]))

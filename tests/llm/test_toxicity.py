@@ -63,6 +63,8 @@ def test_learned_on_labels_and_right_on_others(spark, tmp_path):
     assert sum(r["predicted"] != (r["toxic"] or 0) for r in scored) <= 0.02 * len(scored)
     left = drop_toxic(spark, docs, str(tmp_path))
     assert left.columns == docs.columns and 900 < left.count() < 1050
+    unnamed = docs.union(spark.createDataFrame([(None, "word1 zurbel blorgface", 0.5), (None, "word1 word2", 0.5)], docs.schema))
+    assert [r["text"] for r in drop_toxic(spark, unnamed, str(tmp_path)).where("doc_id is null").collect()] == ["word1 word2"]
 
 
 def test_no_labels_and_no_documents(spark):
