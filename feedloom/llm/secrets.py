@@ -23,7 +23,8 @@ PATTERNS = [
     ("hex", r"[0-9a-f]{24,}", 0, 24),
 ]
 RANDOM = "random"
-TOKEN = r"[A-Za-z0-9+/_=-]{20,}"  # what the models judge: shorter strings hold too little evidence
+LEAST_LENGTH = 20  # of what the models judge: shorter strings hold too little evidence
+TOKEN = rf"[A-Za-z0-9+/_=-]{{{LEAST_LENGTH},}}"
 
 LEAST_DIFFERENT = 8  # characters in a token; rulers and fillers have fewer
 
@@ -116,14 +117,14 @@ def sample_tokens(docs: DataFrame, sample_docs: int = 1000) -> DataFrame:
 def find_secrets(docs: DataFrame, weights: list[float], threshold: float = 0.5) -> DataFrame:
     """Add ``base`` and ``spans`` to every row: the secrets in ``text`` as arrays of (start, rank, end, kind).
 
-    ``base`` has the fixed patterns' matches. ``spans`` also has the tokens that they leave out and that the
-    models find random: ``threshold`` is the least mean log-likelihood ratio per character pair.
+    ``base`` has the fixed patterns' matches. ``spans`` also has the tokens, or what the patterns leave of them,
+    that the models find random: ``threshold`` is the least mean log-likelihood ratio per character pair.
     Places count characters from 0, the end is exclusive, and both arrays are sorted by start. A null
     or empty text has no secrets. Columns that ``docs`` already has under the two names are replaced.
     """
     text = F.coalesce(F.col("text"), F.lit(""))
     table = F.split(F.lit(",".join(f"{w:.4f}" for w in weights)), ",").cast("array<double>")  # folded into a constant
-    found = docs.withColumns({"base": base_spans(text), "spans": _matches(text, len(PATTERNS), RANDOM, TOKEN, 0, 20)})
+    found = docs.withColumns({"base": base_spans(text), "spans": _matches(text, len(PATTERNS), RANDOM, TOKEN, 0, LEAST_LENGTH)})
 
     def is_random(span: Column) -> Column:
         token = F.substring(F.col("text"), span["start"] + 1, span["end"] - span["start"])
@@ -134,7 +135,22 @@ def find_secrets(docs: DataFrame, weights: list[float], threshold: float = 0.5)
     def apart(span: Column) -> Column:
         return ~F.exists("base", lambda b: (b["start"] < span["end"]) & (span["start"] < b["end"]))
 
-    added = F.filter("spans", lambda span: apart(span) & is_random(span))
+    def part(span: Column, start: Column, end: Column) -> Column:
+        cut = F.struct(start.alias("start"), span["rank"].alias("rank"), end.alias("end"), span["kind"].alias("kind"))
+        return F.when(end - start >= LEAST_LENGTH, F.array(cut)).otherwise(F.array()).cast(f"array<{SPAN}>")
+
+    def outside(span: Column) -> Column:
+        """The parts of a token between the fixed patterns' matches."""
+
+        def step(acc: Column, b: Column) -> Column:
+            more = F.concat(acc["parts"], part(span, acc["at"], F.least(b["start"], span["end"])))
+            return F.struct(F.greatest(acc["at"], b["end"]).alias("at"), more.alias("parts"))
+
+        begin = F.struct(span["start"].alias("at"), F.array().cast(f"array<{SPAN}>").alias("parts"))
+        return F.aggregate("base", begin, step, lambda acc: F.concat(acc["parts"], part(span, acc["at"], span["end"])))
+
+    parts = F.flatten(F.transform("spans", lambda span: F.when(apart(span), F.array(span)).otherwise(outside(span))))
+    added = F.filter(parts, is_random)
     return found.withColumn("spans", F.array_sort(F.concat("base", added)))
 
 

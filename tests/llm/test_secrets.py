@@ -44,6 +44,15 @@ def test_models_tell_keys_from_names(spark):
     assert row["clean"] == f"use [SECRET] with {name}"
 
 
+def test_what_a_pattern_leaves_of_a_token_is_judged(spark):
+    weights = learn_weights(sample_tokens(_texts(spark)))
+    access, key, name = "AKIA" + "Q7" * 8, "wJalrXUtnFEMI7K7MDENGbPxRfiCYzEX", "international_configuration_handler"
+    texts = [f"use {access}/{key} now", f"use {key}/{access}/{key} now", f"use {name}/{access} now", f"use {access}/short now"]
+    found = find_secrets(spark.createDataFrame([(t,) for t in texts], "text string"), weights)
+    assert [r[0] for r in found.select(redact(F.col("text"), F.col("spans"))).collect()] == [
+        "use [SECRET][SECRET] now", "use [SECRET][SECRET][SECRET] now", f"use {name}/[SECRET] now", "use [SECRET]/short now"]
+
+
 def test_redacted_documents_keep_their_columns(spark):
     docs = _texts(spark).union(spark.createDataFrame([(900, "my token = abcdef123 ok", 23, "x"), (901, None, None, "x")], "a long, b string, c int, d string"))
     clean = redact_documents(spark, docs, "")
