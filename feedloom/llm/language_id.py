@@ -15,7 +15,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from feedloom.llm.holdout import held_out
@@ -25,6 +25,7 @@ UNDETERMINED = "und"
 CHAIN_WORDS = 64  # longer texts go on in the next chain
 BUCKETS = 1 << 15  # of hashed features
 SAMPLE_DOCUMENTS = 3000
+LANGUAGE_DOCUMENTS = 30  # of each language at least, so that rare ones are learned too
 SAMPLE_WORDS = 40  # from each document of the sample
 COMMON_WORDS = 100  # of each language, in the lexicon
 
@@ -72,9 +73,10 @@ def forward_backward(emissions: np.ndarray, transitions: np.ndarray) -> tuple[np
         backward[:, t - 1] = left / left.sum(axis=1, keepdims=True)
     posterior = forward * backward
     posterior /= posterior.sum(axis=2, keepdims=True)
-    pairs = forward[:, :-1, :, None] * move * (local * backward)[:, 1:, None, :]
-    pairs /= pairs.sum(axis=(2, 3), keepdims=True)
-    return posterior, pairs.sum(axis=(0, 1))
+    # summed over all places at once: an array of every place's pairs would grow with the square of the languages
+    before, after = forward[:, :-1], (local * backward)[:, 1:]
+    before = before / ((before @ move) * after).sum(axis=2, keepdims=True)
+    return posterior, move * np.tensordot(before, after, axes=((0, 1), (0, 1)))
 
 
 def _switched_chains(samples: list[tuple[int, list[bytes]]], chains: int) -> tuple[list[bytes], np.ndarray]:
@@ -193,10 +195,18 @@ def identify_languages(docs: DataFrame, model: Model) -> DataFrame:
 
 
 def train_on_documents(docs: DataFrame) -> Model:
-    """Learn from ``lang`` and ``text`` of 3,000 documents, chosen by a hash among those that aren't held out."""
+    """Learn from ``lang`` and ``text`` of documents that aren't held out, chosen by a hash.
+
+    They are 3,000 of all documents and the first 30 of each language. A language with fewer is learned from repeated ones.
+    """
     known = docs.where("lang is not null and text is not null").where(~held_out()).select(
         "lang", F.lower("text").cast("binary").alias("text"), F.xxhash64("doc_id").alias("place"))
     last = known.select("place").orderBy("place").limit(SAMPLE_DOCUMENTS).agg(F.max("place")).first()[0]
+    # Spark keeps the first rows of each language in every task before it brings them together
+    first = known.select("lang", "place").withColumn("n", F.row_number().over(Window.partitionBy("lang").orderBy("place")))
+    bounds = first.where(F.col("n") <= LANGUAGE_DOCUMENTS).groupBy("lang").agg(
+        F.greatest(F.max("place"), F.lit(last).cast("long")).alias("last"))
+    chosen = known.join(F.broadcast(bounds), "lang").where("place <= last")  # a row for each language
 
     def excerpt(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -206,8 +216,10 @@ def train_on_documents(docs: DataFrame) -> Model:
                 cut = [w[s:s + SAMPLE_WORDS] for s, w in zip(starts, words)]
                 yield pa.RecordBatch.from_arrays([part.column("lang"), pa.array(cut, pa.list_(pa.binary()))], ["lang", "words"])
 
-    rows = known.where(F.col("place") <= F.lit(last)).mapInArrow(excerpt, "lang string, words array<binary>")
-    return train([(r["lang"], [bytes(w) for w in r["words"]]) for r in rows.collect()])
+    rows = chosen.select("lang", "text", "place").mapInArrow(excerpt, "lang string, words array<binary>")
+    samples = [(r["lang"], [bytes(w) for w in r["words"]]) for r in rows.collect() if r["words"]]
+    sizes = Counter(language for language, _ in samples)
+    return train([sample for sample in samples for _ in range(-(-LANGUAGE_DOCUMENTS // sizes[sample[0]]))])
 
 
 def document_languages(spark: SparkSession, base: str) -> DataFrame:

@@ -58,6 +58,17 @@ def test_held_out_documents_and_texts_without_letters(spark, tmp_path):
     assert len(held) > 50 and sum(a == b for a, b in held) > 0.97 * len(held)
 
 
+def test_a_rare_language_is_learned(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("feedloom.llm.language_id.SAMPLE_DOCUMENTS", 20)
+    rng = random.Random(4)
+    names = ["aa", "bb"] * 400 + ["cc"] * 5
+    docs = spark.createDataFrame([(i, _text(rng, name, 30), name) for i, name in enumerate(names)], "doc_id long, text string, lang string")
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    found = {r["doc_id"]: r["lang_pred"] for r in document_languages(spark, str(tmp_path)).collect()}
+    assert [found[i] for i in range(800, 805)] == ["cc"] * 5
+    assert sum(found[i] == names[i] for i in range(800)) > 780
+
+
 def test_without_any_labels(spark):
     docs = spark.createDataFrame([(1, "words")], "doc_id long, text string")
     assert identify_languages(docs, train([])).collect()[0]["lang_pred"] == "und"
