@@ -23,13 +23,18 @@ from pyspark.sql import functions as F
 from feedloom.llm.packing import load_encoding
 from feedloom.session import materialize
 
-# Neither tokenizer has tokens that reach over a space behind a visible character, so texts can be cut there.
-PART = re.compile(r" \s*\S*(?:[^\S ]\s*\S*)*")
+OTHER_SPACE = r"\t\v\f\r\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
+SPACE = rf" \n{OTHER_SPACE}"
+LETTER = r"A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u024f"
+# A text can be cut before white space that starts with a space or line break, and behind every word of letters: neither
+# tokenizer has tokens that reach over these places.
+PART = re.compile(rf"[{SPACE}]*[{LETTER}]++(?!\w)|[{SPACE}]*[^{SPACE}]+(?:[{OTHER_SPACE}][{SPACE}]*[^{SPACE}]*)*|[{SPACE}]+")
+REACHES_OVER = re.compile(rf"[^{SPACE}][ \n]|[{LETTER}]\W|.\n|\n.", re.DOTALL)
 FREQUENT = 10_000  # pairs with at least one in so many links are looked up without a shuffle; there can't be more of them
 
 
 class Aligner(dict):
-    """From a part of a text, which starts with a space, to its alignment; recent short parts are kept.
+    """From a part of a text to its alignment; recent short parts are kept.
 
     An alignment is (tokens of A, tokens of B, groups as text, their number, ids of A that tell the id of B, other linked
     pairs as ``id of A << 32 | id of B``), or None if the tokens of A or B don't give back the part.
@@ -44,11 +49,12 @@ class Aligner(dict):
         encoding = load_encoding(byte_vocabulary)
         self.encode_a = encoding.encode_ordinary
         pieces = sentencepiece.SentencePieceProcessor(model_file=piece_model)
-        self.encode_b = lambda text: pieces.encode(text, num_threads=1)
-        self.space = pieces.piece_to_id("▁")
+        # this tokenizer puts a space before a text; with a line break behind it, the space is a token of its own
+        self.encode_b = lambda part: pieces.encode("\n" + part, num_threads=1)[2:]
+        if any(REACHES_OVER.search(pieces.id_to_piece(i).replace("▁", " ")) for i in range(pieces.get_piece_size())
+               if not (pieces.is_control(i) or pieces.is_unknown(i) or pieces.is_byte(i))):
+            raise ValueError(f"{piece_model}: a piece reaches over a place where texts are cut")
         self.bytes_b = [self._piece_bytes(pieces, i) for i in range(pieces.get_piece_size())]
-        if any(b" " in piece.lstrip(b" ") for piece in self.bytes_b):
-            raise ValueError(f"{piece_model}: a piece has a space behind other characters")
         same = {piece: i for i, piece in reversed(list(enumerate(self.bytes_b))) if piece}
         self.bytes_a, self.same = [], []
         for i in range(encoding.n_vocab):
@@ -76,11 +82,13 @@ class Aligner(dict):
 
     def align(self, part: str) -> tuple | None:
         a = self.encode_a(part)
-        b = self.encode_b(part[1:]) if part != " " else [self.space]  # this tokenizer adds the space itself
+        b = self.encode_b(part)
         bytes_a, bytes_b = self.bytes_a, self.bytes_b
         whole = part.encode()
         if b"".join([bytes_a[i] for i in a]) != whole or b"".join([bytes_b[i] for i in b]) != whole:
             return None
+        if len(a) == len(b) == 1 and self.same[a[0]] == b[0]:
+            return 1, 1, f"{a[0]}|{b[0]}", 1, (a[0],), ()
         groups, alike, pairs = [], [], []
         first_a = first_b = next_b = end_a = end_b = 0
         for next_a, token in enumerate(a, 1):
@@ -95,7 +103,7 @@ class Aligner(dict):
                 else:
                     pairs.append(token << 32 | b[next_b - 1])
                 first_a, first_b = next_a, next_b
-        return len(a), len(b), ";".join(groups), len(groups), alike, pairs
+        return len(a), len(b), ";".join(groups), len(groups), tuple(alike), tuple(pairs)
 
     def document(self, text: str | None) -> tuple:
         """(tokens of A, tokens of B, groups, hash of the groups, ids of A that tell B's and their times, pairs and times)."""

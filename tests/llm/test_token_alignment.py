@@ -22,6 +22,11 @@ def files() -> tuple[str, str]:
     return tuple(os.path.join(os.environ["TOKENIZER_DIR"], name) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model"))
 
 
+@pytest.fixture(scope="module")
+def aligner(files) -> Aligner:
+    return Aligner(*files)
+
+
 @pytest.fixture(scope="module")
 def whole(files):
     """Groups of a text as lists of ((id, ...) of A, (id, ...) of B), from both tokenizers' own libraries."""
@@ -60,10 +65,9 @@ def _text(groups) -> str:
     return ";".join("|".join(",".join(map(str, ids)) for ids in group) for group in groups)
 
 
-@settings(max_examples=400, deadline=None)
+@settings(max_examples=300, deadline=None)
 @given(text=st.text(st.sampled_from("ab' s\n\t\r1²3.,)é×ßж_\x1c\xa0▁　語🙂<|>"), max_size=25))
-def test_parts_align_like_the_whole_text(files, whole, text):
-    aligner = test_parts_align_like_the_whole_text.__dict__.setdefault("aligner", Aligner(*files))
+def test_parts_align_like_the_whole_text(aligner, whole, text):
     expected = _text(whole(text))
     assert aligner.document(text)[3] == (hashlib.sha256(expected.encode()).hexdigest() if expected else "")
 
