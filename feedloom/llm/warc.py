@@ -8,9 +8,12 @@ jumping then joins the parts in as many rounds as their number has binary digits
 
 from __future__ import annotations
 
+import zlib
+
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType
 
 from feedloom.session import fresh_subdir, materialize
 
@@ -28,6 +31,16 @@ def base32_sha1(data: Column) -> Column:
     return F.translate(F.upper(F.concat(*parts)), SHA1_DIGITS, BASE32)
 
 
+@F.pandas_udf(BinaryType())
+def _packed(data: pd.Series) -> pd.Series:
+    return data.map(lambda d: zlib.compress(d, 1))
+
+
+@F.pandas_udf(BinaryType())
+def _unpacked(data: pd.Series) -> pd.Series:
+    return data.map(zlib.decompress)
+
+
 def write_archives(pages: DataFrame, path: str, least_bytes: int = 0) -> None:
     """Write a record for each row of ``pages`` (``id``, ``uri``, ``payload``) to WARC files in the new folder ``path``.
 
@@ -39,7 +52,10 @@ def write_archives(pages: DataFrame, path: str, least_bytes: int = 0) -> None:
     rows = pages.select(F.col("id").cast("long").alias("id"), "uri", F.coalesce(F.col("payload").cast("string"), F.lit("")).alias("payload"))
     rows = rows.withColumns({"bytes": F.octet_length("payload"), "digest": base32_sha1(F.col("payload").cast("binary"))})
     first = rows.where(F.col("bytes") >= least_bytes).groupBy("digest", "bytes").agg(F.max("id").alias("first"))
-    rows = rows.join(first, ["digest", "bytes"], "left").withColumn("revisit", F.coalesce(~F.col("id").eqNullSafe(F.col("first")) & F.col("first").isNotNull(), F.lit(False)))
+    # payloads are most of what the join moves
+    packed = rows.withColumn("payload", _packed(F.col("payload").cast("binary")))
+    other = F.col("first").isNotNull() & ~F.col("id").eqNullSafe(F.col("first"))
+    rows = packed.join(first, ["digest", "bytes"], "left").withColumn("revisit", other)
 
     name = lambda column: F.concat(F.lit("<urn:page:"), F.coalesce(column.cast("string"), F.lit("")), F.lit(">"))
     line = lambda key, value: F.concat(F.lit(f"{key}: "), value, F.lit(LINE))
@@ -54,7 +70,7 @@ def write_archives(pages: DataFrame, path: str, least_bytes: int = 0) -> None:
         F.when(F.col("revisit"), F.concat(line("WARC-Refers-To", name(F.col("first"))), line("WARC-Profile", F.lit(SAME_PAYLOAD)))).otherwise(""),
         line("Content-Type", F.lit("application/http; msgtype=response")), F.lit("Content-Length: "), length, F.lit(BLANK), http,
         F.when(F.col("revisit"), "").otherwise(F.col("payload")))
-    rows.select(record).write.option("lineSep", BLANK).text(path)
+    rows.withColumn("payload", _unpacked("payload").cast("string")).select(record).write.option("lineSep", BLANK).text(path)
 
 
 def _field(header: Column, name: str, value: str) -> Column:
