@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, LongType, StringType, StructField, StructType, VariantType
 
 # Entry schemas: one element of the ``response`` array of each endpoint.
 LEAGUE_ENTRY = (
@@ -42,42 +43,45 @@ ENTRY_SCHEMAS = {
 }
 
 
-# Members that hold text, in any feed. ``country`` is text in some places and an object in others.
-TEXT_MEMBERS = "name|type|logo|code|flag|start|end|address|city|surface|image|group"
+def _read_as(kind: DataType) -> DataType:
+    """The type to parse JSON with: text is read as a variant first, because Spark turns any value into text."""
+    if isinstance(kind, StructType):
+        return StructType([StructField(f.name, _read_as(f.dataType)) for f in kind.fields])
+    if isinstance(kind, ArrayType):
+        return ArrayType(_read_as(kind.elementType))
+    return VariantType() if isinstance(kind, StringType) else kind
 
-# A text member with a number, a truth value or a nested value. An escaped quote inside a text can't match.
-_NOT_TEXT = rf'("(?:{TEXT_MEMBERS})"\s*:\s*)(?:-?[0-9][-+.0-9eE]*|true|false|\{{[^{{}}]*\}}|\[[^\[\]]*\])'
-_COUNTRY_NOT_TEXT = r'("country"\s*:\s*)(?:-?[0-9][-+.0-9eE]*|true|false)'
 
-
-def typed_text(body: Column) -> Column:
-    """The body with null in place of text members that hold no text; Spark would turn their values into text."""
-    fixed = F.regexp_replace(F.regexp_replace(body, _NOT_TEXT, "$1null"), _COUNTRY_NOT_TEXT, "$1null")
-    return F.when(body.rlike(_NOT_TEXT) | body.rlike(_COUNTRY_NOT_TEXT), fixed).otherwise(body)
-
-
-def parse_text(text: Column, entry_schema: str) -> Column:
-    """The decoded ``body`` and ``_corrupt_record``, which is set when the text or any leaf isn't as expected.
-
-    ``body`` is null unless the text is one JSON object and nothing else: it is read as the member of another
-    object, where text behind it is an error. ``errors`` stays a variant, so a text differs from an array.
-    """
-    envelope = f"STRUCT<results: BIGINT, errors: VARIANT, response: ARRAY<{entry_schema}>>"
-    return F.from_json(F.concat(F.lit('{"body":'), text, F.lit("}")), f"STRUCT<body: {envelope}, _corrupt_record: STRING>",
-                       {"columnNameOfCorruptRecord": "_corrupt_record"})
+def _with_text(value: Column, kind: DataType) -> Column:
+    """A value parsed with :func:`_read_as` in its own type: variants that hold no text become null."""
+    if isinstance(kind, StringType):
+        return F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))
+    if _read_as(kind) == kind:
+        return value
+    if isinstance(kind, ArrayType):
+        return F.transform(value, lambda e: _with_text(e, kind.elementType))
+    return F.when(value.isNotNull(), F.struct(*[_with_text(value[f.name], f.dataType).alias(f.name) for f in kind.fields]))
 
 
 def with_envelope(feed: DataFrame, entry_schema: str) -> DataFrame:
-    """Add ``parsed`` (see :func:`parse_text`) and ``env`` (results, response) to a landing frame.
+    """Add ``parsed`` and ``env`` (results, response) to a landing frame.
 
-    An entry of ``response`` that isn't an object has only null fields and spoils no other entry.
+    ``parsed`` has the raw ``body`` and ``_corrupt_record``, which is set when the text or any number isn't as expected.
+    ``parsed.body`` is null unless the text is one JSON object and nothing else: it is read as the member of another
+    object, where text behind it is an error. ``errors`` stays a variant, so a text differs from an array. An entry of
+    ``response`` that isn't an object has only null fields and spoils no other entry.
     """
-    found = feed.withColumn("_text", typed_text(F.col("body"))).withColumn("parsed", parse_text(F.col("_text"), entry_schema))
-    each = F.from_json("_text", "STRUCT<response: ARRAY<VARIANT>>")["response"]
-    mixed = F.transform(each, lambda e: F.from_json(F.to_json(e), entry_schema))
+    entry = StructType.fromDDL(f"e {entry_schema}")["e"].dataType
+    envelope = StructType([StructField("results", LongType()), StructField("errors", VariantType()),
+                           StructField("response", ArrayType(_read_as(entry)))])
+    record = StructType([StructField("body", envelope), StructField("_corrupt_record", StringType())])
+    found = feed.withColumn("parsed", F.from_json(F.concat(F.lit('{"body":'), "body", F.lit("}")), record,
+                                                  {"columnNameOfCorruptRecord": "_corrupt_record"}))
+    each = F.from_json("body", "STRUCT<response: ARRAY<VARIANT>>")["response"]
+    mixed = F.transform(each, lambda e: F.from_json(F.to_json(e), _read_as(entry)))
     response = F.coalesce("parsed.body.response", F.when(F.col("parsed.body").isNotNull(), mixed))
     return found.withColumn("env", F.struct(F.col("parsed.body.results").alias("results"),
-                                            response.alias("response"))).drop("_text")
+                                            _with_text(response, ArrayType(entry)).alias("response")))
 
 
 def errors_present(errors: Column) -> Column:

@@ -170,7 +170,7 @@ def test_retried_batch_replaces_its_own_output(spark, tmp_path):
     write_batch(first, path, 0)
     write_batch(spark.createDataFrame([(3, "c")], "k long, v string"), path, 1)
     write_batch(first, path, 0)  # the same batch again, as after a failure before its commit
-    rows = sorted((r["k"], r["batch_id"]) for r in read_batches(spark, path).collect())
+    rows = sorted((r["k"], r["batch_id"]) for r in read_batches(spark, path, "k long, v string").collect())
     assert rows == [(1, 0), (2, 0), (3, 1)]
     empty = read_batches(spark, str(tmp_path / "missing"), "k long, v string")
     assert empty.count() == 0 and "batch_id" in empty.columns

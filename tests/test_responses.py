@@ -25,6 +25,10 @@ BODIES = {  # body: usable, names
     GOOD[:-9]: (False, None),
     '{"response": [7, {"team": {"name": "B"}}]}': (True, [None, "B"]),
     '{"response": [{"team": {"name": 123}}, {"team": {"name": {"x": 1}}}, {"team": {"name": "\\"name\\": 5"}}]}': (True, [None, None, '"name": 5']),
+    '{"response": [{"team": {"name": {"a": "x}y"}}}, {"team": {"name": "B"}}]}': (True, [None, "B"]),
+    '{"response": [{"team": {"name": ["]", {"a": {"b": "\\"}"}}]}}, {"team": {"name": "{}"}}]}': (True, [None, "{}"]),
+    '{"response": [{"team": {"name": {"a": {"b": {"c": 1}}}}}, {"team": {"name": true}}, {"team": {"name": ""}}]}': (True, [None, None, ""]),
+    '{"response": [{"team": {"name": {"a": 1, "a": 2}}}, {"team": {"name": "B"}}]}': (True, [None, "B"]),
     '{"response": [], "errors": "[text"}': (True, []),
     '{"response": [], "errors": {"limit": "reached"}}': (False, []),
     '{"response": {}}': (False, None),
