@@ -61,14 +61,3 @@ def feeds_with_source(spark: SparkSession, base: str, feeds: Sequence[str],
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
-
-
-def read_landed_json(spark: SparkSession, path: str, feed: str) -> DataFrame:
-    """Response bodies landed as JSON files (one body per line) read with the feed's envelope schema.
-
-    Columns: results, errors, response and ``_corrupt_record`` (the raw line
-    when it is not a JSON object, so bad files are set aside rather than lost).
-    """
-    schema = f"results BIGINT, errors STRING, response ARRAY<{ENTRY_SCHEMAS[feed]}>, _corrupt_record STRING"
-    return spark.read.schema(schema).option("mode", "PERMISSIVE").option(
-        "columnNameOfCorruptRecord", "_corrupt_record").json(path)

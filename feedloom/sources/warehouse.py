@@ -140,12 +140,14 @@ class Warehouse:
                     if st.isDirectory() and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS"))]
         latest: dict[str, tuple[int, str]] = {}
         for name in complete:
-            spark.sql(f"CREATE TABLE IF NOT EXISTS {wh.q(name)} USING parquet LOCATION '{wh.location}/{name}'")
             m = re.fullmatch(r"(.+)__v(\d+)", name)
             if m and fs.exists(jvm.org.apache.hadoop.fs.Path(f"{wh.location}/{name}/{PUBLISHED}")) and int(m.group(2)) > latest.get(m.group(1), (0, ""))[0]:
                 latest[m.group(1)] = (int(m.group(2)), name)
+        for name in complete:
+            if name not in latest:
+                spark.sql(f"CREATE TABLE IF NOT EXISTS {wh.q(name)} USING parquet LOCATION '{wh.location}/{name}'")
         for base, (_, vname) in latest.items():
-            spark.sql(f"CREATE OR REPLACE VIEW {wh.q(base)} AS SELECT * FROM {wh.q(vname)}")
+            wh._point(base, vname)
         return wh
 
     # -------------------------------------------------------------- plain tables
@@ -198,10 +200,13 @@ class Warehouse:
     def publish(self, name: str, df: DataFrame, contract: TableContract | None = None) -> int:
         """Write ``df`` as the next version of ``name`` and repoint the view ``name`` at it.
 
-        Returns the version number. If the write fails, the half-written
-        version table is dropped and the view keeps pointing at the old one.
+        Returns the version number. A plain table of this name becomes an earlier version. If the write or the
+        switch fails, ``name`` keeps its old rows.
         """
         version = (self.versions(name) or [0])[-1] + 1
+        earlier = None
+        if self.exists(name) and self.spark.catalog.getTable(f"{self.ns}.{name}").tableType != "VIEW":
+            earlier, version = f"{name}__v{version}", version + 1
         vname = f"{name}__v{version}"
         out = contract.conform(df) if contract is not None else df
         writer = out.write.format("parquet").mode("errorifexists")
@@ -216,9 +221,22 @@ class Warehouse:
         except Exception:
             self.spark.sql(f"DROP TABLE IF EXISTS {self.q(vname)}")
             raise
-        if self.exists(name) and self.spark.catalog.getTable(f"{self.ns}.{name}").tableType != "VIEW":
-            self.spark.sql(f"DROP TABLE {self.q(name)}")  # a plain table made earlier
-        self.spark.sql(f"CREATE OR REPLACE VIEW {self.q(name)} AS SELECT * FROM {self.q(vname)}")
-        marker = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{self.location}/{vname.lower()}/{PUBLISHED}")
-        marker.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).create(marker).close()
+        if earlier:
+            self._mark_published(name)  # first, so that a new session finds the rows if this one ends here
+            self.spark.sql(f"ALTER TABLE {self.q(name)} RENAME TO {self.q(earlier)}")
+        try:
+            self._point(name, vname)
+        except Exception:
+            if earlier:
+                self.spark.sql(f"ALTER TABLE {self.q(earlier)} RENAME TO {self.q(name)}")
+            self.spark.sql(f"DROP TABLE IF EXISTS {self.q(vname)}")
+            raise
+        self._mark_published(vname)
         return version
+
+    def _point(self, name: str, stored: str) -> None:
+        self.spark.sql(f"CREATE OR REPLACE VIEW {self.q(name)} AS SELECT * FROM {self.q(stored)}")
+
+    def _mark_published(self, stored: str) -> None:
+        marker = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{self.location}/{stored.lower()}/{PUBLISHED}")
+        marker.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).create(marker).close()

@@ -197,3 +197,29 @@ def test_quarantined_venues_can_be_traced(spark, odd):
     aside = wh.table("quarantine").where("reason = 'null_key'")
     assert aside.count() == wh.table("stg_venues").where("idVenue is null").count() > 0
     assert aside.where("fetch_id is null or entry_pos is null or entry is null").isEmpty()
+
+
+def test_a_failed_switch_keeps_a_plain_table(spark, scratch, monkeypatch):
+    wh = Warehouse(spark, "switch_fails", scratch + "/wh")
+    rows = spark.createDataFrame([(1, 2, "Ground", None, None, 5, None, None)], ", ".join(f"{c.name} {c.type}" for c in VENUES.columns))
+    wh.append(VENUES, rows)
+
+    def fail(*_):
+        raise RuntimeError("no view")
+
+    with monkeypatch.context() as patch:
+        patch.setattr(wh, "_point", fail)
+        with pytest.raises(RuntimeError):
+            wh.replace(VENUES, rows.union(rows))
+    assert wh.table("venues").count() == 1
+    assert Warehouse.attach(spark, "switch_failed", scratch + "/wh").table("venues").count() == 1
+    with monkeypatch.context() as patch:  # the session ends during the switch
+        patch.setattr(wh, "_point", fail)
+        run = spark.sql
+        patch.setattr(type(spark), "sql", lambda self, text, *a, **b: fail() if "__v1` RENAME TO" in text else run(text, *a, **b))
+        with pytest.raises(RuntimeError):
+            wh.replace(VENUES, rows.union(rows))
+    reopened = Warehouse.attach(spark, "switch_ended", scratch + "/wh")
+    assert reopened.table("venues").count() == 1
+    reopened.replace(VENUES, rows.union(rows))
+    assert reopened.table("venues").count() == 2

@@ -141,18 +141,6 @@ def test_decode_marks_unusable_bodies_and_nulls_wrong_types(spark):
     assert entry["team"]["id"] == 5 and entry["team"]["founded"] is None and entry["venue"] is None
 
 
-def test_landed_json_files_read_with_envelope_schema(spark, tmp_path):
-    # made up for the test: two team bodies and a cut-off line
-    lines = ['{"results": 1, "errors": [], "response": [{"team": {"id": 1, "name": "A"}, "venue": {"id": 9}}]}',
-             '{"results": 0, "errors": [], "response": []}', '{"results": 2, "resp']
-    path = tmp_path / "bodies.json"
-    path.write_text("\n".join(lines) + "\n")
-    from feedloom.sources.landing import read_landed_json
-    rows = read_landed_json(spark, str(path), "team_feed").collect()
-    assert [r["results"] for r in rows] == [1, 0, None]
-    assert rows[0]["response"][0]["team"]["name"] == "A" and rows[2]["_corrupt_record"] is not None
-
-
 def test_clone_empty_keeps_columns_and_layout(spark, tmp_path):
     from feedloom.sources.warehouse import STANDINGS, Warehouse
     wh = Warehouse(spark, "clone_test", str(tmp_path / "wh"))
