@@ -25,6 +25,7 @@ from feedloom.plans.history import latest_run
 from feedloom.plans.quarantine import envelope_quarantine
 from feedloom.plans.requests import DEFAULT_COUNTRY, chosen_fetches, league_envelopes, requests_of
 from feedloom.session import fresh_subdir, materialize
+from feedloom.sources.jdbc import JDBC_DRIVER_DERBY, jdbc_append
 from feedloom.sources.landing import read_table
 from feedloom.sources.warehouse import (CONTRACTS, COUNTRYS, RUN_ID, STANDINGS, TEAMS, VENUES, Col,
                                         TableContract, Warehouse)
@@ -391,24 +392,6 @@ def set_up_warehouse(wh: Warehouse) -> DataFrame:
     return wh.spark.createDataFrame(rows, "table string, position int, column string, type string, max_length int, rows bigint")
 
 
-JDBC_DRIVER_DERBY = "org.apache.derby.jdbc.EmbeddedDriver"
-
-
-def _jdbc_types(contract: TableContract) -> str:
-    """Typed columns for table creation over JDBC; strings keep the dialect's unbounded text type."""
-    sql_type = {"BIGINT": "BIGINT", "INT": "INTEGER"}
-    return ", ".join(f"{c.name} {sql_type[c.type]}" for c in contract.all_columns if c.type in sql_type)
-
-
-def jdbc_append(df: DataFrame, url: str, table: str, contract: TableContract, driver: str,
-                batch_size: int = 1000, connections: int = 4) -> None:
-    """Append by column name over JDBC in batches, creating the table with typed columns if missing."""
-    (contract.conform(df).repartition(connections).write.format("jdbc").mode("append")
-     .option("url", url).option("dbtable", table).option("driver", driver)
-     .option("batchsize", batch_size).option("numPartitions", connections)
-     .option("createTableColumnTypes", _jdbc_types(contract)).save())
-
-
 def jdbc_warehouse_append(spark: SparkSession, base: str, country: str | None = DEFAULT_COUNTRY,
                           url: str | None = None, schema: str = "WAREHOUSE",
                           driver: str = JDBC_DRIVER_DERBY) -> DataFrame:
