@@ -30,12 +30,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedloom.functions.envelope import ENTRY_SCHEMAS, decode
+from feedloom.operators.calendar import PER_DAY, PER_MINUTE, call_calendar
 from feedloom.operators.latest import latest_by
 from feedloom.plans.requests import DEFAULT_COUNTRY, requests_of
 from feedloom.session import materialize, path_exists
 
-DAILY_QUOTA = 100  # calls the API allows per day
-PER_MINUTE = 10  # calls the API allows per minute
+DAILY_QUOTA = PER_DAY
 ENDPOINT_FEEDS = {"leagues": "league_feed", "teams": "team_feed", "standings": "standing_feed"}
 
 CALL_SCHEMA = "endpoint string, run_id bigint, request_seq int, league_id bigint, season int, attempt int"
@@ -175,19 +175,24 @@ def collect_run(spark: SparkSession, transport: Transport, root: str, run_id: in
     return out
 
 
-def retry_failed(spark: SparkSession, transport: Transport, failed: DataFrame, root: str, budget: int | None = DAILY_QUOTA,
-                 partitions: int = 4, calls_per_minute: float = PER_MINUTE) -> DataFrame:
-    """Send each failed request (see :func:`feedloom.plans.requests.failed_requests`) again, once, and land the answers.
-
-    What the day's quota leaves no room for stays failed until the next day's retry, the oldest first; ``budget``
-    None knows no quota. Returns the landed rows with the number of the attempt.
-    """
+def plan_retries(spark: SparkSession, failed: DataFrame, root: str, budget: int = DAILY_QUOTA) -> DataFrame:
+    """A call for each failed request (see :func:`feedloom.plans.requests.failed_requests`), the oldest first, with the
+    day and minute in which its turn comes. Calls landed today count for the first day."""
     endpoints = F.create_map(*[F.lit(x) for endpoint, feed in ENDPOINT_FEEDS.items() for x in (feed, endpoint)])
     calls = failed.select(endpoints[F.col("source")].alias("endpoint"), "run_id", F.lit(None).cast("int").alias("request_seq"),
                           "league_id", "season", F.col("attempts").cast("int").alias("attempt"), "last_fetched_at")
-    if budget is not None:
-        left = budget - calls_landed_on(spark, root, datetime.now(timezone.utc).date())
-        calls = calls.orderBy("last_fetched_at").limit(max(0, left))
-    answers = materialize(fetch(calls.drop("last_fetched_at"), transport, partitions, calls_per_minute), "retried")
+    used = calls_landed_on(spark, root, datetime.now(timezone.utc).date())
+    order = [F.col(c) for c in ("last_fetched_at", "endpoint", "run_id", "league_id", "season")]
+    return call_calendar(calls, order, budget, used=min(used, budget)).drop("last_fetched_at", "call_no")
+
+
+def send_planned(planned: DataFrame, transport: Transport, root: str, days: int | None = 1, partitions: int = 4,
+                 calls_per_minute: float = PER_MINUTE) -> DataFrame:
+    """Send the calls planned for the first ``days`` (None: all of them, for a stand-in without limits), once, and land the answers.
+
+    What is planned for later stays failed, for the next day's retry. Returns the landed rows with the number of the attempt.
+    """
+    due = planned if days is None else planned.where(F.col("day") <= days)
+    answers = materialize(fetch(due.drop("day", "minute"), transport, partitions, calls_per_minute), "retried")
     land(answers, root)
     return answers
