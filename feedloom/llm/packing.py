@@ -72,6 +72,9 @@ class PartTokenizer(dict):
     def __init__(self, vocabulary: str) -> None:
         super().__init__()
         self.encode = load_encoding(vocabulary).encode_ordinary
+        with open(vocabulary, encoding="utf-8") as file:
+            self.special = {t["content"]: array("I", [t["id"]]).tobytes() for t in json.load(file)["added_tokens"]}
+        self.special_text = re.compile("|".join(map(re.escape, self.special)) or r"(?!)")
 
     def __missing__(self, part: str) -> bytes:
         if len(self) >= self.MOST:
@@ -80,6 +83,14 @@ class PartTokenizer(dict):
         return ids
 
     def ids(self, text: str) -> bytes:
+        """The text's ids; where it has a special token's string, that token's id."""
+        out, at = [], 0
+        for found in self.special_text.finditer(text):
+            out += self._ordinary(text[at:found.start()]), self.special[found[0]]
+            at = found.end()
+        return b"".join([*out, self._ordinary(text[at:])])
+
+    def _ordinary(self, text: str) -> bytes:
         return b"".join(map(self.__getitem__, [text] if OTHER_SPACE.search(text) else PART.findall(text)))
 
 
@@ -141,7 +152,8 @@ def plan_packs(histogram: dict[int, int], size: int = SEQUENCE_TOKENS) -> list[t
 def pack(docs: DataFrame, vocabulary: str) -> DataFrame:
     """Cut and pack ``docs`` (``doc_id``, ``text``) into sequences of at most 2,048 tokens.
 
-    Every document is tokenized whole and closed with id 1; a null text is an empty one. Documents longer than a
+    Every document is tokenized whole and closed with id 1; a null text is an empty one. A special token's string in a text
+    gives that token. Documents longer than a
     sequence are cut into full sequences and a rest. Returns a row for each piece: ``doc_id``, ``start`` (the
     document's tokens before it), ``length``, ``ids_crc32`` (of the ids as little-endian 32-bit numbers), ``doc_tokens``,
     ``sequence_id`` and ``offset`` (where the piece starts in its sequence; pieces lie side by side from 0). Repeated

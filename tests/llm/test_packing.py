@@ -28,15 +28,18 @@ def whole(vocabulary):
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(vocabulary)
-    tokenizer.encode_special_tokens = True
     return lambda text: np.array(tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
 
+@pytest.fixture(scope="module")
+def tokenizer(vocabulary) -> PartTokenizer:
+    return PartTokenizer(vocabulary)
+
+
 @settings(max_examples=300, deadline=None)
-@given(text=st.text(st.sampled_from("ab' s\n\t\r1²3.,)é×ßж_  ́語<|>"), max_size=25))
-def test_cutting_a_text_does_not_change_its_tokens(vocabulary, whole, text):
-    tokenizer = test_cutting_a_text_does_not_change_its_tokens.__dict__.setdefault("tokenizer", PartTokenizer(vocabulary))
-    assert tokenizer.ids(text) == whole(text)
+@given(parts=st.lists(st.sampled_from([*"ab' s\n\t\r1²3.,)é×ßж_  ́語<|>", "<|endoftext|>"]), max_size=25))
+def test_cutting_a_text_does_not_change_its_tokens(tokenizer, whole, parts):
+    assert tokenizer.ids("".join(parts)) == whole("".join(parts))
 
 
 def test_pieces_give_back_every_document(spark, vocabulary, whole):
