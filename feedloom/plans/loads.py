@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from feedloom.operators.contract import assert_clean, audit
 from feedloom.operators.keys import sequential_ids
+from feedloom.operators.latest import earliest_by
 from feedloom.operators.upsert import delete_insert, delete_insert_runs
 from feedloom.plans import tables as T
 from feedloom.plans.feeds import declared_team_count
@@ -27,7 +28,7 @@ from feedloom.plans.requests import DEFAULT_COUNTRY, chosen_fetches, league_enve
 from feedloom.session import fresh_subdir, materialize
 from feedloom.sources.jdbc import JDBC_DRIVER_DERBY, jdbc_append
 from feedloom.sources.landing import read_table
-from feedloom.sources.warehouse import (CONTRACTS, COUNTRYS, RUN_ID, STANDINGS, TEAMS, VENUES, Col,
+from feedloom.sources.warehouse import (CONTRACTS, COUNTRYS, LEAGUES, RUN_ID, STANDINGS, TEAMS, VENUES, Col,
                                         TableContract, Warehouse)
 
 TABLE_ORDER = ["leagues", "teams", "venues", "countrys", "standings"]
@@ -273,6 +274,28 @@ def staged_upsert_load(spark: SparkSession, base: str, country: str | None = DEF
     return _table_counts(wh, finals, "rows_after")
 
 
+def league_season_accumulation(spark: SparkSession, base: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """Add every run's leagues to final_leagues, one row for each league and season, published as one new version.
+
+    A run sets a row for each season that it lists (the first place in the listing counts) and replaces all rows of that
+    league and season; other rows stay. ``source_run_id`` is the run that last set a row, null for rows kept from before.
+    """
+    wh = warehouse or new_warehouse(spark, "seasons")
+    if not wh.exists("final_leagues"):
+        wh.publish("final_leagues", _target(spark, base, "leagues").withColumn("source_run_id", F.lit(None).cast("bigint")))
+    entries = league_envelopes(spark, base).select("run_id", "env_fetched_at", F.posexplode("entries").alias("pos", "e"))
+    seasons = entries.select("run_id", "env_fetched_at", "pos", "e", F.posexplode("e.seasons").alias("season_pos", "s")).select(
+        "run_id", "env_fetched_at", "pos", "season_pos", F.col("run_id").alias("source_run_id"), F.col("e.league.id").alias("idLeague"),
+        F.col("e.league.name").alias("name"), F.coalesce("e.country.code", F.lit(T.NULL_COUNTRY_CODE)).alias("codeCountry"),
+        F.col("e.league.logo").alias("logo"), F.col("s.year").alias("season"), F.col("e.league.type").alias("type"),
+        F.col("s.start").alias("startLeague"), F.col("s.end").alias("endLeague"))
+    keys, order = ["idLeague", "season"], ["env_fetched_at", "run_id"]
+    columns = [*LEAGUES.names, "source_run_id"]
+    staged = earliest_by(seasons.dropna(subset=keys), [*order, *keys], ["pos", "season_pos"], [c for c in columns if c not in keys])
+    wh.publish("final_leagues", delete_insert_runs(wh.table("final_leagues"), staged.select(*columns, *order), keys, order).select(*columns))
+    return wh.table("final_leagues")
+
+
 # ---------------------------------------------------------------- standings layouts
 
 ROWS_PER_BUCKET = 1_000_000
