@@ -12,6 +12,7 @@ follow from the lengths of the matches and of the text between them.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,23 +34,61 @@ ALPHABET = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-"
 SPAN = "struct<start:int,rank:int,end:int,kind:string>"
 
 
-def _matches(text: Column, rank: int, kind: str, pattern: str, group: int, least: int) -> Column:
-    """All matches of one pattern as spans, those with a too short group left out."""
+BLOCK = 512  # steps of a walk whose results are gathered together
+
+
+def _bound(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body`` of a value that is computed once, however often ``body`` names it."""
+    return F.get(F.transform(F.array(value), body), 0)
+
+
+def _walk(items: Column, step: Callable[[Column, Column], tuple[Column, Column]], kind: str) -> Column:
+    """Go through an array with a running position from 0: ``step`` gives the next position and an array of results.
+
+    Appending copies an array, so results are gathered in blocks: the time grows with the number of items, not its square.
+    """
+    none = F.array().cast(f"array<{kind}>")
+
+    def one(acc: Column, item: Column) -> Column:
+        at, found = step(acc["at"], item)
+        return F.struct(at.cast("int").alias("at"), F.concat(acc["found"], found).alias("found"))
+
+    def block(done: Column, first: Column) -> Column:
+        at = F.coalesce(F.get(done, F.size(done) - 1)["at"], F.lit(0))
+        return F.array_append(done, F.aggregate(F.slice(items, first, F.lit(BLOCK)), F.struct(at.alias("at"), none.alias("found")), one))
+
+    firsts = F.sequence(F.lit(1), F.size(items), F.lit(BLOCK))
+    blocks = F.aggregate(firsts, F.array().cast(f"array<struct<at:int,found:array<{kind}>>>"), block)
+    return F.when(F.size(items) > 0, F.flatten(F.transform(blocks, lambda b: b["found"]))).otherwise(none)
+
+
+def _matches(text: Column, rank: int, kind: str, pattern: str, group: int, least: int,
+             judge: Callable[[Column], Column] = lambda hit: F.lit(True)) -> Column:
+    """All matches of one pattern as spans, without those with a too short group or that ``judge`` rejects."""
     found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     counted = F.regexp_extract_all(text, F.lit(pattern), F.lit(group)) if group else found
     steps = F.arrays_zip(F.split(text, pattern, -1).alias("gap"), found.alias("hit"), counted.alias("part"))
 
-    def step(acc: Column, x: Column) -> Column:
-        start = acc["at"] + F.length(x["gap"])
+    def step(at: Column, x: Column) -> tuple[Column, Column]:
+        start = at + F.length(x["gap"])
         end = start + F.length(x["hit"])
         span = F.struct(start.alias("start"), F.lit(rank).alias("rank"), end.alias("end"), F.lit(kind).alias("kind"))
         # the last gap has no match after it
-        spans = F.when(F.length(x["part"]) >= least, F.array_append(acc["spans"], span)).otherwise(acc["spans"])
-        return F.struct(F.coalesce(end, start).alias("at"), spans.alias("spans"))
+        kept = F.when((F.length(x["part"]) >= least) & judge(x["hit"]), F.array(span)).otherwise(F.array()).cast(f"array<{SPAN}>")
+        return F.coalesce(end, start), kept
 
-    none = F.array().cast(f"array<{SPAN}>")
-    walked = F.aggregate(steps, F.struct(F.lit(0).alias("at"), none.alias("spans")), step, lambda acc: acc["spans"])
-    return F.when(F.size(found) > 0, walked).otherwise(none)
+    return F.when(text.rlike(pattern), _bound(steps, lambda s: _walk(s, step, SPAN))).otherwise(F.array().cast(f"array<{SPAN}>"))
+
+
+def _replaced(text: Column, spans: Column, filling: Callable[[Column, Column], Column]) -> Column:
+    """The text with ``filling(span, covered)`` in place of each span; ``covered`` is the end of all earlier ones."""
+    def replace(chars: Column) -> Column:
+        between = lambda start, end: F.array_join(F.slice(chars, start + 1, F.greatest(end - start, F.lit(0))), "")
+        step = lambda at, span: (F.greatest(at, span["end"]), F.array(F.concat(between(at, span["start"]), filling(span, at))))
+        rest = between(F.array_max(F.transform(spans, lambda span: span["end"])), F.size(chars))
+        return F.concat(F.array_join(_walk(spans, step, "string"), ""), rest)
+
+    return F.when(F.size(spans) > 0, _bound(F.regexp_extract_all(text, F.lit("(?s)."), F.lit(0)), replace)).otherwise(text)
 
 
 def base_spans(text: Column) -> Column:
@@ -124,48 +163,22 @@ def find_secrets(docs: DataFrame, weights: list[float], threshold: float = 0.5)
     """
     text = F.coalesce(F.col("text"), F.lit(""))
     table = F.split(F.lit(",".join(f"{w:.4f}" for w in weights)), ",").cast("array<double>")  # folded into a constant
-    found = docs.withColumns({"base": base_spans(text), "spans": _matches(text, len(PATTERNS), RANDOM, TOKEN, 0, LEAST_LENGTH)})
+    found = docs.withColumn("base", base_spans(text))
 
-    def is_random(span: Column) -> Column:
-        token = F.substring(F.col("text"), span["start"] + 1, span["end"] - span["start"])
+    def is_random(token: Column) -> Column:
         ratio = F.aggregate(_pairs(token), F.lit(0.0), lambda s, pair: s + F.get(table, pair))
         varied = F.size(F.array_distinct(F.split(token, ""))) >= LEAST_DIFFERENT
         return varied & (ratio >= threshold * (F.length(token) - 1))
 
-    def apart(span: Column) -> Column:
-        return ~F.exists("base", lambda b: (b["start"] < span["end"]) & (span["start"] < b["end"]))
-
-    def part(span: Column, start: Column, end: Column) -> Column:
-        cut = F.struct(start.alias("start"), span["rank"].alias("rank"), end.alias("end"), span["kind"].alias("kind"))
-        return F.when(end - start >= LEAST_LENGTH, F.array(cut)).otherwise(F.array()).cast(f"array<{SPAN}>")
-
-    def outside(span: Column) -> Column:
-        """The parts of a token between the fixed patterns' matches."""
-
-        def step(acc: Column, b: Column) -> Column:
-            more = F.concat(acc["parts"], part(span, acc["at"], F.least(b["start"], span["end"])))
-            return F.struct(F.greatest(acc["at"], b["end"]).alias("at"), more.alias("parts"))
-
-        begin = F.struct(span["start"].alias("at"), F.array().cast(f"array<{SPAN}>").alias("parts"))
-        return F.aggregate("base", begin, step, lambda acc: F.concat(acc["parts"], part(span, acc["at"], span["end"])))
-
-    parts = F.flatten(F.transform("spans", lambda span: F.when(apart(span), F.array(span)).otherwise(outside(span))))
-    added = F.filter(parts, is_random)
+    # spaces end a token, so with them in place of the patterns' matches, tokens are what the patterns leave
+    blank = lambda span, covered: F.repeat(F.lit(" "), F.greatest(span["end"] - F.greatest(span["start"], covered), F.lit(0)))
+    added = _bound(_replaced(text, F.col("base"), blank), lambda rest: _matches(rest, len(PATTERNS), RANDOM, TOKEN, 0, LEAST_LENGTH, is_random))
     return found.withColumn("spans", F.array_sort(F.concat("base", added)))
 
 
 def redact(text: Column, spans: Column, mark: str = "[SECRET]") -> Column:
     """The text with every span replaced by ``mark``; spans that overlap are replaced once."""
-
-    def step(acc: Column, span: Column) -> Column:
-        gap = F.substring(text, acc["at"] + 1, span["start"] - acc["at"])
-        more = F.when(span["start"] >= acc["at"], F.concat(acc["text"], gap, F.lit(mark))).otherwise(acc["text"])
-        return F.struct(F.greatest(acc["at"], span["end"]).alias("at"), more.alias("text"))
-
-    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("text"))
-    done = F.aggregate(spans, start, step,
-                       lambda acc: F.concat(acc["text"], F.substring(text, acc["at"] + 1, F.length(text))))
-    return F.when(F.size(spans) > 0, done).otherwise(text)
+    return _replaced(text, spans, lambda span, covered: F.when(span["start"] >= covered, mark).otherwise(""))
 
 
 def _listed(spans: Column) -> Column:

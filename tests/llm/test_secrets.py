@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import re
+import time
 
 from pyspark.sql import functions as F
 
@@ -64,3 +65,18 @@ def test_empty_tables(spark):
     docs = _texts(spark).limit(0)
     weights = learn_weights(sample_tokens(docs))
     assert set(weights) == {0.0} and find_secrets(docs, weights).count() == 0
+
+
+def test_long_texts_with_many_matches(spark):
+    """Every line has a made-up digest; time must not grow with the square of their number."""
+    rng = random.Random(2)
+    took = []
+    for lines in (4_000, 40_000):
+        text = "".join(f"{rng.getrandbits(128):032x}  𝄞 file-{i}\n" for i in range(lines))
+        docs = spark.createDataFrame([(1, text)], "doc_id long, text string")
+        start = time.monotonic()
+        row = find_secrets(docs, [0.0] * 67 * 67, threshold=1.0).select("base", redact(F.col("text"), F.col("spans")).alias("clean")).first()
+        took.append(time.monotonic() - start)
+        assert [tuple(s) for s in row["base"]] == _expected(text)
+        assert row["clean"] == re.sub("[0-9a-f]{32}", "[SECRET]", text)
+    assert took[1] < 30 * took[0]
