@@ -16,6 +16,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,14 +30,28 @@ SEGMENT_WORDS = 500_000
 PART_GRAMS = 4_000_000  # in one part of the count table, before equal ones meet
 
 
+def _packed(values: np.ndarray) -> bytes:
+    """Whole numbers, compressed: all their lowest bytes, then all the next ones, and so on. High bytes are mostly alike."""
+    return zstandard.compress(values.astype("<u8").view(np.uint8).reshape(-1, 8).T.tobytes(), 1)
+
+
+def _unpacked(data: bytes) -> np.ndarray:
+    return np.frombuffer(zstandard.decompress(data), np.uint8).reshape(8, -1).T.copy().view("<u8").ravel()
+
+
+def _steps(values: np.ndarray) -> np.ndarray:
+    """Each number less the one before; ``np.cumsum`` undoes it, also where a step is below zero and wraps around."""
+    return np.diff(values, prepend=np.uint64(0))
+
+
 def _segment(number: int, ids: list, lengths: list[int], words: list[np.ndarray]) -> pa.RecordBatch:
-    terms, tokens = np.unique(np.concatenate(words), return_inverse=True)
-    column = lambda values, kind: pa.array([values], pa.list_(kind))
+    terms, tokens, counts = np.unique(np.concatenate(words), return_inverse=True, return_counts=True)
+    # frequent terms get small numbers, and terms about as frequent stay sorted: both take less room
+    order = np.lexsort((terms, -np.log2(counts).astype(np.int64)))
     return pa.RecordBatch.from_arrays([
-        pa.array([(TaskContext.get().partitionId() << 32) + number], pa.int64()), column(ids, pa.int64()),
-        column(np.array(lengths, np.int32), pa.int32()), column(terms.view(np.int64), pa.int64()),
-        column(tokens.astype(np.uint16).view(np.int16), pa.int16()), column((tokens >> 16).astype(np.int8), pa.int8())],
-        ["segment", "doc_ids", "lengths", "terms", "tokens", "high_tokens"])
+        pa.array([(TaskContext.get().partitionId() << 32) + number], pa.int64()), pa.array([ids], pa.list_(pa.int64())),
+        pa.array([np.array(lengths, np.int32)], pa.list_(pa.int32())), pa.array([_packed(_steps(terms[order]))], pa.binary()),
+        pa.array([_packed(np.argsort(order)[tokens])], pa.binary())], ["segment", "doc_ids", "lengths", "terms", "tokens"])
 
 
 def _gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -59,40 +74,40 @@ def _array(batch: pa.RecordBatch, name: str, row: int) -> np.ndarray:
     return batch.column(name)[row].values.to_numpy()
 
 
-def _grams(batch: pa.RecordBatch, row: int, order: int) -> tuple[np.ndarray, list[np.ndarray], np.ndarray]:
+def _grams(batch: pa.RecordBatch, row: int, order: int, parts: int) -> tuple[np.ndarray, list[np.ndarray], np.ndarray]:
     """Document lengths, the n-gram that ends at each word for each n, and where the word stands in its document."""
     lengths = _array(batch, "lengths", row)
-    # most segments have few enough terms for 16 bits, so the high bits take hardly any room
-    tokens = _array(batch, "tokens", row).view(np.uint16) + (_array(batch, "high_tokens", row).astype(np.int64) << 16)
-    words = _array(batch, "terms", row).view(np.uint64)[tokens]
+    words = np.cumsum(_unpacked(batch.column("terms")[row].as_py()))[_unpacked(batch.column("tokens")[row].as_py())]
     place = np.arange(len(words)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
     grams = [np.concatenate([np.zeros(min(n - 1, len(words)), np.uint64), gram_ids(words, n)]) for n in range(1, order + 1)]
-    return lengths, grams, place
+    return lengths, [gram >> _spare_bits(parts) for gram in grams], place
+
+
+def _spare_bits(parts: int) -> np.uint64:
+    """How many bits of a 64-bit id can go, so that 48 still tell the n-grams of one part from each other."""
+    return np.uint64(max(0, 16 - parts.bit_length()))
 
 
-def _asked(grams: list[np.ndarray], place: np.ndarray, parts: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The distinct n-grams, their counts and their parts of the count table, sorted by part."""
+def _asked(grams: list[np.ndarray], place: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct n-grams, sorted, and their counts."""
     inside = [gram[place >= n] for n, gram in enumerate(grams)]  # without those that reach into another document
-    distinct, counts = np.unique(np.concatenate(inside), return_counts=True)
-    part = (distinct >> np.uint64(20)) % np.uint64(parts)
-    order = np.argsort(part, kind="stable")
-    return distinct[order], counts[order], part[order].astype(np.int64)
+    return np.unique(np.concatenate(inside), return_counts=True)
 
 
 def _ask(order: int, parts: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in range(batch.num_rows):
-                _, grams, place = _grams(batch, row, order)
-                distinct, counts, part = _asked(grams, place, parts)
+                _, grams, place = _grams(batch, row, order, parts)
+                distinct, counts = _asked(grams, place)
+                # equal slices of the range of ids, so that sorted n-grams are sorted by part as well
+                part = ((distinct >> (np.uint64(32) - _spare_bits(parts))) * np.uint64(parts)) >> np.uint64(32)
                 names, starts = np.unique(part, return_index=True)
-                offsets = pa.array(np.append(starts, len(part)), pa.int32())
-                lists = lambda values, kind: pa.ListArray.from_arrays(offsets, pa.array(values, kind))
+                pieces = lambda values, code: pa.array([code(piece) for piece in np.split(values, starts[1:])][:len(names)], pa.binary())
                 yield pa.RecordBatch.from_arrays([
-                    pa.array(names, pa.int64()), pa.array([batch.column("segment")[row].as_py()] * len(names), pa.int64()),
-                    lists(distinct.astype(np.uint32).view(np.int32), pa.int32()),
-                    lists((distinct >> np.uint64(32)).astype(np.uint16).view(np.int16), pa.int16()),
-                    lists(counts, pa.int32())], ["part", "segment", "grams", "high_grams", "counts"])
+                    pa.array(names.astype(np.int64)), pa.array([batch.column("segment")[row].as_py()] * len(names), pa.int64()),
+                    pieces(distinct, lambda piece: _packed(_steps(piece))), pieces(counts, _packed)],
+                    ["part", "segment", "grams", "counts"])
     return ask
 
 
@@ -101,28 +116,25 @@ def _answer(table: pa.Table) -> pa.Table:
 
     Most n-grams occur in one segment only, and zeros take hardly any room.
     """
-    flat = lambda name: table.column(name).combine_chunks().flatten().to_numpy()
-    grams = flat("grams").view(np.uint32) + (flat("high_grams").view(np.uint16).astype(np.uint64) << np.uint64(32))
-    _, inverse = np.unique(grams, return_inverse=True)
-    others = (np.bincount(inverse, flat("counts"))[inverse] - flat("counts")).astype(np.int64)
-    sizes = table.column("grams").combine_chunks().value_lengths().to_numpy()
-    offsets = pa.array(np.concatenate([[0], np.cumsum(sizes)]), pa.int32())
+    asked = [np.cumsum(_unpacked(piece)) for piece in table.column("grams").to_pylist()]
+    counts = np.concatenate([_unpacked(piece) for piece in table.column("counts").to_pylist()]).astype(np.int64)
+    _, inverse = np.unique(np.concatenate(asked), return_inverse=True)
+    others = np.bincount(inverse, counts)[inverse].astype(np.int64) - counts
+    ends = np.cumsum([len(piece) for piece in asked])
     return pa.table({"segment": table.column("segment"), "part": table.column("part"),
-                     "others": pa.ListArray.from_arrays(offsets, pa.array(others, pa.int64()))})
+                     "others": pa.array([_packed(piece) for piece in np.split(others, ends[:-1])], pa.binary())})
 
 
 def _score(order: int, parts: int, corpus_words: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in range(batch.num_rows):
-                lengths, grams, place = _grams(batch, row, order)
+                lengths, grams, place = _grams(batch, row, order, parts)
                 logs = np.zeros(len(place))
                 if len(place):
-                    distinct, own, _ = _asked(grams, place, parts)
+                    distinct, own = _asked(grams, place)
                     answers = sorted(batch.column("answers")[row].as_py(), key=lambda a: a["part"])
-                    totals = own + np.concatenate([np.array(a["others"]) for a in answers])
-                    by_gram = np.argsort(distinct)
-                    distinct, totals = distinct[by_gram], totals[by_gram]
+                    totals = own + np.concatenate([_unpacked(a["others"]) for a in answers]).astype(np.int64)
                     count = lambda gram: totals[np.minimum(np.searchsorted(distinct, gram), len(distinct) - 1)]
                     context = count(grams[0])
                     logs = np.log10(context / corpus_words)
@@ -144,15 +156,16 @@ def backoff_scores(docs: DataFrame, order: int = 2) -> DataFrame:
     Returns a row for each row of ``docs``: ``doc_id``, ``n_words``, ``log_score`` (the sum of the words' base-10
     logarithms) and ``mean_log_score`` (for each word; null without words). Words are lower-cased letters and digits.
     Null and empty texts have no words, repeated rows count and are scored each, and other columns are ignored. An
-    n-gram is known by 48 bits of a hash within its part of the count table.
+    n-gram is known by 48 bits of a hash within its part of the count table. One of two words
+    or more that occurs only once in ``docs`` counts as unknown. A very long text is held whole by one task.
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("binary").alias("text"))
     segments = materialize(texts.mapInArrow(
-        _gather, "segment long, doc_ids array<long>, lengths array<int>, terms array<long>, tokens array<smallint>, high_tokens array<tinyint>"), "segments")
+        _gather, "segment long, doc_ids array<long>, lengths array<int>, terms binary, tokens binary"), "segments")
     corpus_words = segments.agg(F.sum(F.aggregate("lengths", F.lit(0).cast("long"), lambda s, n: s + n))).first()[0] or 1
-    parts = math.ceil(order * corpus_words / PART_GRAMS)
-    asked = segments.mapInArrow(_ask(order, parts), "part long, segment long, grams array<int>, high_grams array<smallint>, counts array<int>")
-    answers = asked.groupBy("part").applyInArrow(_answer, "segment long, part long, others array<long>")
+    parts = max(1, math.ceil(order * corpus_words / PART_GRAMS))
+    asked = segments.mapInArrow(_ask(order, parts), "part long, segment long, grams binary, counts binary")
+    answers = asked.groupBy("part").applyInArrow(_answer, "segment long, part long, others binary")
     answers = answers.groupBy("segment").agg(F.collect_list(F.struct("part", "others")).alias("answers"))
     scored = segments.join(answers, "segment", "left").mapInArrow(
         _score(order, parts, corpus_words), "doc_id long, n_words long, log_score double")
