@@ -26,7 +26,7 @@ from feedloom.session import materialize
 
 BACKOFF = 0.4
 LEAST_COUNT = 2  # a longer n-gram that occurs less often is unknown; words are always known
-SEGMENT_WORDS = 500_000
+SEGMENT_WORDS = 1_000_000  # the more a segment holds, the fewer n-grams are asked for twice
 PART_GRAMS = 4_000_000  # in one part of the count table, before equal ones meet
 
 
