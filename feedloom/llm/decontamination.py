@@ -27,6 +27,7 @@ from feedloom.session import materialize
 WINDOW_WORDS = 10
 SEGMENT_WORDS = 500_000
 BLOCK_BYTES = 2 << 20  # of benchmark text that is sent to every executor at a time
+CANDIDATES = 2_000_000  # places in a segment that are compared at a time
 
 def _segment(number: int, ids: list, lengths: list[int], words: list[np.ndarray]) -> pa.RecordBatch:
     flat = np.concatenate(words) if words else np.empty(0, np.uint64)
@@ -92,18 +93,21 @@ def _lookup(windows: Windows, terms: np.ndarray, counts: np.ndarray, positions:
     begins = np.cumsum(counts) - counts
     keys = (np.repeat(np.arange(len(terms)), counts) << 32) + positions  # all lists in one, sorted by term and position
 
-    rows = np.arange(len(whole))
-    first = rank[rows, rarest[:, 0]]
-    window = np.repeat(rows, counts[first])
-    step = np.arange(len(window)) - np.repeat(np.cumsum(counts[first]) - counts[first], counts[first])
-    start = positions[begins[first][window] + step] - rarest[window, 0]
-    for k in range(1, WINDOW_WORDS):
-        place = rarest[window, k]
-        wanted = (rank[window, place] << 32) + start + place
-        at = np.minimum(np.searchsorted(keys, wanted - slop), len(keys) - 1)
-        keep = (np.abs(keys[at] - wanted) <= slop) | (k >= lengths[window])
-        window, start = window[keep], start[keep]
-    return whole[window], start
+    # a text of few distinct words has each of them very often: take windows by the slice, so that memory stays bounded
+    often = counts[rank[np.arange(len(whole)), rarest[:, 0]]]  # places of each window's rarest word
+    found = []
+    for rows in np.split(np.arange(len(whole)), np.searchsorted(np.cumsum(often), np.arange(CANDIDATES, often.sum(), CANDIDATES))):
+        window = np.repeat(rows, often[rows])
+        step = np.arange(len(window)) - np.repeat(np.cumsum(often[rows]) - often[rows], often[rows])
+        start = positions[begins[rank[window, rarest[window, 0]]] + step] - rarest[window, 0]
+        for k in range(1, WINDOW_WORDS):
+            place = rarest[window, k]
+            wanted = (rank[window, place] << 32) + start + place
+            at = np.minimum(np.searchsorted(keys, wanted - slop), len(keys) - 1)
+            keep = (np.abs(keys[at] - wanted) <= slop) | (k >= lengths[window])
+            window, start = window[keep], start[keep]
+        found.append((whole[window], start))
+    return np.concatenate([window for window, _ in found]), np.concatenate([start for _, start in found])
 
 
 def _searcher(shared, slop: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:

@@ -32,3 +32,15 @@ def test_each_stage_takes_out_what_it_should(spark, tmp_path):
     assert set(kept) == {i for i in texts if i >= 1000 or i % 5} - {1001, 1002}
     assert "[SECRET]" in kept[1003] and all(kept[i] == texts[i] for i in kept if i != 1003)
     assert {r["doc_id"] for r in corpus_pipeline.run(spark, str(tmp_path)).select("doc_id").distinct().collect()} == set(kept)
+
+
+@pytest.mark.parametrize("name, stage", corpus_pipeline.STAGES, ids=[name for name, _ in corpus_pipeline.STAGES])
+def test_no_documents_and_no_models_data(spark, tmp_path, name, stage):
+    if name == "packing" and "TOKENIZER_DIR" not in os.environ:
+        pytest.skip("TOKENIZER_DIR is not set")
+    docs = spark.createDataFrame([], "doc_id long, text string, lang string, source string, n_chars int, score double, key string")
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    spark.createDataFrame([], "doc_id long, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    spark.createDataFrame([], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    found = stage(spark, docs, str(tmp_path))
+    assert found.count() == 0 and (name == "packing" or found.columns == docs.columns)

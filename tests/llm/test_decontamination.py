@@ -2,10 +2,16 @@
 
 from __future__ import annotations
 
+import hashlib
 import random
 import re
+import tracemalloc
 
-from feedloom.llm.decontamination import contamination, drop_contaminated, find_passages, positional_index
+import numpy as np
+
+from feedloom.llm.decontamination import (Windows, _lookup, contamination, document_contamination, drop_contaminated,
+                                          find_passages, positional_index)
+from feedloom.llm.words import WordIds
 
 WORD = re.compile("[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 
@@ -83,3 +89,32 @@ def test_documents_without_an_id_are_dropped_too(spark, tmp_path):
     spark.createDataFrame([(1, "one two three")], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
     docs = spark.createDataFrame([(None, "so one two three"), (None, "one three"), (4, "one two three"), (4, "four")], "doc_id long, text string")
     assert {(r["doc_id"], r["text"]) for r in drop_contaminated(spark, docs, str(tmp_path)).collect()} == {(None, "one three"), (4, "four")}
+
+
+def test_few_distinct_words_take_bounded_memory_and_lose_nothing():
+    rng = np.random.default_rng(5)
+    names = [f"w{i}" for i in range(40)]
+    text, item = ([names[i] for i in rng.integers(0, 40, n)] for n in (40_000, 12_000))
+    item[500:530] = text[9_000:9_030]
+    ids = WordIds().of([word.encode() for word in text])
+    terms, number, counts = np.unique(ids, return_inverse=True, return_counts=True)
+    windows = Windows([("a", " ".join(item).encode())])
+    tracemalloc.start()
+    window, start = _lookup(windows, terms.view(np.int64), counts, np.argsort(number, kind="stable"), 0)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 300e6  # all places at once take over 600 MB
+    places = {tuple(text[i:i + 10]): i for i in range(len(text) - 9)}
+    want = {(i, places[tuple(item[i:i + 10])]) for i in range(len(item) - 9) if tuple(item[i:i + 10]) in places}
+    assert set(zip(window.tolist(), start.tolist())) == want and len(want) >= 21
+
+
+def test_documents_name_their_items_by_checksum(spark, tmp_path):
+    words = [f"word{i}" for i in range(40)]
+    docs = [(1, " ".join(words)), (2, "nothing of it"), (3, None)]
+    items = [(10, " ".join(words[:12])), (9, " ".join(words[20:31])), (8, "")]
+    spark.createDataFrame(docs, "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    spark.createDataFrame(items, "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    digest = lambda names: hashlib.sha256(names.encode()).hexdigest()
+    assert sorted(map(tuple, document_contamination(spark, str(tmp_path)).collect())) == [
+        (1, 40, 23, 2, digest("10,9"), True), (2, 3, 0, 0, digest(""), False), (3, 0, 0, 0, digest(""), False)]

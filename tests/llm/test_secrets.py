@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import hashlib
 import random
 import re
 import time
 
 from pyspark.sql import functions as F
 
-from feedloom.llm.secrets import find_secrets, learn_weights, redact, redact_documents, sample_tokens
+from feedloom.llm.secrets import document_secrets, find_secrets, learn_weights, redact, redact_documents, sample_tokens
 
 ASSIGN = re.compile(r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""")
 
@@ -80,3 +81,15 @@ def test_long_texts_with_many_matches(spark):
         assert [tuple(s) for s in row["base"]] == _expected(text)
         assert row["clean"] == re.sub("[0-9a-f]{32}", "[SECRET]", text)
     assert took[1] < 30 * took[0]
+
+
+def test_documents_list_their_secrets_by_place(spark, tmp_path):
+    texts = ["é token: abcdef12 and " + "0af3" * 7, "password=hunter22, AKIA" + "Q7" * 9, "nothing", "", None]
+    spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    found = {r["doc_id"]: r for r in document_secrets(spark, str(tmp_path)).collect()}
+    for i, text in enumerate(texts):
+        want = [f"{kind}:{start}:{end}" for start, _, end, kind in _expected(text or "")]
+        assert found[i]["base_sha256"] == hashlib.sha256(",".join(want).encode()).hexdigest()
+        assert [found[i][f"n_{kind}"] for kind in ("assign", "access", "hex")] == [
+            sum(w.startswith(kind) for w in want) for kind in ("assign", "access", "hex")]
+        assert set(want) <= set(found[i]["spans"].split(",")) | {""}

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import random
 
-from feedloom.llm.url_filter import CRAWL_RULES, HostPathTrie, Rule, judge_urls
+from feedloom.llm.url_filter import CRAWL_RULES, HostPathTrie, Rule, judge_urls, page_url_verdicts
 
 
 def _expected(rules, host, path):
@@ -43,3 +43,12 @@ def test_verdicts_of_urls(spark):
     assert len(found) == len(rows)
     assert all((r["host"], r["path"], r["rule"], r["verdict"]) == urls[r["url"]] for r in found)
     assert judge_urls(pages.limit(0), "url", []).count() == 0
+
+
+def test_rules_of_the_crawl(spark, tmp_path):
+    urls = ["https://WWW.Example.com/en/a?b", "http://m.example.com/en/a", "http://a.net/es/x#y", "http://a.net/de/x", None]
+    spark.createDataFrame(list(enumerate(urls)), "page_id long, url string").write.parquet(f"{tmp_path}/pages.parquet")
+    found = sorted(map(tuple, page_url_verdicts(spark, str(tmp_path)).select("page_id", "host", "path", "rule", "verdict").collect()))
+    assert found[:3] == [(0, "www.example.com", "/en/a", "www.example.com/en/", "allow"),
+                         (1, "m.example.com", "/en/a", "example.com/en/", "block"), (2, "a.net", "/es/x", "net/es/", "block")]
+    assert [r[:4] for r in found[3:]] == [(3, "a.net", "/de/x", None), (4, "", "", None)]
