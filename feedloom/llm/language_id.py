@@ -173,8 +173,8 @@ def identify_languages(docs: DataFrame, model: Model) -> DataFrame:
     """Predict the language of ``docs`` (``doc_id``, ``text``): rows (doc_id, lang_pred, score), one for each document.
 
     ``score`` is the expected share of the text's words in that language. Null texts, texts without a letter and
-    any text under a model without languages are ``und`` with score 0. Repeated rows are each reported, and
-    other columns are ignored.
+    any text under a model without languages are ``und`` with score 0. Of languages that tie, the first one in
+    ``model.languages`` is taken. Repeated rows are each reported, and other columns are ignored.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
@@ -198,6 +198,7 @@ def train_on_documents(docs: DataFrame) -> Model:
     """Learn from ``lang`` and ``text`` of documents that aren't held out, chosen by a hash.
 
     They are 3,000 of all documents and the first 30 of each language. A language with fewer is learned from repeated ones.
+    Each document teaches by ``SAMPLE_WORDS`` consecutive words, from a place that its hash names.
     """
     known = docs.where("lang is not null and text is not null").where(~held_out()).select(
         "lang", F.lower("text").cast("binary").alias("text"), F.xxhash64("doc_id").alias("place"))
