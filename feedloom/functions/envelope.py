@@ -63,22 +63,32 @@ def _with_text(value: Column, kind: DataType) -> Column:
     return F.when(value.isNotNull(), F.struct(*[_with_text(value[f.name], f.dataType).alias(f.name) for f in kind.fields]))
 
 
+def _parsed(members: list[StructField]) -> Column:
+    """``body`` (the given members) and ``_corrupt_record`` of a response's text.
+
+    ``body`` is null unless the text is one JSON object and nothing else: it is read as the member of another object,
+    where text behind it is an error.
+    """
+    record = StructType([StructField("body", StructType(members)), StructField("_corrupt_record", StringType())])
+    return F.from_json(F.concat(F.lit('{"body":'), "body", F.lit("}")), record, {"columnNameOfCorruptRecord": "_corrupt_record"})
+
+
+def _each_entry() -> Column:
+    """The entries one by one, for a ``response`` array that holds more than objects."""
+    return F.from_json("body", "STRUCT<response: ARRAY<VARIANT>>")["response"]
+
+
 def with_envelope(feed: DataFrame, entry_schema: str) -> DataFrame:
     """Add ``parsed`` and ``env`` (results, response) to a landing frame.
 
     ``parsed`` has the raw ``body`` and ``_corrupt_record``, which is set when the text or any number isn't as expected.
-    ``parsed.body`` is null unless the text is one JSON object and nothing else: it is read as the member of another
-    object, where text behind it is an error. ``errors`` stays a variant, so a text differs from an array. An entry of
-    ``response`` that isn't an object has only null fields and spoils no other entry.
+    ``errors`` stays a variant, so a text differs from an array. An entry of ``response`` that isn't an object has only
+    null fields and spoils no other entry.
     """
     entry = StructType.fromDDL(f"e {entry_schema}")["e"].dataType
-    envelope = StructType([StructField("results", LongType()), StructField("errors", VariantType()),
-                           StructField("response", ArrayType(_read_as(entry)))])
-    record = StructType([StructField("body", envelope), StructField("_corrupt_record", StringType())])
-    found = feed.withColumn("parsed", F.from_json(F.concat(F.lit('{"body":'), "body", F.lit("}")), record,
-                                                  {"columnNameOfCorruptRecord": "_corrupt_record"}))
-    each = F.from_json("body", "STRUCT<response: ARRAY<VARIANT>>")["response"]
-    mixed = F.transform(each, lambda e: F.from_json(F.to_json(e), _read_as(entry)))
+    found = feed.withColumn("parsed", _parsed([StructField("results", LongType()), StructField("errors", VariantType()),
+                                               StructField("response", ArrayType(_read_as(entry)))]))
+    mixed = F.transform(_each_entry(), lambda e: F.from_json(F.to_json(e), _read_as(entry)))
     response = F.coalesce("parsed.body.response", F.when(F.col("parsed.body").isNotNull(), mixed))
     return found.withColumn("env", F.struct(F.col("parsed.body.results").alias("results"),
                                             _with_text(response, ArrayType(entry)).alias("response")))
@@ -103,6 +113,17 @@ def decode(feed: DataFrame, entry_schema: str) -> DataFrame:
         "body_chars", F.char_length("body").cast("bigint")).drop("parsed")
 
 
+def with_usable(feed: DataFrame) -> DataFrame:
+    """Add ``usable`` as :func:`decode` does, without decoding any entry: enough to choose between calls."""
+    if "usable" in feed.columns:
+        return feed
+    outline = _parsed([StructField("errors", VariantType()),
+                       StructField("response", ArrayType(StructType([StructField("league", StructType([]))])))])
+    listed = F.col("outline.body.response").isNotNull() | (F.col("outline.body").isNotNull() & _each_entry().isNotNull())
+    usable = (F.col("status") == 200) & listed & ~errors_present(F.col("outline.body.errors"))
+    return feed.withColumn("outline", outline).withColumn("usable", F.coalesce(usable, F.lit(False))).drop("outline")
+
+
 def first_season(entry: Column) -> Column:
     """First listed season of a league entry, null when the list is empty or missing."""
     return F.get(entry["seasons"], 0)

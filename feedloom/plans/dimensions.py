@@ -20,8 +20,8 @@ from pyspark.sql.types import StringType
 from feedloom.functions.envelope import first_season
 from feedloom.operators.latest import earliest_by, latest_by
 from feedloom.plans import tables as T
-from feedloom.plans.requests import DEFAULT_COUNTRY, ORDER
-from feedloom.sources.landing import read_feed
+from feedloom.plans.requests import DEFAULT_COUNTRY
+from feedloom.sources.landing import ORDER, latest_calls, read_feed, with_entries
 
 DISTINCT_RSD = 0.01  # relative standard deviation of the distinct-count sketch
 QUANTILE_ACCURACY = 10_000  # percentile_approx accuracy: rank error at most n / 10000
@@ -48,11 +48,9 @@ def league_entries_all(spark: SparkSession, base: str) -> DataFrame:
 
 def latest_listing(spark: SparkSession, base: str) -> DataFrame:
     """Entries of the single latest usable league listing (greatest fetched_at, then fetch_id)."""
-    feed = read_feed(spark, base, "league_feed").where("usable")
-    # the choice needs ids only; the listing itself stays in its scan
-    latest = feed.select(F.max_by("fetch_id", F.struct(*ORDER)).alias("fetch_id"))
-    listing = feed.join(F.broadcast(latest), "fetch_id").select("fetch_id", F.col("env.response").alias("entries"))
-    return listing.dropDuplicates(["fetch_id"]).select(F.posexplode("entries").alias("pos", "e"))
+    latest = latest_calls(spark, base, "league_feed", ["run_id"])
+    latest = latest.select(F.max_by("place", F.struct(*ORDER)).alias("place"))
+    return with_entries(spark, base, "league_feed", latest).select(F.posexplode("entries").alias("pos", "e"))
 
 
 # ---------------------------------------------------------------- teams and leagues

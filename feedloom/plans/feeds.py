@@ -14,9 +14,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from feedloom.plans import tables as T
-from feedloom.plans.requests import (DEFAULT_COUNTRY, REQUEST_KEYS, attach, chosen_fetches, covered_league_fanout,
+from feedloom.plans.requests import (DEFAULT_COUNTRY, REQUEST_KEYS, answers, chosen_calls, covered_league_fanout,
                                      league_envelopes, requests_of)
-from feedloom.sources.landing import FEEDS, REQUEST_FEEDS, distinct_calls, feeds_with_source
+from feedloom.sources.landing import FEEDS, REQUEST_FEEDS, distinct_calls, feeds_with_source, read_calls, read_feed
 
 DAILY_CALL_QUOTA = 100  # calls the API allows per day
 LATE_AFTER_HOURS = 24.0  # a row landing later than this after its call is late
@@ -25,7 +25,7 @@ QUANTILE_ACCURACY = 10_000  # percentile_approx accuracy: rank error at most n /
 
 def replayed_landing_rows(spark: SparkSession, base: str) -> DataFrame:
     """Per table, the fetch ids written more than once and how many copies each has."""
-    rows = feeds_with_source(spark, base, FEEDS, ["fetch_id"], decoded=False)
+    rows = feeds_with_source(spark, base, FEEDS, ["fetch_id"])
     return (rows.groupBy("source", "fetch_id").agg(F.count(F.lit(1)).alias("copies"))
             .where(F.col("copies") > 1))
 
@@ -33,8 +33,8 @@ def replayed_landing_rows(spark: SparkSession, base: str) -> DataFrame:
 def _calls(spark: SparkSession, base: str, feeds=FEEDS) -> DataFrame:
     """One row per (source, fetch_id) with the narrow facts the reports need."""
     rows = feeds_with_source(spark, base, feeds, [
-        "fetch_id", "run_id", "run_date", "fetched_at", "landed_at", "status", "usable", "body_chars"])
-    return distinct_calls(rows, ["run_id", "run_date", "fetched_at", "landed_at", "status", "usable", "body_chars"],
+        "fetch_id", "run_id", "run_date", "fetched_at", "landed_at", "status", "usable"], read_calls)
+    return distinct_calls(rows, ["run_id", "run_date", "fetched_at", "landed_at", "status", "usable"],
                           key=("source", "fetch_id"))
 
 
@@ -65,7 +65,7 @@ def results_count_mismatch(spark: SparkSession, base: str) -> DataFrame:
     """Usable team and standings bodies whose declared ``results`` is missing or differs from the entry count."""
     rows = feeds_with_source(spark, base, REQUEST_FEEDS, [
         "fetch_id", "league_id", "usable", F.col("env.results").alias("declared"),
-        F.size("env.response").cast("bigint").alias("actual")])
+        F.size("env.response").cast("bigint").alias("actual")], read_feed)
     calls = distinct_calls(rows.where("usable"), ["league_id", "declared", "actual"], key=("source", "fetch_id"))
     return calls.where(F.col("declared").isNull() | (F.col("declared") != F.col("actual"))).select(
         "source", "fetch_id", "league_id", "declared", "actual")
@@ -78,7 +78,7 @@ def approx_body_size_quantiles(spark: SparkSession, base: str) -> DataFrame:
     the estimate costs one pass and no sort of the lengths.
     """
     rows = feeds_with_source(spark, base, FEEDS, [
-        "fetch_id", F.char_length("body").cast("bigint").alias("chars")], decoded=False)
+        "fetch_id", F.char_length("body").cast("bigint").alias("chars")])
     calls = distinct_calls(rows.where(F.col("chars").isNotNull()), ["chars"], key=("source", "fetch_id"))
     return calls.groupBy("source").agg(
         F.count(F.lit(1)).alias("n"),
@@ -91,7 +91,7 @@ def approx_body_size_quantiles(spark: SparkSession, base: str) -> DataFrame:
 def latest_fetch_per_request(spark: SparkSession, base: str) -> DataFrame:
     """For each request of the team and standings feeds, its latest usable call and how many calls it took."""
     rows = feeds_with_source(spark, base, REQUEST_FEEDS, [
-        "fetch_id", "run_id", "league_id", "season", "fetched_at", "usable"])
+        "fetch_id", "run_id", "league_id", "season", "fetched_at", "usable"], read_calls)
     calls = distinct_calls(rows, ["run_id", "league_id", "season", "fetched_at", "usable"],
                            key=("source", "fetch_id"))
     usable_order = F.when(F.col("usable"), F.struct("fetched_at", "fetch_id"))
@@ -112,19 +112,18 @@ def unfetched_requests(spark: SparkSession, base: str, country: str | None = DEF
         F.col("missing").isNotNull())
 
 
-def declared_team_count(spark: SparkSession, base: str, country: str | None = DEFAULT_COUNTRY) -> DataFrame:
+def declared_counts(envelopes: DataFrame, answered_teams: DataFrame) -> DataFrame:
     """Per run, the sum of the declared ``results`` of its chosen team bodies beside the entries they hold."""
+    per_run = answered_teams.groupBy("run_id").agg(
+        F.sum("results").alias("declared_teams"), F.sum(F.size("entries")).alias("team_rows"))
+    return envelopes.select("run_id").join(per_run, "run_id", "left").select(
+        "run_id", *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("declared_teams", "team_rows")])
+
+
+def declared_team_count(spark: SparkSession, base: str, country: str | None = DEFAULT_COUNTRY) -> DataFrame:
+    """The declared and actual counts of every run's team bodies (see :func:`declared_counts`)."""
     env = league_envelopes(spark, base)
-    req = requests_of(env, country)
-    chosen = chosen_fetches(spark, base, "team_feed").select(
-        *REQUEST_KEYS, F.coalesce("results", F.lit(0)).alias("declared"),
-        F.coalesce(F.size("entries"), F.lit(0)).cast("bigint").alias("rows"))
-    per_run = attach(req, chosen).groupBy("run_id").agg(
-        F.sum("declared").alias("declared_teams"), F.sum("rows").alias("team_rows"))
-    return env.select("run_id").join(per_run, "run_id", "left").select(
-        "run_id",
-        F.coalesce("declared_teams", F.lit(0)).cast("bigint").alias("declared_teams"),
-        F.coalesce("team_rows", F.lit(0)).cast("bigint").alias("team_rows"))
+    return declared_counts(env, answers(spark, base, "team_feed", requests_of(env, country)))
 
 
 def request_quota_plan(spark: SparkSession, base: str, country: str | None = DEFAULT_COUNTRY,
@@ -145,22 +144,21 @@ def run_summary(spark: SparkSession, base: str, country: str | None = DEFAULT_CO
     """Per run: requests, usable bodies found for them and the rows each of the five tables gets."""
     env = league_envelopes(spark, base)
     req = requests_of(env, country)
-    team_chosen = chosen_fetches(spark, base, "team_feed")
-    stand_chosen = chosen_fetches(spark, base, "standing_feed")
-    entries = T.team_entries(req, team_chosen)
+    teams, stands = [answers(spark, base, feed, req) for feed in REQUEST_FEEDS]
+    entries = T.team_entries(teams)
 
     def per_run(df: DataFrame, name: str) -> DataFrame:
         return df.groupBy("run_id").agg(F.count(F.lit(1)).alias(name))
 
     counts = [
         per_run(req, "requests"),
-        per_run(attach(req, team_chosen.select(*REQUEST_KEYS)), "team_bodies"),
-        per_run(attach(req, stand_chosen.select(*REQUEST_KEYS)), "standing_bodies"),
+        per_run(chosen_calls(spark, base, "team_feed", req), "team_bodies"),
+        per_run(chosen_calls(spark, base, "standing_feed", req), "standing_bodies"),
         per_run(T.leagues_from(env), "leagues"),
         per_run(T.teams_from(entries), "teams"),
         per_run(T.venues_from(entries), "venues"),
         per_run(T.countries_from(env), "countrys"),
-        per_run(T.standings_from(req, stand_chosen), "standings"),
+        per_run(T.standings_from(stands), "standings"),
     ]
     out = env.select("run_id", "run_date")
     for c in counts:

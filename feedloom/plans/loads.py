@@ -21,13 +21,12 @@ from feedloom.operators.keys import sequential_ids
 from feedloom.operators.latest import earliest_by
 from feedloom.operators.upsert import delete_insert, delete_insert_runs
 from feedloom.plans import tables as T
-from feedloom.plans.feeds import declared_team_count
-from feedloom.plans.history import latest_run
+from feedloom.plans.feeds import declared_counts
 from feedloom.plans.quarantine import envelope_quarantine
-from feedloom.plans.requests import DEFAULT_COUNTRY, chosen_fetches, league_envelopes, requests_of
+from feedloom.plans.requests import DEFAULT_COUNTRY, answers, latest_run_id, league_envelopes, requests_of
 from feedloom.session import fresh_subdir, materialize
 from feedloom.sources.jdbc import JDBC_DRIVER_DERBY, jdbc_append
-from feedloom.sources.landing import read_table
+from feedloom.sources.landing import REQUEST_FEEDS, read_table
 from feedloom.sources.warehouse import (CONTRACTS, COUNTRYS, LEAGUES, RUN_ID, STANDINGS, TEAMS, VENUES, Col,
                                         TableContract, Warehouse)
 
@@ -49,33 +48,37 @@ def new_warehouse(spark: SparkSession, kind: str) -> Warehouse:
     return Warehouse(spark, name, fresh_subdir(spark, name))
 
 
-def run_tables(spark: SparkSession, base: str, country: str | None = DEFAULT_COUNTRY,
-               envelopes: DataFrame | None = None, reuse: bool = False) -> dict[str, DataFrame]:
-    """The five tables of every run in ``envelopes`` (default: every run), each with ``run_id``.
-
-    With ``reuse`` the listings and the chosen team and standings bodies are
-    written once (to the shared checkpoint folder) and all five tables
-    are built from that copy, so a load that writes several tables parses the
-    landing tables once instead of once per table.
-    """
-    env = envelopes if envelopes is not None else league_envelopes(spark, base)
-    team_chosen = chosen_fetches(spark, base, "team_feed")
-    stand_chosen = chosen_fetches(spark, base, "standing_feed")
-    if reuse:
-        env = materialize(env, "listings")
-        team_chosen = materialize(team_chosen, "team-bodies")
-        stand_chosen = materialize(stand_chosen, "standing-bodies")
+def run_bodies(spark: SparkSession, base: str, country: str | None = DEFAULT_COUNTRY, envelopes: DataFrame | None = None,
+               run_id: int | None = None) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Listings, answered team requests and answered standings requests of every run, or of one: all that its tables need."""
+    env = envelopes if envelopes is not None else league_envelopes(spark, base, run_id)
     req = requests_of(env, country)
-    entries = T.team_entries(req, team_chosen)
+    return env, *[answers(spark, base, feed, req, run_id) for feed in REQUEST_FEEDS]
+
+
+def stored_bodies(*args, **kwargs) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """:func:`run_bodies`, written once to the shared folder: a load of several tables then decodes each body once."""
+    env, teams, stands = run_bodies(*args, **kwargs)
+    return materialize(env, "listings"), materialize(teams, "team-bodies"), materialize(stands, "standing-bodies")
+
+
+def tables_from(listings: DataFrame, teams: DataFrame, standings: DataFrame) -> dict[str, DataFrame]:
+    """The five tables of :func:`run_bodies`, each with ``run_id``."""
+    entries = T.team_entries(teams)
     return {
-        "leagues": T.leagues_from(env),
+        "leagues": T.leagues_from(listings),
         "teams": T.teams_from(entries),
         "venues": T.venues_from(entries),
-        "countrys": T.countries_from(env),
-        "standings": T.standings_from(req, stand_chosen),
+        "countrys": T.countries_from(listings),
+        "standings": T.standings_from(standings),
     }
 
 
+def run_tables(*args, **kwargs) -> dict[str, DataFrame]:
+    """The five tables of the runs that :func:`run_bodies` is asked for."""
+    return tables_from(*run_bodies(*args, **kwargs))
+
+
 def _counts_per_run(wh: Warehouse, runs: DataFrame) -> DataFrame:
     """run_id, table, rows_appended: rows read back per run for each table (zero included)."""
     grid = runs.select("run_id", F.explode(F.array(*[F.lit(t) for t in TABLE_ORDER])).alias("table"))
@@ -97,11 +100,12 @@ def append_runs(spark: SparkSession, base: str, wh: Warehouse, country: str | No
     contracts = [CONTRACTS[t].with_lineage(RUN_ID) for t in TABLE_ORDER]
     wh.create_tables(contracts)
     wh.append(QUARANTINE, envelope_quarantine(spark, base).withColumn("entry", F.lit(None)))
-    wh.append(LOAD_REPORT, declared_team_count(spark, base, country))
-    built = run_tables(spark, base, country, reuse=True)
+    listings, teams, standings = stored_bodies(spark, base, country)
+    wh.append(LOAD_REPORT, declared_counts(listings, teams))
+    built = tables_from(listings, teams, standings)
     for c in contracts:
         wh.append(c, built[c.name])
-    return league_envelopes(spark, base).select("run_id")
+    return listings.select("run_id")
 
 
 def daily_append_load(spark: SparkSession, base: str, country: str | None = DEFAULT_COUNTRY,
@@ -118,22 +122,10 @@ def full_refresh_load(spark: SparkSession, base: str, country: str | None = DEFA
                       warehouse: Warehouse | None = None) -> DataFrame:
     """Replace all five tables (rows, types, contract and layout) with the latest run's tables.
 
-    The latest run's listing and chosen bodies are written once and every
-    table is built from that copy, so the landing tables are read and parsed
-    once, not once per table.
+    Scans are filtered by the latest run's id, so no other run is read.
     """
     wh = warehouse or new_warehouse(spark, "refresh")
-    env = league_envelopes(spark, base)
-    env = materialize(env.join(F.broadcast(latest_run(env)), "run_id", "left_semi"), "listing")  # one-row broadcast
-    req = requests_of(env, country)
-    teams = chosen_fetches(spark, base, "team_feed").join(req.select("run_id", "league_id", "season").distinct(),
-                                                          ["run_id", "league_id", "season"], "left_semi")
-    stands = chosen_fetches(spark, base, "standing_feed").join(
-        req.select("run_id", "league_id", "season").distinct(), ["run_id", "league_id", "season"], "left_semi")
-    teams, stands = materialize(teams, "team-bodies"), materialize(stands, "standing-bodies")
-    entries = T.team_entries(req, teams)
-    built = {"leagues": T.leagues_from(env), "teams": T.teams_from(entries), "venues": T.venues_from(entries),
-             "countrys": T.countries_from(env), "standings": T.standings_from(req, stands)}
+    built = tables_from(*stored_bodies(spark, base, country, run_id=latest_run_id(spark, base)))
     for t in TABLE_ORDER:
         wh.replace(CONTRACTS[t], built[t])
     report = None
@@ -180,9 +172,7 @@ def upsert_keep_ids(target: DataFrame, staging: DataFrame, run_order: list[str]
 
 
 def _latest_run_tables(spark: SparkSession, base: str, country: str | None) -> dict[str, DataFrame]:
-    env = league_envelopes(spark, base)
-    env = env.join(F.broadcast(latest_run(env)), "run_id", "left_semi")  # one-row broadcast
-    return run_tables(spark, base, country, env)
+    return tables_from(*run_bodies(spark, base, country, run_id=latest_run_id(spark, base)))
 
 
 def _target(spark: SparkSession, base: str, name: str) -> DataFrame:
@@ -245,9 +235,9 @@ def staged_upsert_load(spark: SparkSession, base: str, country: str | None = DEF
     for name in ["leagues", "teams", "venues", "countrys"]:
         if not wh.exists(f"final_{name}"):
             wh.publish(f"final_{name}", _target(spark, base, name), CONTRACTS[name])
-    env = league_envelopes(spark, base)
-    runs = env.select("run_id", F.col("env_fetched_at").alias("run_fetched_at"))
-    built = run_tables(spark, base, country, env, reuse=True)
+    listings, teams, standings = stored_bodies(spark, base, country)
+    runs = listings.select("run_id", F.col("env_fetched_at").alias("run_fetched_at"))
+    built = tables_from(listings, teams, standings)
     dims = ["leagues", "teams", "venues", "countrys"]
     staging = {d: CONTRACTS[d].with_lineage(RUN_ID, RUN_FETCHED_AT) for d in dims}
     staging["venues"] = VENUES.with_lineage(RUN_ID, RUN_FETCHED_AT, Col("fetch_id", "BIGINT"), Col("entry_pos", "INT"))
@@ -267,8 +257,7 @@ def staged_upsert_load(spark: SparkSession, base: str, country: str | None = DEF
     countries = upsert_keep_ids(wh.table("final_countrys"),
                                 wh.table("stg_countrys").select("name", "codeCountry", "flag", *order), order)
     wh.publish("final_countrys", countries, COUNTRYS)
-    last = env.join(F.broadcast(latest_run(env)), "run_id", "left_semi")  # one-row broadcast
-    last_standings = built["standings"].join(last.select("run_id"), "run_id", "left_semi")
+    last_standings = built["standings"].where(F.col("run_id") == latest_run_id(spark, base))
     wh.publish("final_standings", last_standings, STANDINGS)
     finals = [f"final_{t}" for t in TABLE_ORDER]
     return _table_counts(wh, finals, "rows_after")
@@ -424,7 +413,7 @@ def jdbc_warehouse_append(spark: SparkSession, base: str, country: str | None =
     only this process sees (for local runs and tests).
     """
     url = url or f"jdbc:derby:memory:feedloom_{uuid.uuid4().hex[:12]};create=true"
-    built = run_tables(spark, base, country, reuse=True)
+    built = tables_from(*stored_bodies(spark, base, country))
     counts = []
     for t in TABLE_ORDER:
         contract = CONTRACTS[t].with_lineage(RUN_ID)

@@ -5,12 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedloom.operators.latest import latest_by
 from feedloom.operators.sequence import previous_in_order
 from feedloom.plans.loads import ROWS_PER_BUCKET, new_warehouse
-from feedloom.plans.standings import LEAGUE_KEYS, ORDER, current_bodies, first_entry_rows
+from feedloom.plans.standings import LEAGUE_KEYS, current_bodies, first_entry_rows
 from feedloom.session import materialize
-from feedloom.sources.landing import read_feed
+from feedloom.sources.landing import ORDER, latest_calls, read_feed, with_entries
 from feedloom.sources.warehouse import Col, TableContract, Warehouse
 
 # result column: where a standings row has its running total
@@ -56,7 +55,7 @@ def ground_home_statistics(spark: SparkSession, base: str, warehouse: Warehouse
         F.col("r.home.win").alias("win"), F.col("r.home.goals.for").alias("goals_for"), F.col("r.home.goals.against").alias("goals_against"))
     home = materialize(home, "home-rows")
     buckets = buckets or -(-home.count() // ROWS_PER_BUCKET) or 1
-    teams = latest_by(read_feed(spark, base, "team_feed").where("usable"), LEAGUE_KEYS, ORDER, [F.col("env.response").alias("entries")])
+    teams = with_entries(spark, base, "team_feed", latest_calls(spark, base, "team_feed", LEAGUE_KEYS))
     first = F.filter("entries", lambda e, i: F.array_position(F.col("entries")["team"]["id"], e["team"]["id"]) == i + 1)
     grounds = teams.select(*LEAGUE_KEYS, F.explode(first).alias("e")).where("e.venue.id is not null").groupBy(F.col("e.team.id").alias("idTeam")).agg(
         F.collect_list(F.struct(*LEAGUE_KEYS, F.col("e.venue.id").alias("idVenue"))).alias("grounds"))  # as many as the team has leagues

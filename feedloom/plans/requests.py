@@ -4,7 +4,7 @@ A collector run calls ``/leagues`` once, keeps the leagues whose first listed
 season has standings coverage in one country, and calls ``/teams`` and
 ``/standings`` once per kept league. The landing tables may hold several
 calls per request (retries, replays, late copies); the chosen call is the
-latest usable one.
+latest usable one. Calls are chosen by their ids; bodies are decoded after that.
 """
 
 from __future__ import annotations
@@ -13,25 +13,33 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedloom.functions.envelope import is_covered_request, requested_season
-from feedloom.operators.latest import latest_by
-from feedloom.sources.landing import FEEDS, read_feed
+from feedloom.sources.landing import FEEDS, ORDER, latest_calls, read_calls, with_entries
 
 DEFAULT_COUNTRY = "Argentina"
 REQUEST_KEYS = ["run_id", "league_id", "season"]
-ORDER = ["fetched_at", "fetch_id"]
 
 
-def league_envelopes(spark: SparkSession, base: str) -> DataFrame:
-    """One row per run with a usable listing: the run's latest usable ``/leagues`` body.
+def league_envelopes(spark: SparkSession, base: str, run_id: int | None = None) -> DataFrame:
+    """One row per run with a usable listing: the run's latest usable ``/leagues`` body. ``run_id`` reads one run only.
 
     Columns: run_id, env_fetch_id, env_fetched_at, run_date, entries.
     """
-    feed = read_feed(spark, base, "league_feed").where("usable")
-    picked = latest_by(
-        feed, ["run_id"], ORDER,
-        ["fetch_id", "fetched_at", "run_date", F.col("env.response").alias("entries")],
-    )
-    return picked.withColumnRenamed("fetch_id", "env_fetch_id").withColumnRenamed("fetched_at", "env_fetched_at")
+    where = None if run_id is None else F.col("run_id") == run_id
+    listings = with_entries(spark, base, "league_feed", latest_calls(spark, base, "league_feed", ["run_id"], where), where)
+    return listings.select("run_id", F.col("fetch_id").alias("env_fetch_id"), F.col("fetched_at").alias("env_fetched_at"),
+                           "run_date", "entries")
+
+
+NO_RUN = -1  # the id of a run that doesn't exist
+
+
+def latest_run_id(spark: SparkSession, base: str) -> int:
+    """The run whose usable listing came last (fetched_at, then fetch_id), or :data:`NO_RUN` if there is none.
+
+    A single number that scans can be filtered by, so that other runs are never read.
+    """
+    last = latest_calls(spark, base, "league_feed", ["run_id"]).agg(F.max_by("run_id", F.struct(*ORDER))).first()[0]
+    return NO_RUN if last is None else last
 
 
 def requests_of(envelopes: DataFrame, country: str | None = DEFAULT_COUNTRY, season: int | None = None) -> DataFrame:
@@ -54,22 +62,20 @@ def requests_of(envelopes: DataFrame, country: str | None = DEFAULT_COUNTRY, sea
     )
 
 
-def chosen_fetches(spark: SparkSession, base: str, feed: str) -> DataFrame:
-    """Per (run_id, league_id, season) of a request feed, its latest usable call.
+def chosen_calls(spark: SparkSession, base: str, feed: str, requests: DataFrame, how: str = "inner",
+                 run_id: int | None = None) -> DataFrame:
+    """Each request with the latest usable call of its run, league and season: fetch_id, fetched_at and ``place``."""
+    where = None if run_id is None else F.col("run_id") == run_id
+    return requests.join(latest_calls(spark, base, feed, REQUEST_KEYS, where).drop("run_date"), REQUEST_KEYS, how)
 
-    Columns: run_id, league_id, season, fetch_id, fetched_at, run_date, results, entries.
-    """
-    calls = read_feed(spark, base, feed).where("usable")
-    return latest_by(
-        calls, REQUEST_KEYS, ORDER,
-        ["fetch_id", "fetched_at", "run_date", F.col("env.results").alias("results"),
-         F.col("env.response").alias("entries")],
-    )
 
+def answers(spark: SparkSession, base: str, feed: str, requests: DataFrame, run_id: int | None = None) -> DataFrame:
+    """Each answered request with its chosen call: the request's columns, fetch_id, fetched_at, results and entries.
 
-def attach(requests: DataFrame, chosen: DataFrame, how: str = "inner") -> DataFrame:
-    """Join each request to its run's chosen call of the same league and season."""
-    return requests.join(chosen.drop("run_date"), REQUEST_KEYS, how)
+    Only bodies that a request asks for are decoded. ``run_id`` says that all requests are of that run.
+    """
+    where = None if run_id is None else F.col("run_id") == run_id
+    return with_entries(spark, base, feed, chosen_calls(spark, base, feed, requests, run_id=run_id), where)
 
 
 def covered_league_requests(spark: SparkSession, base: str, country: str | None = DEFAULT_COUNTRY) -> DataFrame:
@@ -81,10 +87,9 @@ def covered_league_requests(spark: SparkSession, base: str, country: str | None
 def covered_league_fanout(spark: SparkSession, base: str, country: str | None = DEFAULT_COUNTRY) -> DataFrame:
     """Each request with the fetch ids of its chosen team and standings calls (null when none)."""
     req = requests_of(league_envelopes(spark, base), country)
-    teams = chosen_fetches(spark, base, "team_feed").select(*REQUEST_KEYS, F.col("fetch_id").alias("team_fetch_id"))
-    stands = chosen_fetches(spark, base, "standing_feed").select(
-        *REQUEST_KEYS, F.col("fetch_id").alias("standing_fetch_id"))
-    out = attach(attach(req, teams, "left"), stands, "left")
+    teams = chosen_calls(spark, base, "team_feed", req, "left").select(
+        "run_id", "request_seq", "league_id", "season", F.col("fetch_id").alias("team_fetch_id"))
+    out = chosen_calls(spark, base, "standing_feed", teams, "left").withColumnRenamed("fetch_id", "standing_fetch_id")
     return out.select("run_id", "request_seq", "league_id", "season", "team_fetch_id", "standing_fetch_id")
 
 
@@ -99,7 +104,7 @@ def failed_requests(spark: SparkSession, base: str) -> DataFrame:
     """
     calls = None
     for feed in FEEDS:
-        part = read_feed(spark, base, feed)
+        part = read_calls(spark, base, feed)
         asked = [F.col(c) if c in part.columns else F.lit(None).cast(t).alias(c) for c, t in (("league_id", "bigint"), ("season", "int"))]
         part = part.select(F.lit(feed).alias("source"), "run_id", *asked, *ORDER, "status", "usable")
         calls = part if calls is None else calls.unionByName(part)

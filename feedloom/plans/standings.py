@@ -17,13 +17,12 @@ from feedloom.operators.latest import earliest_by, latest_by
 from feedloom.operators.sequence import versions
 from feedloom.plans import tables as T
 from feedloom.plans.dimensions import latest_listing
-from feedloom.plans.requests import DEFAULT_COUNTRY, league_envelopes, requests_of, chosen_fetches
-from feedloom.sources.landing import read_feed
+from feedloom.plans.requests import DEFAULT_COUNTRY, answers, league_envelopes, requests_of
+from feedloom.sources.landing import ORDER, latest_calls, read_feed, with_entries
 
 DEFAULT_AS_OF = "2024-04-15 00:00:00"
 TOP_N = 10
 LEAGUE_KEYS = ["league_id", "season"]
-ORDER = ["fetched_at", "fetch_id"]
 
 
 def current_bodies(spark: SparkSession, base: str, as_of: str | None = None) -> DataFrame:
@@ -31,10 +30,9 @@ def current_bodies(spark: SparkSession, base: str, as_of: str | None = None) ->
 
     Columns: league_id, season, fetch_id, fetched_at, entries.
     """
-    calls = read_feed(spark, base, "standing_feed").where("usable")
-    if as_of is not None:
-        calls = calls.where(F.col("fetched_at") <= F.to_timestamp_ntz(F.lit(as_of)))
-    return latest_by(calls, LEAGUE_KEYS, ORDER, ["fetch_id", "fetched_at", F.col("env.response").alias("entries")])
+    where = None if as_of is None else F.col("fetched_at") <= F.to_timestamp_ntz(F.lit(as_of))
+    latest = latest_calls(spark, base, "standing_feed", LEAGUE_KEYS, where)
+    return with_entries(spark, base, "standing_feed", latest, where).drop("run_date", "results")
 
 
 def first_entry_rows(bodies: DataFrame) -> DataFrame:
@@ -192,7 +190,7 @@ def daily_snapshots(spark: SparkSession, base: str, country: str | None = DEFAUL
     env = league_envelopes(spark, base)
     runs = last_daily_runs(env)
     req = requests_of(env.join(runs.select("run_id"), "run_id", "left_semi"), country)
-    rows = T.standings_from(req, chosen_fetches(spark, base, "standing_feed"))
+    rows = T.standings_from(answers(spark, base, "standing_feed", req))
     return rows.join(runs, "run_id")
 
 
@@ -250,8 +248,8 @@ def orphan_standing_teams(spark: SparkSession, base: str, country: str | None =
     """Standings rows whose team is null or missing from the teams delivered for that league in that run."""
     env = league_envelopes(spark, base)
     req = requests_of(env, country)
-    stand = T.standings_from(req, chosen_fetches(spark, base, "standing_feed"))
-    entries = T.team_entries(req, chosen_fetches(spark, base, "team_feed"))
+    stand = T.standings_from(answers(spark, base, "standing_feed", req))
+    entries = T.team_entries(answers(spark, base, "team_feed", req))
     teams = T.teams_from(entries).join(req.select("run_id", "request_seq", "league_id"), ["run_id", "request_seq"])
     known = teams.select("run_id", F.col("league_id").alias("idLeague"), "idTeam").where(
         F.col("idTeam").isNotNull()).distinct()
@@ -271,7 +269,7 @@ def team_points_progression(spark: SparkSession, base: str, country: str | None
     env = league_envelopes(spark, base)
     runs = last_daily_runs(env)
     req = requests_of(env.join(runs.select("run_id"), "run_id", "left_semi"), country)
-    rows = T.standings_from(req, chosen_fetches(spark, base, "standing_feed"), extra=["season", "run_date"])
+    rows = T.standings_from(answers(spark, base, "standing_feed", req), extra=["season", "run_date"])
     rows = rows.where(F.col("idTeam").isNotNull() & F.col("idLeague").isNotNull())
     keys = ["idTeam", "idLeague", "season"]
     first = earliest_by(rows, [*keys, "run_date"], ["run_id", "idStanding"], ["rank", "points"])
@@ -286,10 +284,10 @@ def league_table_completeness(spark: SparkSession, base: str, country: str | Non
     env = league_envelopes(spark, base)
     req = requests_of(env, country)
     keys = ["run_id", "league_id", "season"]
-    registered = T.teams_from(T.team_entries(req, chosen_fetches(spark, base, "team_feed"))).join(
+    registered = T.teams_from(T.team_entries(answers(spark, base, "team_feed", req))).join(
         req.select("run_id", "request_seq", "league_id", "season"), ["run_id", "request_seq"]).select(
         *keys, "idTeam").where(F.col("idTeam").isNotNull()).distinct()
-    listed = T.standings_from(req, chosen_fetches(spark, base, "standing_feed"), extra=["league_id", "season"]).select(
+    listed = T.standings_from(answers(spark, base, "standing_feed", req), extra=["league_id", "season"]).select(
         *keys, "idTeam").where(F.col("idTeam").isNotNull()).distinct()
     both = registered.withColumn("r", F.lit(True)).join(listed.withColumn("s", F.lit(True)), [*keys, "idTeam"],
                                                         "full_outer")
@@ -317,9 +315,8 @@ def season_team_statistics(spark: SparkSession, base: str, country: str = DEFAUL
     leagues = earliest_by(listed.where("league_id is not null"), ["league_id"], ["pos"], ["league_name"])
 
     def latest(feed: str) -> DataFrame:
-        calls = read_feed(spark, base, feed).where((F.col("season") == season) & F.col("usable"))
-        return latest_by(calls.join(leagues, "league_id", "left_semi"), LEAGUE_KEYS, ORDER,
-                         ["fetch_id", "fetched_at", F.col("env.response").alias("entries")])
+        calls = latest_calls(spark, base, feed, LEAGUE_KEYS, F.col("season") == season)
+        return with_entries(spark, base, feed, calls.join(leagues, "league_id", "left_semi"), F.col("season") == season)
 
     teams = latest("team_feed").select("league_id", F.posexplode("entries").alias("pos", "e")).select(
         "league_id", "pos", F.col("e.team.id").alias("idTeam"), F.col("e.team.name").alias("team_name"),

@@ -15,8 +15,7 @@ from pyspark.sql import functions as F
 from feedloom.functions.envelope import first_season, has_seasons
 from feedloom.operators.keys import dense_ids_in_order, offsets_by_group
 from feedloom.operators.latest import earliest_by
-from feedloom.plans.requests import (DEFAULT_COUNTRY, REQUEST_KEYS, attach, chosen_fetches, league_envelopes,
-                                     requests_of)
+from feedloom.plans.requests import DEFAULT_COUNTRY, answers, league_envelopes, requests_of
 
 NULL_COUNTRY_CODE = "WO"  # stored for a country without a code
 UNKNOWN_FOUNDED = 0  # stored for a team without a founding year
@@ -78,10 +77,9 @@ def countries_table(spark: SparkSession, base: str) -> DataFrame:
 
 # ---------------------------------------------------------------- teams and venues
 
-def team_entries(requests: DataFrame, chosen_teams: DataFrame) -> DataFrame:
-    """Each entry of each request's chosen team body, with its array position."""
-    joined = attach(requests, chosen_teams)
-    return joined.select(
+def team_entries(answered: DataFrame) -> DataFrame:
+    """Each entry of each request's chosen team body (see :func:`~feedloom.plans.requests.answers`), with its array position."""
+    return answered.select(
         "run_id", "run_date", "request_seq", "league_id", "season", "fetch_id",
         F.posexplode("entries").alias("entry_pos", "e"),
     ).withColumn("entry_pos", F.col("entry_pos").cast("int"))
@@ -112,7 +110,7 @@ def venues_from(entries: DataFrame) -> DataFrame:
 
 def _team_entries(spark: SparkSession, base: str, country: str | None) -> DataFrame:
     req = requests_of(league_envelopes(spark, base), country)
-    return team_entries(req, chosen_fetches(spark, base, "team_feed"))
+    return team_entries(answers(spark, base, "team_feed", req))
 
 
 def teams_table(spark: SparkSession, base: str, country: str | None = DEFAULT_COUNTRY) -> DataFrame:
@@ -160,19 +158,17 @@ def standing_columns(row: str = "s") -> list[Column]:
     return cols
 
 
-def standings_from(requests: DataFrame, chosen_standings: DataFrame, extra: list[str] | None = None) -> DataFrame:
-    """Standings rows of every request, with ``idStanding`` 1..N per run in walk order.
+def standings_from(answered: DataFrame, extra: list[str] | None = None) -> DataFrame:
+    """Standings rows of every answered request, with ``idStanding`` 1..N per run in walk order.
 
     Ids come from a per-request row count and a running offset computed on a
     narrow (one row per request) frame; the wide bodies are exploded in place
     and never sorted or gathered by run.
     """
-    bodies = chosen_standings.select(*REQUEST_KEYS, F.col("fetch_id"),
-                                     flat_standing_rows(F.col("entries")).alias("rows"))
-    bodies = bodies.withColumn("n", F.size("rows"))
-    joined = attach(requests, bodies)
-    offsets = offsets_by_group(joined.select("run_id", "request_seq", "n"), "run_id", ["request_seq"], "n", "offset")
-    wide = joined.join(offsets, ["run_id", "request_seq"])
+    bodies = answered.withColumn("rows", flat_standing_rows(F.col("entries"))).drop("entries")
+    counts = bodies.select("run_id", "request_seq", F.size("rows").alias("n"))
+    offsets = offsets_by_group(counts, "run_id", ["request_seq"], "n", "offset")
+    wide = bodies.join(offsets, ["run_id", "request_seq"])
     keep = ["run_id"] + (extra or [])
     return wide.select(*keep, "offset", F.posexplode("rows").alias("pos", "s")).select(
         *keep,
@@ -183,7 +179,7 @@ def standings_from(requests: DataFrame, chosen_standings: DataFrame, extra: list
 
 def standings_table(spark: SparkSession, base: str, country: str | None = DEFAULT_COUNTRY) -> DataFrame:
     req = requests_of(league_envelopes(spark, base), country)
-    return standings_from(req, chosen_fetches(spark, base, "standing_feed"))
+    return standings_from(answers(spark, base, "standing_feed", req))
 
 
 def standings_all_countries(spark: SparkSession, base: str) -> DataFrame:

@@ -2,10 +2,12 @@
 
 import contextlib
 import io
+import re
 
 import pytest
 
-from feedloom.plans import dimensions, feeds, standings, tables
+from feedloom.plans import dimensions, feeds, history, requests, standings, tables
+from feedloom.sources.landing import FEEDS
 
 
 def plan_text(df) -> str:
@@ -35,3 +37,27 @@ def test_scans_read_only_needed_columns(spark, sf0001):
 def test_top_n_is_limited_before_the_shuffle(spark, sf0001):
     text = plan_text(standings.top_scoring_teams(spark, sf0001))
     assert "WindowGroupLimit" in text
+
+
+@pytest.mark.parametrize("job", [requests.league_envelopes, tables.teams_table, standings.latest_standings_per_league],
+                         ids=["listings", "teams", "standings"])
+def test_bodies_are_decoded_after_the_choice_between_calls(spark, sf0001, job):
+    steps = re.findall(r"^\(\d+\) (?:Sort|\w*Aggregate|Window)\b.*\nInput.*: (.*)$", plan_text(job(spark, sf0001)), re.M)
+    assert steps and not [s for s in steps if re.search(r"\b(body|env|entries)#", s)]
+
+
+def test_latest_run_is_read_alone(spark, sf0001):
+    last = requests.latest_run_id(spark, sf0001)
+    text = plan_text(history.latest_run_teams(spark, sf0001))
+    scans = re.findall(r"\(\d+\) Scan parquet.*?\n\n", text, re.S)
+    assert scans and all(f"EqualTo(run_id,{last})" in s for s in scans)
+    assert {r["run_id"] for r in history.latest_run_teams(spark, sf0001).select("run_id").distinct().collect()} == {last}
+
+
+def test_calls_handed_in_give_the_same_answers(spark, odd):
+    """Tables that are handed in as frames have no files to find a row by, and copies of calls in them count once."""
+    given = {feed: spark.read.parquet(f"{odd}/{feed}.parquet") for feed in FEEDS}
+    req = requests.requests_of(requests.league_envelopes(spark, odd))
+    stored = requests.answers(spark, odd, "team_feed", req)
+    handed = requests.answers(spark, given, "team_feed", req)
+    assert stored.count() == handed.count() > 0 and stored.exceptAll(handed).isEmpty()
