@@ -26,6 +26,7 @@ from feedloom.session import materialize
 
 WINDOW_WORDS = 10
 SEGMENT_WORDS = 500_000
+SEGMENTS_PER_FILE = 8  # a file's segments are in memory together, while it is written and while it is read
 BLOCK_BYTES = 2 << 20  # of benchmark text that is sent to every executor at a time
 CANDIDATES = 2_000_000  # places in a segment that are compared at a time
 
@@ -61,7 +62,7 @@ def positional_index(docs: DataFrame) -> DataFrame:
     """Store the positions of all words of ``docs`` (``doc_id``, ``text``) and return the index, a row per segment."""
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("binary").alias("text"))
     return materialize(texts.mapInArrow(_index, "segment long, doc_ids array<long>, lengths array<int>, terms array<long>, "
-                                                "counts array<int>, positions array<int>"), "positional-index")
+                                                "counts array<int>, positions array<int>"), "positional-index", SEGMENTS_PER_FILE)
 
 
 class Windows:

@@ -8,10 +8,11 @@ import re
 import tracemalloc
 
 import numpy as np
+from pyspark.sql import functions as F
 
-from feedloom.llm.decontamination import (Windows, _lookup, contamination, document_contamination, drop_contaminated,
-                                          find_passages, positional_index)
-from feedloom.llm.words import WordIds
+from feedloom.llm.decontamination import (SEGMENT_WORDS, SEGMENTS_PER_FILE, Windows, _lookup, contamination,
+                                          document_contamination, drop_contaminated, find_passages, positional_index)
+from feedloom.llm.words import SLICE_ROWS, WordIds
 
 WORD = re.compile("[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 
@@ -118,3 +119,11 @@ def test_documents_name_their_items_by_checksum(spark, tmp_path):
     digest = lambda names: hashlib.sha256(names.encode()).hexdigest()
     assert sorted(map(tuple, document_contamination(spark, str(tmp_path)).collect())) == [
         (1, 40, 23, 2, digest("10,9"), True), (2, 3, 0, 0, digest(""), False), (3, 0, 0, 0, digest(""), False)]
+
+
+def test_few_segments_are_in_memory_together(spark):
+    docs = spark.range(0, 10 * SLICE_ROWS, 1, 1).select(
+        F.col("id").alias("doc_id"), F.repeat(F.lit("a "), -(-SEGMENT_WORDS // SLICE_ROWS)).alias("text"))
+    files = positional_index(docs).groupBy(F.input_file_name()).count().collect()
+    assert sum(f["count"] for f in files) == 10
+    assert max(f["count"] for f in files) <= SEGMENTS_PER_FILE
