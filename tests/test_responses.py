@@ -11,9 +11,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from feedloom.functions.envelope import TEAM_ENTRY, decode
-from feedloom.plans import history, inventory, standings
+from feedloom.plans import archive, history, inventory, standings
 from feedloom.plans.archive import import_team_files
 from feedloom.plans.quarantine import envelope_quarantine
+from feedloom.session import materialize
 
 GOOD = '{"response": [{"team": {"id": 1, "name": "A"}, "venue": {"id": 2}}], "errors": []}'
 BODIES = {  # body: usable, names
@@ -121,3 +122,19 @@ def test_files_are_imported_and_bad_ones_named(spark, tmp_path):
     found = import_team_files(spark, *(str(tmp_path / name) for name in ("files", "table", "bad"))).orderBy("fetch_id").collect()
     assert [(r["fetch_id"], r["idTeam"], r["founded"], r["idVenue"]) for r in found] == [(0, 1, None, 2), (1, 1, None, 2), (3, 3, None, None)]
     assert [r["fetch_id"] for r in spark.read.parquet(str(tmp_path / "bad")).collect()] == [2]
+
+
+def test_files_are_read_once(spark, tmp_path, monkeypatch):
+    folder = tmp_path / "files" / "fetch_id=1"
+    folder.mkdir(parents=True)
+    (folder / "teams.json").write_text('{"errors": [], "response": [{"team": {"id": 5}, "venue": null}]}')
+
+    def then_spoil(df, name):
+        stored = materialize(df, name)
+        (folder / "teams.json").write_text("made up for the test: changed after it was read")
+        return stored
+
+    monkeypatch.setattr(archive, "materialize", then_spoil)
+    rows = import_team_files(spark, str(tmp_path / "files"), str(tmp_path / "table"), str(tmp_path / "bad"))
+    assert [r["idTeam"] for r in rows.collect()] == [5]
+    assert spark.read.schema("fetch_id long, file string").parquet(str(tmp_path / "bad")).count() == 0
