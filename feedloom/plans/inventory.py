@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from feedloom.sources.landing import FEEDS, read_table
 
+SLICE_ROWS = 128  # bodies held as Python objects at a time
 PATHS = "array<struct<path:string,type:string,n:bigint>>"
 
 
@@ -46,7 +47,7 @@ def value_types(body: str | None) -> Counter | None:
 
 def _inventory(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     kind = pa.list_(pa.struct([("path", pa.string()), ("type", pa.string()), ("n", pa.int64())]))
-    for batch in batches:
+    for batch in (whole.slice(start, SLICE_ROWS) for whole in batches for start in range(0, whole.num_rows, SLICE_ROWS)):
         types = [value_types(body) for body in batch.column("body").to_pylist()]
         paths = [t and [{"path": p, "type": k, "n": n} for (p, k), n in t.items()] for t in types]
         yield pa.RecordBatch.from_arrays([batch.column(c) for c in ("source", "fetch_id", "run_date")] + [pa.array(paths, kind)],

@@ -6,6 +6,7 @@ import datetime as dt
 import json
 from collections import Counter
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
@@ -138,3 +139,11 @@ def test_files_are_read_once(spark, tmp_path, monkeypatch):
     rows = import_team_files(spark, str(tmp_path / "files"), str(tmp_path / "table"), str(tmp_path / "bad"))
     assert [r["idTeam"] for r in rows.collect()] == [5]
     assert spark.read.schema("fetch_id long, file string").parquet(str(tmp_path / "bad")).count() == 0
+
+
+def test_few_bodies_are_objects_at_a_time():
+    n = 3 * inventory.SLICE_ROWS + 1
+    batch = pa.RecordBatch.from_pydict({"source": ["f"] * n, "fetch_id": list(range(n)), "run_date": [None] * n, "body": ["{}"] * n})
+    found = list(inventory._inventory(iter([batch])))
+    assert max(b.num_rows for b in found) == inventory.SLICE_ROWS
+    assert [i for b in found for i in b.column("fetch_id").to_pylist()] == list(range(n))
