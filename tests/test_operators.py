@@ -125,7 +125,7 @@ def test_standings_ids_skip_empty_and_null_groups(spark):
         F.col("env.response").alias("entries"))
     requests = spark.createDataFrame([(1, 0, 7, 2024), (1, 1, 8, 2024), (2, 0, 7, 2024)],
                                      "run_id long, request_seq int, league_id long, season int")
-    got = sorted((r["run_id"], r["idStanding"], r["idTeam"]) for r in standings_from(requests, chosen).collect())
+    got = sorted((r["run_id"], r["idStanding"], r["idTeam"]) for r in standings_from(requests.join(chosen, ["run_id", "league_id", "season"])).collect())
     assert got == [(1, 1, 11), (1, 2, 12), (1, 3, 13), (1, 4, 21), (2, 1, 31), (2, 2, 32)]
 
 
