@@ -94,6 +94,22 @@ def _asked(grams: list[np.ndarray], place: np.ndarray) -> tuple[np.ndarray, np.n
     return np.unique(np.concatenate(inside), return_counts=True)
 
 
+def _places(distinct: np.ndarray, grams: np.ndarray, parts: int) -> np.ndarray:
+    """Where each n-gram stands among the distinct ones, which are sorted and hold it.
+
+    Ids are hashes and thus evenly spread: a table of where each leading run of bits begins ends a few steps before
+    the place. A binary search jumps through memory and takes several times as long.
+    """
+    rest = 64 - _spare_bits(parts) - len(distinct).bit_length()
+    lead = lambda ids: (ids >> rest).astype(np.int64)
+    places = np.concatenate([[0], np.cumsum(np.bincount(lead(distinct)))])[lead(grams)]
+    before = np.flatnonzero(distinct[places] != grams)
+    while len(before):
+        places[before] += 1
+        before = before[distinct[places[before]] != grams[before]]
+    return places
+
+
 def _ask(order: int, parts: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -135,13 +151,13 @@ def _score(order: int, parts: int, corpus_words: int) -> Callable[[Iterator[pa.R
                     distinct, own = _asked(grams, place)
                     answers = sorted(batch.column("answers")[row].as_py(), key=lambda a: a["part"])
                     totals = own + np.concatenate([_unpacked(a["others"]) for a in answers]).astype(np.int64)
-                    count = lambda gram: totals[np.minimum(np.searchsorted(distinct, gram), len(distinct) - 1)]
-                    context = count(grams[0])
+                    context = totals[_places(distinct, grams[0], parts)]
                     logs = np.log10(context / corpus_words)
                     for n in range(1, order):
-                        longer = count(grams[n])
+                        inside, longer = place >= n, np.ones(len(place), np.int64)
+                        longer[inside] = totals[_places(distinct, grams[n][inside], parts)]
                         known = np.where(longer >= LEAST_COUNT, np.log10(longer / np.roll(context, 1)), logs + math.log10(BACKOFF))
-                        logs, context = np.where(place >= n, known, logs), longer
+                        logs, context = np.where(inside, known, logs), longer
                 ends = np.concatenate([[0], np.cumsum(logs)])[np.cumsum(np.concatenate([[0], lengths]))]
                 yield pa.RecordBatch.from_arrays([
                     pa.array(_array(batch, "doc_ids", row).tolist() if not batch.column("doc_ids")[row].values.null_count
